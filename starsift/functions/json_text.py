@@ -7,7 +7,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 MISTYPED = "_mistyped"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_line"
 
 
 def is_blank(text: Column | str) -> Column:
@@ -19,30 +18,32 @@ def is_json_object(text: Column | str) -> Column:
     """Whether the whole text is one valid JSON object; never null.
 
     Spark stops parsing after the first value and ignores what trails it. The text is therefore
-    parsed as the first element of an array whose second element holds the text's hash: that mark
-    is found in second place only if the text was exactly one value.
+    parsed as the first element of an array whose last element holds the text's hash: that mark is
+    found in second place only if the text was exactly one value.
     """
     mark = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]"))
-    parsed = F.from_json(wrapped, f"array<struct<{_END_MARK}:string>>", _STRICT)
-    expected = F.array(
-        F.struct(F.lit(None).cast("string").alias(_END_MARK)), F.struct(mark.alias(_END_MARK))
-    )
-    return parsed.eqNullSafe(expected)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"mark":'), mark, F.lit("}]"))
+    elements = F.from_json(wrapped, "array<struct<mark:string>>", _STRICT)
+    is_mark = F.transform(elements, lambda e: F.when(e.isNotNull(), e["mark"].eqNullSafe(mark)))
+    return is_mark.eqNullSafe(F.array(F.lit(False), F.lit(True)))
 
 
-def parse_object(text: Column | str, schema: StructType | str) -> Column:
-    """The text as a struct or map, or null unless it is one valid JSON object.
+def read_members(text: Column | str, schema: StructType | str) -> Column:
+    """A JSON object as a struct or map.
 
     A member of the wrong type gives null and leaves the others intact. String fields take any
     value, as its JSON text.
     """
-    options = {**_STRICT, "columnNameOfCorruptRecord": MISTYPED}
-    return F.when(is_json_object(text), F.from_json(text, schema, options))
+    return F.from_json(text, schema, {**_STRICT, "columnNameOfCorruptRecord": MISTYPED})
+
+
+def parse_object(text: Column | str, schema: StructType | str) -> Column:
+    """``read_members`` of the text, or null unless it is one valid JSON object."""
+    return F.when(is_json_object(text), read_members(text, schema))
 
 
 def flagging_mistypes(schema: StructType) -> StructType:
-    """The schema plus a field that ``parse_object`` fills when some member has the wrong type."""
+    """The schema plus a field that ``read_members`` fills when some member has the wrong type."""
     return StructType([*schema.fields, StructField(MISTYPED, StringType())])
 
 
@@ -58,3 +59,8 @@ def json_type(value: Column) -> Column:
         .when(spark_type.startswith("ARRAY"), "array")
         .otherwise("double")
     )
+
+
+def json_string(value: Column) -> Column:
+    """The text of a variant that is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

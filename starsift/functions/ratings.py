@@ -18,6 +18,11 @@ def rating(stars: str = "stars") -> Column:
     return F.when(is_rating(stars), F.col(stars))
 
 
+def mean_rating(star_sum: Column | str = "star_sum", ratings: Column | str = "ratings") -> Column:
+    """The mean from a sum and a number of ratings; null without any."""
+    return F.try_divide(star_sum, ratings)
+
+
 def clip_to_scale(estimate: Column) -> Column:
     """The nearest value on the scale."""
     return F.greatest(F.lit(MIN_STARS), F.least(F.lit(MAX_STARS), estimate))

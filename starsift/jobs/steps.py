@@ -1,0 +1,50 @@
+"""Running a job's independent outputs side by side."""
+
+import logging
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+PREVIEW_ROWS = 5
+
+Result = TypeVar("Result")
+
+logger = logging.getLogger(__name__)
+
+
+class OutputsFailed(RuntimeError):
+    """Some outputs could not be written; ``failures`` holds the cause of each. The rest stand."""
+
+    def __init__(self, failures: Mapping[str, Exception]):
+        super().__init__(f"could not write: {', '.join(failures)}")
+        self.failures = dict(failures)
+
+
+def run_each(
+    spark: SparkSession, names: Collection[str], step: Callable[[str], Result]
+) -> dict[str, Result]:
+    """Call ``step`` for all names at once, so small outputs use the cores that large ones leave.
+
+    A failure stops no other step. All failures are raised together at the end.
+    """
+    with ThreadPoolExecutor(len(names)) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(spark)(step), name) for name in names}
+    results, failures = {}, {}
+    for name, future in futures.items():
+        try:
+            results[name] = future.result()
+        except Exception as error:
+            logger.exception("%s failed", name)
+            failures[name] = error
+    if failures:
+        raise OutputsFailed(failures) from next(iter(failures.values()))
+    return results
+
+
+def log_preview(name: str, rows: DataFrame) -> None:
+    """Log the first few rows of an output."""
+    lines = [str(row.asDict()) for row in rows.take(PREVIEW_ROWS)]
+    logger.info("first rows of %s:\n%s", name, "\n".join(lines))

@@ -13,9 +13,19 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import day_of
 from starsift.operators.reshape import named, union_all
 
+CHECK_SCHEMA = "check_name string, value bigint"
+
 Checks = dict[str, Column]
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, conditions)
+
+
 def fails_type(column: str, type_name: str) -> Column:
     """Whether the value is null or cannot be read as the SQL type."""
     value = day_of(column) if type_name == "date" else F.col(column).try_cast(type_name)
@@ -24,7 +34,7 @@ def fails_type(column: str, type_name: str) -> Column:
 
 def is_overlong(columns: Iterable[str], limit: int) -> Column:
     """Whether any of the columns holds more than ``limit`` characters."""
-    return reduce(or_, (F.length(column) > limit for column in columns))
+    return any_of(F.length(column) > limit for column in columns)
 
 
 def is_outside(column: str, allowed: Iterable) -> Column:
@@ -38,14 +48,14 @@ def count_where(condition: Column, weight: Column | int = 1) -> Column:
 
 
 def conformance(types: Mapping[str, str], unit: str = "rows", weight: Column | int = 1) -> Checks:
-    """Count all rows, valid ones (no value fails its type), invalid ones and bad ones (all fail)."""
+    """Count all rows, valid ones (no value fails its type), invalid ones and bad ones (all do)."""
     failures = [fails_type(column, type_name) for column, type_name in types.items()]
     total = count_where(F.lit(True), weight)
-    invalid = count_where(reduce(or_, failures), weight)
+    invalid = count_where(any_of(failures), weight)
     return {
         f"total_{unit}": total,
         f"valid_{unit}": total - invalid,
-        f"bad_{unit}": count_where(reduce(and_, failures), weight),
+        f"bad_{unit}": count_where(all_of(failures), weight),
         f"invalid_{unit}": invalid,
     }
 

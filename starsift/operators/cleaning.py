@@ -1,6 +1,5 @@
 """Row-wise cleaning steps, meant to be chained with ``DataFrame.transform``."""
 
-from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -8,38 +7,10 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_of
 from starsift.functions.text import or_missing
+from starsift.operators.reshape import quoted
 from starsift.schemas import ID_COLUMNS
 
 
-class ColumnClashError(ValueError):
-    """Flattening would give two columns the same name."""
-
-
-def quoted(name: str) -> str:
-    """A column name protected against being read as a path into a struct."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def require_distinct_names(names: Iterable[str]) -> None:
-    """Refuse names that Spark could not tell apart, which includes those equal but for case."""
-    clashes = sorted(name for name, uses in Counter(map(str.lower, names)).items() if uses > 1)
-    if clashes:
-        raise ColumnClashError(f"flattened column names clash: {', '.join(clashes)}")
-
-
-def flatten_structs(rows: DataFrame, *structs: str) -> DataFrame:
-    """Put the fields of each struct in its place, one level deep and without a prefix."""
-    columns = []
-    for field in rows.schema:
-        value = F.col(quoted(field.name))
-        if field.name in structs:
-            columns += [(member, value[member]) for member in field.dataType.names]
-        else:
-            columns.append((field.name, value))
-    require_distinct_names(name for name, _ in columns)
-    return rows.select(*(value.alias(name) for name, value in columns))
-
-
 def lowercase_ids(rows: DataFrame, ids: Iterable[str] = ID_COLUMNS) -> DataFrame:
     """Lower-case those of the id columns that the rows have."""
     return rows.withColumns({name: F.lower(name) for name in ids if name in rows.columns})

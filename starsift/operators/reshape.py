@@ -1,9 +1,10 @@
 """Stacking frames and naming expressions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -11,6 +12,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], columns: Sequence[str]) -> DataFrame:
+    """A few constant rows, held in the plan so that no Python worker has to serve them."""
+    structs = (F.struct(*map(F.lit, row)) for row in rows)
+    return spark.tvf.inline(F.array(*structs)).toDF(*columns)
+
+
+def labelled(rows: DataFrame, **labels: object) -> DataFrame:
+    """The rows with constant columns in front."""
+    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The expressions, each aliased with its key."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def quoted(name: str) -> str:
+    """A column name protected against being read as a path into a struct."""
+    return "`" + name.replace("`", "``") + "`"

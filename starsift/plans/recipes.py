@@ -14,12 +14,12 @@ from starsift.functions.places import normalize_city, repair_state
 from starsift.operators.cleaning import (
     explode_list,
     fill_missing_texts,
-    flatten_structs,
     keep_first_item,
     lowercase_ids,
     round_columns,
     to_days,
 )
+from starsift.operators.nested import flatten_structs
 from starsift.schemas import MISSING_CATEGORY, NESTED_COLUMNS
 
 

@@ -29,11 +29,10 @@ Grain = Literal["day", "week"]
 
 WEIGHT = "weight"
 BUSINESS_DAY = ["business_id", "date"]
+LISTING_DETAILS = ("address", "city", "state")
 PAIR_COUNT = "CntCheckIn"
 REVIEW_STARS = "ReviewStars"
 AUTHOR_STARS = "AverageStarGivenByUser"
-DETAIL_ORDER = ("name", "checkinDate")
-COUNTS_ORDER = ("BusinessName", "CheckinDate")
 
 
 def weigh(prepared: DataFrame) -> DataFrame:
@@ -70,6 +69,11 @@ def dated_review_stars(reviews: DataFrame) -> DataFrame:
     return prepared.withColumnRenamed("stars", REVIEW_STARS)
 
 
+def review_weights(reviews: DataFrame) -> DataFrame:
+    """Distinct raw reviews per business, day and stars."""
+    return weigh(dated_review_stars(reviews))
+
+
 def tip_matches(visits: DataFrame, tips: DataFrame, users: DataFrame) -> DataFrame:
     """Weighted combinations of a visit, a same-day tip and a row of the tip's author."""
     tip_weights = weigh(prepare_posts(tips, [*BUSINESS_DAY, "user_id"]))
@@ -93,39 +97,46 @@ def count_pairs(pairs: DataFrame, rating: str, grain: Grain = "day") -> DataFram
     return pairs.groupBy(*business, *period, rating).agg(F.sum(WEIGHT).alias(PAIR_COUNT))
 
 
-def tip_detail(matches: DataFrame, businesses: DataFrame) -> DataFrame:
-    """One row per pair in ``tip_matches`` and business row, sorted by business name and day."""
-    listings = listing_weights(businesses, "address", "city", "state")
+def report_order(report: DataFrame) -> tuple[str, str]:
+    """The business-name and day columns of a daily report, which it is sorted by."""
+    is_detail = PAIR_COUNT not in report.columns
+    return ("name", "checkinDate") if is_detail else ("BusinessName", "CheckinDate")
+
+
+def sort_report(report: DataFrame) -> DataFrame:
+    """Sort by business name and then day, nulls first."""
+    return sort_evenly(report, *report_order(report))
+
+
+def tip_detail(matches: DataFrame, listings: DataFrame) -> DataFrame:
+    """One row per pair in ``tip_matches`` and listing with ``LISTING_DETAILS``, sorted."""
     weighted = pair_up(matches, listings, ["business_id"]).select(
         "name",
         "business_id",
-        "address",
-        "city",
-        "state",
+        *LISTING_DETAILS,
         "stars",
         F.col("date").alias("checkinDate"),
         "user_name",
         "average_stars",
         WEIGHT,
     )
-    return sort_evenly(repeat_rows(weighted, WEIGHT), *DETAIL_ORDER).drop(COPY_NUMBER)
+    return sort_report(repeat_rows(weighted, WEIGHT)).drop(COPY_NUMBER)
 
 
 def counts_by_user_rating(
-    matches: DataFrame, businesses: DataFrame, grain: Grain = "day"
+    matches: DataFrame, listings: DataFrame, grain: Grain = "day"
 ) -> DataFrame:
     """Count the pairs in ``tip_matches`` by the average rating of the tip's author."""
-    pairs = pair_up(matches, listing_weights(businesses), ["business_id"])
+    pairs = pair_up(matches, listings, ["business_id"])
     return count_pairs(pairs.withColumnRenamed("average_stars", AUTHOR_STARS), AUTHOR_STARS, grain)
 
 
 def counts_by_review_rating(
-    visits: DataFrame, reviews: DataFrame, businesses: DataFrame, grain: Grain = "day"
+    reviews: DataFrame, visits: DataFrame, listings: DataFrame, grain: Grain = "day"
 ) -> DataFrame:
-    """Count pairs of ``visit_weights`` and same-day reviews by the stars of the review."""
-    same_day = pair_up(weigh(dated_review_stars(reviews)), visits, BUSINESS_DAY, hot=False)
-    pairs = pair_up(same_day, listing_weights(businesses), ["business_id"])
-    return count_pairs(pairs, REVIEW_STARS, grain)
+    """Count the pairs of weighted reviews and same-day visits by the stars of the review."""
+    same_day = pair_up(reviews, visits, BUSINESS_DAY, hot=False)
+    return count_pairs(pair_up(same_day, listings, ["business_id"]), REVIEW_STARS, grain)
 
 
 def first_rows(report: DataFrame, order: Sequence[str], count: int = 5) -> DataFrame:

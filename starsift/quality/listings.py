@@ -1,0 +1,52 @@
+"""Near-duplicates among businesses, which removing exact repeats cannot catch."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starsift.functions.text import letters_and_digits
+from starsift.operators.checks import all_of
+from starsift.operators.skew import with_group_totals
+from starsift.operators.spelling import one_edit_pairs
+from starsift.plans.activity import identified
+from starsift.plans.recipes import normalize_businesses
+from starsift.schemas import NO_VALUE
+
+PLACE = ["name_key", "address_key", "postal_code"]
+
+
+def duplicate_listings(businesses: DataFrame) -> DataFrame:
+    """Each id of every place that is listed under several ids, with the smallest as ``kept_id``.
+
+    A place is a name and an address, ignoring case and punctuation, and a postal code.
+    """
+    is_stated = all_of(F.col(name) != NO_VALUE for name in ("name", "address", "postal_code"))
+    listings = (
+        identified(businesses.where(is_stated), "business_id")
+        .select(
+            letters_and_digits("name").alias("name_key"),
+            letters_and_digits("address").alias("address_key"),
+            "postal_code",
+            "business_id",
+        )
+        .where(all_of(F.col(part) != "" for part in PLACE))
+        .distinct()
+    )
+    counted = with_group_totals(listings, PLACE, listings=F.count("*"), kept_id=F.min("business_id"))
+    return counted.where(F.col("listings") > 1)
+
+
+def city_typo_pairs(businesses: DataFrame) -> DataFrame:
+    """Normalised cities of one state that are one edit apart, with their numbers of businesses."""
+    cities = (
+        normalize_businesses(businesses.dropna(subset=["business_id", "state"]))
+        .groupBy("state", F.lower("city").alias("city"))
+        .agg(F.count_distinct("business_id").alias("businesses"))
+        .where(F.col("city") != "")
+    )
+    return one_edit_pairs(cities, ["state"], "city").select(
+        "a.state",
+        F.col("a.city").alias("city_a"),
+        F.col("b.city").alias("city_b"),
+        F.col("a.businesses").alias("businesses_a"),
+        F.col("b.businesses").alias("businesses_b"),
+    )

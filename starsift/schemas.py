@@ -20,6 +20,8 @@ MAX_STATE_LENGTH = 2
 OPEN_FLAGS = (0, 1)
 
 ID_COLUMNS = ("review_id", "user_id", "business_id")
+LONG_TEXT_COLUMNS = ("text", "friends")
+SIGNUP_COLUMN = "member_since"
 NESTED_COLUMNS = ("attributes", "hours")
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 ATTRIBUTES = (
@@ -64,7 +66,7 @@ REVIEW = StructType(
 USER = StructType(
     _fields(StringType(), "user_id", "name")
     + _fields(LongType(), "review_count")
-    + _fields(StringType(), "member_since", "friends")
+    + _fields(StringType(), SIGNUP_COLUMN, "friends")
     + _fields(LongType(), *VOTES, "fans")
     + _fields(StringType(), "elite")
     + _fields(DoubleType(), "average_stars")

@@ -8,21 +8,25 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Restarts rely on the marker, so writers ask for it even where the cluster has turned it off.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 join = posixpath.join
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds the path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def unique_name() -> str:
     """A folder name that no other run uses and that sorts by time."""
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}_{uuid4().hex[:12]}"
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -33,24 +37,24 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that must not exist yet."""
-    file_system, destination = _locate(spark, target)
+    file_system, destination = locate(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
     file_system.mkdirs(destination.getParent())
-    if not file_system.rename(_locate(spark, source)[1], destination):
+    if not file_system.rename(locate(spark, source)[1], destination):
         raise OSError(f"could not move {source} to {target}")
 
 

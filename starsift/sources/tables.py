@@ -1,4 +1,4 @@
-"""Raw tables kept as Parquet: ``<folder>/<table>.parquet``, each a file or a folder of files."""
+"""Tables kept as Parquet: ``<folder>/<table>.parquet``, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +24,12 @@ def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {table: read_table(spark, folder, table) for table in DATASET_TABLES.values()}
 
 
-def store_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write the rows to a Parquet folder that must not exist yet."""
+    rows.write.options(**files.WRITE_OPTIONS).parquet(path, partitionBy=list(partition_by))
+
+
+def store_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(path)
+    write_table(rows, path, *partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

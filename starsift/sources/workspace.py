@@ -5,9 +5,12 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.sources import files
+from starsift.sources.tables import store_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"starsift-{files.unique_name()}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -23,11 +26,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return files.join(shared_folder(spark), "starsift", f"{label}_{files.unique_name()}")
+    """An unused path in this process's own part of the shared folder."""
+    return files.join(shared_folder(spark), _OWN_FOLDER, f"{label}-{files.unique_name()}")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows once into a table in the shared folder, which cuts their lineage.
+
+    Unlike a checkpoint, a table can be read column by column and has a measured size, so Spark's
+    decision whether to broadcast it never rests on an estimate.
+    """
+    return store_table(rows, work_folder(rows.sparkSession, label))
+
 
+def clear_work_folders(spark: SparkSession) -> None:
+    """Remove the folder that this process made for ``work_folder``; nothing else is touched.
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    Results that still read from there become unreadable, so call this last.
+    """
+    file_system, own = files.locate(spark, files.join(shared_folder(spark), _OWN_FOLDER))
+    file_system.delete(own, True)
