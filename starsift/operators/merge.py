@@ -1,12 +1,11 @@
 """Rules for merging changes into stored rows."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.checks import all_of
 from starsift.operators.skew import lookup_join
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -19,11 +18,16 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return newest.select(*keys, "newest.*").select(*rows.columns)
 
 
+def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with every other column summed."""
+    counts = [column for column in rows.columns if column not in keys]
+    return rows.groupBy(*keys).agg(*(F.sum(count).alias(count) for count in counts))
+
+
 def add_up(rows: DataFrame, count: str) -> DataFrame:
     """Sum a signed count over rows that are otherwise equal, and drop those that cancel out."""
     others = [column for column in rows.columns if column != count]
-    summed = rows.groupBy(*others).agg(F.sum(count).alias(count))
-    return summed.where(F.col(count) != 0).select(*rows.columns)
+    return sum_per_key(rows, others).where(F.col(count) != 0)
 
 
 def merge_changes(
@@ -35,7 +39,7 @@ def merge_changes(
     stored rows are not shuffled.
     """
     changed = changes.select(*(F.col(key).alias(f"_changed_{key}") for key in keys)).distinct()
-    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in keys))
+    same_key = all_of(F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in keys)
     untouched = lookup_join(stored, changed, same_key, "left_anti")
     touched = lookup_join(stored, changed, same_key, "left_semi")
     return untouched.unionByName(combine(touched.unionByName(changes)))

@@ -1,4 +1,4 @@
-"""Stacking frames and naming expressions."""
+"""Stacking and unpacking frames, and naming expressions."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -12,6 +12,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def explode_counted(rows: DataFrame, column: str, count: str) -> DataFrame:
+    """One row per different non-null item of an array, with its ``count``; without a shuffle."""
+    items, edges = F.col(column), F.col("_edges")
+    # The places in the sorted array where a run of equal items starts or the last one ends.
+    run_edges = F.filter(
+        F.sequence(F.lit(0), F.array_size(items)),
+        lambda place: ~F.get(items, place).eqNullSafe(F.get(items, place - 1)),
+    )
+    runs = F.transform(
+        F.slice(edges, 2, F.array_size(edges)),
+        lambda end, run: F.struct(items[end - 1].alias(column), (end - edges[run]).alias(count)),
+    )
+    others = [name for name in rows.columns if name != column]
+    ordered = rows.withColumn(column, F.sort_array(items)).withColumn("_edges", run_edges)
+    return ordered.select(*others, F.inline(runs))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], columns: Sequence[str]) -> DataFrame:
     """A few constant rows, held in the plan so that no Python worker has to serve them."""
     structs = (F.struct(*map(F.lit, row)) for row in rows)

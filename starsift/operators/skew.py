@@ -25,6 +25,20 @@ def lookup_join(
     return facts.join(lookup.hint("rebalance"), on, how)
 
 
+def salted_join(left: DataFrame, right: DataFrame, keys: list[str], salts: Column) -> DataFrame:
+    """An inner join that cuts each key's pairs into a grid of ``salts`` by ``salts`` blocks.
+
+    For streams, where adaptive execution cannot split a key. ``salts`` may depend on the keys only.
+    """
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.hash(*rows.columns), salts))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+    grid = ["_left_salt", "_right_salt"]
+    return spread(left, *grid).join(spread(right, *reversed(grid)), keys + grid).drop(*grid)
+
+
 def with_group_totals(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
     """Attach aggregates of each row's group; rows with a null key are dropped.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_of, time_of
+from starsift.functions.places import repair_state
 from starsift.functions.ratings import rating
 from starsift.operators.cleaning import explode_list, lowercase_ids
 from starsift.operators.dedupe import drop_repeats
@@ -19,6 +20,12 @@ def identified(rows: DataFrame, *ids: str) -> DataFrame:
     return lowercase_ids(rows)
 
 
+def business_states(businesses: DataFrame) -> DataFrame:
+    """Each business with every repaired, non-null state that one of its rows gives."""
+    located = identified(businesses, "business_id").where(F.isnotnull("state"))
+    return located.select("business_id", repair_state(F.col("state")).alias("state")).distinct()
+
+
 def distinct_posts(posts: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each distinct review or tip."""
     return lowercase_ids(drop_repeats(posts, columns))

@@ -1,6 +1,8 @@
 """Folder operations on whichever file system Spark is configured for."""
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from uuid import uuid4
 
@@ -80,3 +82,14 @@ class Replacement:
             move(self._spark, current, join(self._replaced, name))
         if exists(self._spark, staged):
             move(self._spark, staged, current)
+
+
+@contextmanager
+def writing(spark: SparkSession, root: str, name: str) -> Iterator[str]:
+    """An unused path to write to, which is ``root/name`` once the block has succeeded."""
+    if exists(spark, join(root, name)):
+        replacement = Replacement(spark, root)
+        yield join(replacement.staging, name)
+        replacement.swap_in(name)
+    else:
+        yield join(root, name)

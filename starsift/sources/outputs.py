@@ -30,13 +30,8 @@ class OutputFolder:
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Write an output. What stood in its place is set aside, and only after a full write."""
-        spark = rows.sparkSession
-        if files.exists(spark, self.path(name)):
-            replacement = files.Replacement(spark, self.root)
-            write_json(rows, files.join(replacement.staging, name), self.single_file)
-            replacement.swap_in(name)
-        else:
-            write_json(rows, self.path(name), self.single_file)
+        with files.writing(rows.sparkSession, self.root, name) as target:
+            write_json(rows, target, self.single_file)
 
     def read(self, spark: SparkSession, name: str, schema: StructType | str) -> DataFrame:
         return read_json(spark, self.path(name), schema)
