@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import day_of
 from starsift.functions.places import is_on_globe
 from starsift.functions.ratings import mean_rating, rating
-from starsift.functions.text import list_items, or_missing
+from starsift.functions.text import list_items, list_labels, or_missing
 from starsift.operators.dedupe import drop_repeats
+from starsift.operators.proximity import count_neighbours
 from starsift.operators.sketches import distinct_sketch
 from starsift.operators.skew import lookup_join, top_per_group
 from starsift.plans.activity import business_states, identified, review_totals, visit_totals
 from starsift.plans.recipes import normalize_businesses
 from starsift.schemas import OPEN_FLAGS
 
+COMPETITOR_METRES = 500.0
+
 
 def _listed(businesses: DataFrame) -> DataFrame:
     return normalize_businesses(businesses.where(F.isnotnull("business_id")))
@@ -80,6 +83,23 @@ def map_cells(businesses: DataFrame, checkins: DataFrame) -> DataFrame:
     )
 
 
+def competitors(businesses: DataFrame, metres: float = COMPETITOR_METRES) -> DataFrame:
+    """Per open business, the open ones within reach that share a category, and the nearest."""
+    is_located = is_on_globe(F.col("latitude"), F.col("longitude"))
+    places = identified(businesses.where((F.col("is_open") == 1) & is_located), "business_id").select(
+        F.col("business_id").alias("id"),
+        "latitude",
+        "longitude",
+        list_labels("categories").alias("labels"),
+    )
+    counted = places.select("id").distinct().join(count_neighbours(places, metres), "id", "left")
+    return counted.select(
+        F.col("id").alias("business_id"),
+        F.zeroifnull("neighbours").alias("competitors"),
+        F.col("nearest").alias("nearest_metres"),
+    )
+
+
 def author_sketches(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Per state and year, a small ``sketch`` of the users who wrote reviews there.
 

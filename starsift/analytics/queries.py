@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.analytics import businesses, markets, members, visits, wording
+from starsift.analytics import businesses, friends, markets, members, visits, wording
 from starsift.sources.tables import read_table, read_tables, store_table
 from starsift.sources.workspace import work_folder
 
@@ -48,6 +48,11 @@ def map_cell_activity(spark: SparkSession, tables: str) -> DataFrame:
     return markets.map_cells(*read_tables(spark, tables, "businesses", "checkins"))
 
 
+def nearby_competitors(spark: SparkSession, tables: str) -> DataFrame:
+    """Count for each open business the open ones within 500 metres that share a category."""
+    return markets.competitors(read_table(spark, tables, "businesses"))
+
+
 def approx_reviewers_by_state_year(
     spark: SparkSession, tables: str, store: str | None = None
 ) -> DataFrame:
@@ -84,3 +89,23 @@ def elite_review_comparison(spark: SparkSession, tables: str) -> DataFrame:
 def review_words_by_stars(spark: SparkSession, tables: str) -> DataFrame:
     """Show how often each word is used in reviews of each star rating."""
     return wording.words_by_stars(read_table(spark, tables, "reviews"))
+
+
+def friend_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Unpack the friend lists, flagging links to unknown users and links stated by both sides."""
+    return friends.links(read_table(spark, tables, "user_profiles"))
+
+
+def friend_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the connected groups of users in the friend lists."""
+    return friends.components(read_table(spark, tables, "user_profiles"))
+
+
+def friend_communities(spark: SparkSession, tables: str) -> DataFrame:
+    """Divide the users into closely knit circles of friends."""
+    return friends.communities(read_table(spark, tables, "user_profiles"))
+
+
+def friend_influence_rank(spark: SparkSession, tables: str) -> DataFrame:
+    """Score the influence of every user from who lists whom as a friend."""
+    return friends.influence(read_table(spark, tables, "user_profiles"))

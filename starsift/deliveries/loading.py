@@ -11,7 +11,7 @@ from starsift.functions.json_text import (
     parse_object,
     read_members,
 )
-from starsift.jobs.steps import run_each
+from starsift.parallel import run_each
 from starsift.schemas import DATASET_SCHEMAS, DATASET_TABLES
 from starsift.session import cached
 from starsift.sources.tables import store_table, table_path

@@ -60,6 +60,13 @@ def is_on_globe(latitude: Column, longitude: Column) -> Column:
     return latitude.between(-90, 90) & longitude.between(-180, 180)
 
 
+def point_in_space(latitude: Column, longitude: Column) -> tuple[Column, Column, Column]:
+    """The position as metres along three axes through the centre of the earth."""
+    north, east = F.radians(latitude), F.radians(longitude)
+    from_axis = EARTH_RADIUS_METRES * F.cos(north)
+    return from_axis * F.cos(east), from_axis * F.sin(east), EARTH_RADIUS_METRES * F.sin(north)
+
+
 def great_circle_metres(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """The haversine distance between two positions given in degrees."""
     north = F.sin(F.radians(lat_b - lat_a) / 2)

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.jobs.steps import log_preview, run_each
+from starsift.jobs.preview import log_preview
 from starsift.operators.checks import CHECK_SCHEMA
 from starsift.operators.dedupe import COPIES, count_copies
 from starsift.operators.reshape import labelled, union_all
+from starsift.parallel import run_each
 from starsift.plans.recipes import COMPATIBLE_RECIPES, RECIPES
 from starsift.quality import audits
 from starsift.schemas import DATASET_SCHEMAS
@@ -41,7 +42,7 @@ def run_clean_job(
     """Audit, clean and write all five datasets, logging each audit and a few cleaned rows.
 
     ``compatible`` writes the outputs that older consumers expect; see ``COMPATIBLE_RECIPES``.
-    Raises ``OutputsFailed`` after the other datasets are done if some could not be written.
+    Raises ``StepsFailed`` after the other datasets are done if some could not be written.
     """
     recipes = COMPATIBLE_RECIPES if compatible else RECIPES
     checks = {

@@ -8,8 +8,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.jobs.steps import log_preview, run_each
+from starsift.jobs.preview import log_preview
 from starsift.operators.reshape import labelled, union_all
+from starsift.parallel import run_each
 from starsift.plans import reports
 from starsift.plans.prepared import register_views
 from starsift.schemas import DATASET_SCHEMAS
@@ -24,7 +25,7 @@ def run_report_job(
     """Write the reports, log the first rows of each, and return them by name as stored.
 
     Afterwards the prepared datasets can be queried with ``spark.sql``; see ``register_views``.
-    Raises ``OutputsFailed`` after the other reports are done if some could not be written.
+    Raises ``StepsFailed`` after the other reports are done if some could not be written.
     """
     raw = {dataset: inputs.read(spark, dataset) for dataset in DATASET_SCHEMAS}
     register_views(raw)

@@ -28,8 +28,10 @@ def _unambiguous_text(field: StructField) -> Column:
     return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
 
-def _digest(fields: Sequence[StructField]) -> Column:
-    return F.unhex(F.sha2(F.concat(*map(_unambiguous_text, fields)), 256)).alias(_DIGEST)
+def digest(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """32 bytes that are equal for two rows just when the columns are, nulls being equal."""
+    texts = (_unambiguous_text(rows.schema[column]) for column in columns)
+    return F.unhex(F.sha2(F.concat(*texts), 256))
 
 
 def drop_repeats(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
@@ -40,12 +42,12 @@ def drop_repeats(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFram
     """
     keep = list(keep or rows.columns)
     if rows.isStreaming:
-        marked = rows.select(*keep, _digest(rows.schema.fields))
+        marked = rows.select(*keep, digest(rows, rows.columns).alias(_DIGEST))
         return marked.dropDuplicates([_DIGEST]).drop(_DIGEST)
-    others = [field for field in rows.schema if field.name not in keep]
+    others = [column for column in rows.columns if column not in keep]
     if not others:
         return rows.select(*keep).distinct()
-    return rows.select(*keep, _digest(others)).distinct().drop(_DIGEST)
+    return rows.select(*keep, digest(rows, others).alias(_DIGEST)).distinct().drop(_DIGEST)
 
 
 def digest_texts(rows: DataFrame, *columns: str) -> DataFrame:

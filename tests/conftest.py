@@ -42,6 +42,11 @@ def sample_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_rows())
@@ -55,3 +60,9 @@ def cafe_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_tables", "large_tables"])
+def sized_tables(request) -> str:
+    """Tables large enough to measure the quality of a model."""
+    return request.getfixturevalue(request.param)

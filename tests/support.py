@@ -2,6 +2,7 @@
 
 import json
 import math
+import textwrap
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starsift.definitions import with_definitions
 from starsift.schemas import TABLE_SCHEMAS
 from starsift.sources.tables import table_path
 
@@ -85,6 +87,11 @@ def run_sql(sql: str, tables: str) -> tuple[list[tuple[str, str]], list[tuple]]:
         return list(zip(result.columns, types)), result.fetchall()
 
 
+def sql_rows(sql: str, tables: str) -> list[tuple]:
+    """The rows of SQL that may use the library's definitions."""
+    return run_sql(with_definitions(textwrap.dedent(sql)), tables)[1]
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     def order(row: tuple) -> str:
         return repr([f"{value + 0.0:.7g}" if isinstance(value, float) else value for value in row])
