@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsift.definitions import with_definitions
-from starsift.schemas import TABLE_SCHEMAS
+from starsift.schemas import DATASET_TABLES, TABLE_SCHEMAS
+from starsift.sources.json_lines import RawFiles
 from starsift.sources.tables import table_path
 
 SPARK_TYPES = {
@@ -64,6 +65,11 @@ def write_json_lines(path: Path, rows: Iterable[dict]) -> str:
     return str(path)
 
 
+def raw_files(folder: Path, rows: dict[str, list[dict]]) -> RawFiles:
+    """The five raw datasets, given by table name, as JSON Lines files."""
+    return RawFiles(*(write_json_lines(folder / f"{t}.json", rows[t]) for t in DATASET_TABLES.values()))
+
+
 def read_json_lines(folder: Path | str) -> list[dict]:
     """The records of a written folder, in the order of its files."""
     parts = sorted(Path(folder).glob("part-*"))
