@@ -1,42 +1,59 @@
 """Activity and ratings of single businesses."""
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import month_number
-from starsift.functions.ratings import is_rating, mean_rating, rating
-from starsift.operators.reshape import labelled, named, union_all
+from starsift.functions.ratings import is_rating, mean_rating, rating_totals
+from starsift.operators.reshape import union_all
 from starsift.operators.skew import lookup_join, with_group_totals
 from starsift.plans.activity import dated_posts, dated_visits, identified, review_totals
 from starsift.schemas import NO_VALUE
 
-KINDS = ("checkin", "tip", "review")
-KIND_COUNTS = tuple(f"{kind}_count" for kind in KINDS)
+KIND_COUNTS = ("checkin_count", "tip_count", "review_count")
 TRAILING_MONTHS = 12
 
+_SUMS = (*KIND_COUNTS, "ratings", "star_sum")
+
 
-def _events(checkins: DataFrame, tips: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:
-    """Dated events of all kinds. Stacking them, unlike joining them, multiplies nothing."""
-    kinds = (
-        dated_visits(checkins),
-        dated_posts(tips, "business_id", *columns),
-        dated_posts(reviews, "business_id", "stars", *columns),
+def _totals_by_kind(
+    checkins: DataFrame, tips: DataFrame, reviews: DataFrame, per: Literal["day", "user_id"]
+) -> DataFrame:
+    """Dated events, totalled per business and ``per``. The kinds are stacked, so none multiplies."""
+    authors = ["user_id"] if per == "user_id" else []
+
+    def totals(events: DataFrame, count: str, *others: Column) -> DataFrame:
+        dated = events.dropna(subset=["business_id", "day"])
+        return dated.groupBy(*(key for key in ("business_id", per) if key in events.columns)).agg(
+            F.count("*").alias(count),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            *others,
+        )
+
+    return union_all(
+        [
+            totals(dated_visits(checkins), "checkin_count"),
+            totals(dated_posts(tips, "business_id", *authors), "tip_count"),
+            totals(
+                dated_posts(reviews, "business_id", "stars", *authors), "review_count", *rating_totals()
+            ),
+        ]
     )
-    events = union_all(labelled(rows, kind=kind) for kind, rows in zip(KINDS, kinds))
-    return events.where(F.isnotnull("business_id") & F.isnotnull("day"))
 
 
-def _event_totals() -> dict[str, Column]:
-    counts = {name: F.count_if(F.col("kind") == kind) for name, kind in zip(KIND_COUNTS, KINDS)}
-    return {**counts, "ratings": F.count(rating()), "star_sum": F.sum(rating())}
+def _sums() -> list[Column]:
+    return [F.sum(F.zeroifnull(name)).alias(name) for name in _SUMS]
 
 
 def daily_activity(checkins: DataFrame, tips: DataFrame, reviews: DataFrame) -> DataFrame:
     """Visits, tips, reviews and mean stars per business and day."""
     return (
-        _events(checkins, tips, reviews)
+        _totals_by_kind(checkins, tips, reviews, per="day")
         .groupBy("business_id", "day")
-        .agg(*named(_event_totals()))
+        .agg(*_sums())
         .select("business_id", "day", *KIND_COUNTS, mean_rating().alias("mean_stars"))
     )
 
@@ -44,20 +61,13 @@ def daily_activity(checkins: DataFrame, tips: DataFrame, reviews: DataFrame) ->
 def scorecard(
     businesses: DataFrame, checkins: DataFrame, tips: DataFrame, reviews: DataFrame
 ) -> DataFrame:
-    """One row per listed business with all its dated activity.
-
-    Grouping by business and author first counts the authors while a busy business is still spread
-    over all tasks.
-    """
-    totals = _event_totals()
+    """One row per listed business with all its dated activity."""
     activity = (
-        _events(checkins, tips, reviews, "user_id")
-        .groupBy("business_id", "user_id")
-        .agg(*named(totals), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        _totals_by_kind(checkins, tips, reviews, per="user_id")
         .groupBy("business_id")
         .agg(
-            *(F.sum(name).alias(name) for name in totals),
-            F.count("user_id").alias("author_count"),
+            *_sums(),
+            F.count_distinct("user_id").alias("author_count"),
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
         )
@@ -86,7 +96,7 @@ def rating_trend(reviews: DataFrame) -> DataFrame:
         dated_posts(reviews.where(is_rating()), "business_id", "stars")
         .dropna()
         .groupBy("business_id", F.trunc("day", "month").alias("month"))
-        .agg(F.count("*").alias("ratings"), F.sum("stars").alias("star_sum"))
+        .agg(*rating_totals())
     )
     by_month = Window.partitionBy("business_id").orderBy(month_number("month"))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import list_labels
 from starsift.operators import graph
+from starsift.operators.dedupe import distinct_lists
 from starsift.operators.skew import lookup_join, with_group_totals
 from starsift.plans.activity import identified
 from starsift.sources.workspace import materialize
@@ -17,8 +18,8 @@ def _user_ids(users: DataFrame) -> DataFrame:
 
 
 def _namings(users: DataFrame) -> DataFrame:
-    friend = F.explode(list_labels("friends")).alias("friend_id")
-    namings = identified(users, "user_id").select("user_id", friend)
+    lists = distinct_lists(identified(users, "user_id").select("user_id", "friends"), "friends")
+    namings = lists.select("user_id", F.explode(list_labels("friends")).alias("friend_id"))
     return namings.where(F.col("user_id") != F.col("friend_id"))
 
 

@@ -85,19 +85,14 @@ def map_cells(businesses: DataFrame, checkins: DataFrame) -> DataFrame:
 
 def competitors(businesses: DataFrame, metres: float = COMPETITOR_METRES) -> DataFrame:
     """Per open business, the open ones within reach that share a category, and the nearest."""
-    is_located = is_on_globe(F.col("latitude"), F.col("longitude"))
-    places = identified(businesses.where((F.col("is_open") == 1) & is_located), "business_id").select(
+    is_in_business = (F.col("is_open") == 1) & is_on_globe(F.col("latitude"), F.col("longitude"))
+    places = identified(businesses.where(is_in_business), "business_id").select(
         F.col("business_id").alias("id"),
         "latitude",
         "longitude",
-        list_labels("categories").alias("labels"),
-    )
-    counted = places.select("id").distinct().join(count_neighbours(places, metres), "id", "left")
-    return counted.select(
-        F.col("id").alias("business_id"),
-        F.zeroifnull("neighbours").alias("competitors"),
-        F.col("nearest").alias("nearest_metres"),
+        list_labels(F.coalesce("categories", F.lit(""))).alias("labels"),
     )
+    return count_neighbours(places, metres).toDF("business_id", "competitors", "nearest_metres")
 
 
 def author_sketches(reviews: DataFrame, businesses: DataFrame) -> DataFrame:

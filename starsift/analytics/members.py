@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_of
-from starsift.functions.ratings import mean_rating, rating
+from starsift.functions.ratings import mean_rating, rating_totals
 from starsift.functions.text import list_items
 from starsift.operators.reshape import union_all
 from starsift.plans.activity import dated_posts, identified
@@ -52,8 +52,7 @@ def elite_comparison(reviews: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy("user_id", F.year("day").alias("year"))
         .agg(
             F.count("*").alias("reviews"),
-            F.count(rating()).alias("ratings"),
-            F.sum(rating()).alias("star_sum"),
+            *rating_totals(),
             F.count("length").alias("texts"),
             F.sum("length").alias("length"),
         )

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import epoch_seconds, time_of
-from starsift.operators.checks import count_where
 from starsift.operators.ordered import Running, with_running
 from starsift.operators.reshape import union_all
-from starsift.plans.activity import distinct_posts, identified, timed_visits
+from starsift.operators.skew import forget_partitioning, lookup_join
+from starsift.plans.activity import distinct_posts, identified, timed_visits, visit_lists
 from starsift.schemas import WEEKDAYS
 
 DAY_MINUTES = 24 * 60
@@ -21,7 +21,7 @@ _SPAN = rf"^{_CLOCK}-{_CLOCK}\z"
 def hour_profile(checkins: DataFrame) -> DataFrame:
     """Each business's timed visits by weekday (Monday is 1) and hour, as counts and shares."""
     hours = (
-        timed_visits(checkins)
+        timed_visits(visit_lists(checkins))
         .groupBy("business_id", (F.weekday("time") + 1).alias("weekday"), F.hour("time").alias("hour"))
         .agg(F.count("*").alias("checkin_count"))
     )
@@ -30,50 +30,47 @@ def hour_profile(checkins: DataFrame) -> DataFrame:
     return hours.withColumn("share", F.col("checkin_count") / total)
 
 
-def _opening_changes(businesses: DataFrame) -> DataFrame:
-    """The minutes of the week at which a readable span of hours opens (+1) or closes (-1)."""
+def _opening_spans(businesses: DataFrame) -> DataFrame:
+    """Per business, its readable ``spans``: a minute of the week that ``opens``, and a ``length``.
+
+    Only the longest span from each minute is kept, so a business has at most 10,080, however many
+    versions of its hours there are.
+    """
 
     def minute_of_day(place: int) -> Column:
         numbers = F.split("span", "[:-]")
         return numbers[place].cast("int") * 60 + numbers[place + 1].cast("int")
 
-    def change(minute: Column, step: int) -> Column:
-        return F.struct(minute.alias("minute"), F.lit(step).alias("opened"))
-
-    week = F.posexplode(F.array(*(F.col("hours")[day] for day in WEEKDAYS)))
-    spans = identified(businesses, "business_id").select("business_id", week.alias("day", "span"))
     opening, closing = minute_of_day(0), minute_of_day(2)
-    opens = F.col("day") * DAY_MINUTES + opening
-    closes = (F.col("day") + (closing <= opening).cast("int")) * DAY_MINUTES + closing
-    # A span that runs from Sunday into Monday is already open when the week starts.
-    wrapped = F.when(closes >= WEEK_MINUTES, change(F.lit(0), 1))
-    changes = F.array(change(opens, 1), change(closes % WEEK_MINUTES, -1), wrapped)
-    readable = spans.where(F.col("span").rlike(_SPAN))
-    return readable.select("business_id", F.inline(F.array_compact(changes)))
+    week = F.posexplode(F.array(*(F.col("hours")[day] for day in WEEKDAYS)))
+    return (
+        identified(businesses, "business_id")
+        .select("business_id", week.alias("day", "span"))
+        .where(F.col("span").rlike(_SPAN))
+        .groupBy("business_id", (F.col("day") * DAY_MINUTES + opening).alias("opens"))
+        .agg(F.max(F.pmod(closing - opening - 1, DAY_MINUTES) + 1).alias("length"))
+        .groupBy("business_id")
+        .agg(F.collect_list(F.struct("opens", "length")).alias("spans"))
+    )
 
 
 def outside_hours(businesses: DataFrame, checkins: DataFrame) -> DataFrame:
     """Per business with stated hours, its timed visits and those that fall outside all hours.
 
-    Openings, closings and visits are summed per minute of the week and swept once, so a business
-    has at most 10,080 rows, however many visits and versions of its hours it has.
+    A closing that is not after its opening falls on the next day. The hours are joined to the lists
+    while these are still packed, so no visit is shuffled.
     """
+    lists = lookup_join(visit_lists(checkins), _opening_spans(businesses), "business_id")
     minute = F.weekday("time") * DAY_MINUTES + F.hour("time") * 60 + F.minute("time")
-    visits = timed_visits(checkins).select("business_id", minute.alias("minute"))
-    open_spans = F.sum("opened").over(Window.partitionBy("business_id").orderBy("minute"))
+    is_open = F.exists(
+        "spans", lambda span: F.pmod(F.col("minute") - span["opens"], WEEK_MINUTES) < span["length"]
+    )
     return (
-        union_all([_opening_changes(businesses), visits])
-        .groupBy("business_id", "minute")
-        .agg(F.sum("opened").alias("opened"), F.count_if(F.isnull("opened")).alias("visits"))
-        .withColumn("is_closed", F.coalesce(open_spans, F.lit(0)) == 0)
+        timed_visits(forget_partitioning(lists))
+        # Passing the minute through a generator has it computed once, not once per span.
+        .withColumn("minute", F.explode(F.array(minute)))
         .groupBy("business_id")
-        .agg(
-            F.count("opened").alias("changes"),
-            F.sum("visits").alias("checkin_count"),
-            count_where(F.col("is_closed"), F.col("visits")).alias("outside_count"),
-        )
-        .where((F.col("changes") > 0) & (F.col("checkin_count") > 0))
-        .drop("changes")
+        .agg(F.count("*").alias("checkin_count"), F.count_if(~is_open).alias("outside_count"))
     )
 
 
@@ -87,7 +84,7 @@ def visits_before_reviews(reviews: DataFrame, checkins: DataFrame) -> DataFrame:
     enters = F.struct(second, count.alias("change"))
     leaves = F.struct((second + WEEK_SECONDS + 1).alias("second"), (-count).alias("change"))
     changes = (
-        timed_visits(checkins)
+        timed_visits(visit_lists(checkins))
         .groupBy("business_id", epoch_seconds(F.col("time")).alias("second"))
         .count()
         .select("business_id", F.inline(F.array(enters, leaves)))

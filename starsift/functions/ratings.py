@@ -18,6 +18,11 @@ def rating(stars: str = "stars") -> Column:
     return F.when(is_rating(stars), F.col(stars))
 
 
+def rating_totals() -> list[Column]:
+    """The aggregates ``ratings`` and ``star_sum``, which unlike a mean can be added up further."""
+    return [F.count(rating()).alias("ratings"), F.sum(rating()).alias("star_sum")]
+
+
 def mean_rating(star_sum: Column | str = "star_sum", ratings: Column | str = "ratings") -> Column:
     """The mean from a sum and a number of ratings; null without any."""
     return F.try_divide(star_sum, ratings)

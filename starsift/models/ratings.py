@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_of
-from starsift.functions.ratings import NEUTRAL_STARS, clip_to_scale, is_rating, mean_rating
+from starsift.functions.ratings import (
+    NEUTRAL_STARS,
+    clip_to_scale,
+    is_rating,
+    mean_rating,
+    rating_totals,
+)
 from starsift.models.holdout import CUTOFF
 from starsift.operators.skew import lookup_join
 from starsift.plans.activity import distinct_posts
@@ -22,9 +28,7 @@ DAMPING = 5
 
 def _pair_totals(reviews: DataFrame) -> DataFrame:
     ratings = distinct_posts(reviews.where(is_rating()), "user_id", "business_id", "stars").dropna()
-    return ratings.groupBy("user_id", "business_id").agg(
-        F.count("*").alias("ratings"), F.sum("stars").alias("star_sum")
-    )
+    return ratings.groupBy("user_id", "business_id").agg(*rating_totals())
 
 
 class OffsetModel:

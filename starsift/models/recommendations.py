@@ -14,7 +14,7 @@ from starsift.functions.dates import day_of
 from starsift.models.holdout import CUTOFF
 from starsift.operators import graph
 from starsift.operators.ordered import Running, with_running
-from starsift.operators.skew import lookup_join, top_per_group
+from starsift.operators.skew import COPY_NUMBER, lookup_join, repeat_rows, top_per_group
 from starsift.plans.activity import identified
 from starsift.sources.workspace import materialize
 
@@ -49,9 +49,8 @@ def recommend(reviews: DataFrame, cutoff: date = CUTOFF, count: int = 10) -> Dat
     )
     # However many of a chart's top places a user knows, this many leave enough new ones.
     depths = history.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
-    wanted = audiences.join(depths, "user_id").withColumn(
-        "rank", F.explode(F.sequence(F.lit(0), F.col("depth") - 1))
-    )
+    asking = audiences.join(depths, "user_id").withColumn("places", F.col("depth"))
+    wanted = repeat_rows(asking, "places").withColumn("rank", F.col(COPY_NUMBER) - 1)
     priority = F.col("rank") + F.when(F.col("audience") == _EVERYONE, F.col("depth")).otherwise(0)
     candidates = (
         lookup_join(wanted, charts, ["audience", "rank"])

@@ -16,8 +16,8 @@ from starsift.sources.workspace import materialize
 
 # Hashing needs no vocabulary and fixes the size of the model, whatever the size of the data.
 FEATURES = 2**16
-RIDGE_PENALTY = 1.0
-MAX_ITERATIONS = 25
+RIDGE_PENALTY = 0.1
+MAX_ITERATIONS = 10
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

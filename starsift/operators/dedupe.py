@@ -1,19 +1,24 @@
 """Finding and removing fully equal rows.
 
 Comparing whole rows would send every review text through a shuffle. Where a column is needed only
-to tell rows apart, its SHA-256 digest travels instead. Batch removal is a grouping, so copies
-collapse in the task that reads them, however many there are.
+to tell rows apart, its SHA-256 digest travels instead. Copies collapse in the task that reads them,
+however many there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DoubleType, FloatType, StructField
 
 COPIES = "copies"
+LONG_LIST_BYTES = 2**16
 
 _DIGEST = "_digest"
+# Up to a thousand items of a comma-separated list, followed by a comma.
+_PIECE = "([^,]*+(?:,[^,]*+(?=,)){0,999}+),"
 
 
 def _unambiguous_text(field: StructField) -> Column:
@@ -34,6 +39,17 @@ def digest(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.concat(*texts), 256))
 
 
+def _thin_out(marked: DataFrame) -> DataFrame:
+    """Drop equal digests within each Arrow batch: the map-side step that streams do not have."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = batch[_DIGEST]
+            yield batch.take(pc.index_in(digests.unique(), digests))
+
+    return marked.mapInArrow(first_of_each, marked.schema)
+
+
 def drop_repeats(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct whole row, reduced to the ``keep`` columns (default: all).
 
@@ -43,13 +59,31 @@ def drop_repeats(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFram
     keep = list(keep or rows.columns)
     if rows.isStreaming:
         marked = rows.select(*keep, digest(rows, rows.columns).alias(_DIGEST))
-        return marked.dropDuplicates([_DIGEST]).drop(_DIGEST)
+        return _thin_out(marked).dropDuplicates([_DIGEST]).drop(_DIGEST)
     others = [column for column in rows.columns if column not in keep]
     if not others:
         return rows.select(*keep).distinct()
     return rows.select(*keep, digest(rows, others).alias(_DIGEST)).distinct().drop(_DIGEST)
 
 
+def distinct_lists(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct rows, with a long comma-separated list cut into several rows of its items.
+
+    The pieces go their own ways in the shuffle that removes repeats, so no task unpacks a whole
+    long list.
+    """
+    if rows.isStreaming:
+        return drop_repeats(rows)
+    is_long = F.octet_length(column) > LONG_LIST_BYTES
+    cut = F.regexp_extract_all(F.concat(column, F.lit(",")), F.lit(_PIECE))
+    pieces = rows.select(
+        *(name for name in rows.columns if name != column),
+        F.when(is_long, F.sha2(column, 256)).alias(_DIGEST),
+        F.posexplode(F.when(is_long, cut).otherwise(F.array(column))).alias("_piece", column),
+    )
+    return pieces.distinct().select(*rows.columns)
+
+
 def digest_texts(rows: DataFrame, *columns: str) -> DataFrame:
     """Replace long texts, where present, by digests that are equal or null just when they are."""
     return rows.withColumns(

@@ -16,6 +16,7 @@ from starsift.operators.reshape import union_all
 from starsift.operators.skew import lookup_join
 from starsift.sources.workspace import materialize
 
+STEPS_PER_PASS = 3
 # Were all nodes to move at once, neighbours would keep swapping communities.
 MOVING_PERCENT = 70
 
@@ -49,30 +50,37 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("src", "dst"), backward))).distinct()
 
 
+def _regroup(rows: DataFrame, merge: DataFrame) -> DataFrame:
+    """Move each row's ``group`` on to where a (node, group) merge sends it, if anywhere."""
+    joined = rows.join(merge.toDF("group", "next"), "group", "left")
+    return joined.withColumn("group", F.coalesce("next", "group")).select(*rows.columns)
+
+
 def _follow(nodes: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:
-    """Give each node the ``group`` that a series of (node, group) merges leads it to."""
+    """Give each node the ``group`` that a series of merges leads it to, smallest merge first."""
+    series = [nodes.withColumn("group", F.col("node")), *merges]
+    return reduce(lambda later, earlier: _regroup(earlier, later), reversed(series))
 
-    def apply(later: DataFrame, rows: DataFrame) -> DataFrame:
-        joined = rows.join(later.toDF("group", "next"), "group", "left")
-        return joined.withColumn("group", F.coalesce("next", "group")).select(*rows.columns)
 
-    # Later merges are smaller, so they are resolved first.
-    return reduce(apply, [*reversed(merges), nodes.withColumn("group", F.col("node"))])
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each linked node, where a few steps lead that each go to the first in a random order."""
+    src_rank, dst_rank = (F.xxhash64(end, F.lit(seed)) for end in ("src", "dst"))
+    earlier = F.when(dst_rank < src_rank, F.col("dst")).otherwise(F.col("src"))
+    first = F.min_by(earlier, F.least(src_rank, dst_rank))
+    step = materialize(edges.groupBy("src").agg(first).toDF("node", "group"), "steps")
+    return reduce(_regroup, [step] * STEPS_PER_PASS)
 
 
 def connected_components(graph: Graph) -> DataFrame:
     """The nodes, with one ``group`` number per set connected by edges in either direction.
 
-    Every node merges into the first of itself and its neighbours in a fresh random order. This
-    removes a constant share of the nodes each time, so even a long chain needs only a logarithmic
-    number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Nodes merge into neighbours that come earlier in a fresh random order. This removes a constant
+    share of them in every pass, so even a long chain needs only a logarithmic number of passes
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges, merges = materialize(_undirected(graph.edges), "edges"), []
     while not edges.isEmpty():
-        src_rank, dst_rank = (F.xxhash64(end, F.lit(len(merges))) for end in ("src", "dst"))
-        earlier = F.when(dst_rank < src_rank, F.col("dst")).otherwise(F.col("src"))
-        first = F.min_by(earlier, F.least(src_rank, dst_rank)).alias("group")
-        merges.append(materialize(edges.groupBy(F.col("src").alias("node")).agg(first), "merges"))
+        merges.append(materialize(_leaders(edges, seed=len(merges)), "merges"))
         remaining = _rename_ends(edges, merges[-1]).where(F.col("src") != F.col("dst"))
         edges = materialize(remaining.distinct(), "edges")
     return _follow(graph.nodes, merges)

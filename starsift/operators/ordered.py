@@ -63,4 +63,5 @@ def with_running(
         .withColumns(carries)
         .dropna(how="all", subset=list(carries))
     )
-    return sliced.join(carried, [*keys, _SLICE], "left").select(*rows.columns, *named(results))
+    joined = sliced.join(F.broadcast(carried), [*keys, _SLICE], "left")
+    return joined.select(*rows.columns, *named(results))

@@ -5,6 +5,10 @@ each label are put into cells. Pairs of cells are then judged by their bounding
 they are dropped, wholly within reach they are counted in bulk, and otherwise both are split until
 one is small enough to compare point by point (Gray and Moore, "'N-Body' Problems in Statistical
 Learning", 2000). Only crowded cells are ever split.
+
+An id with several places must still count once. Its place in the largest crowd is its main one and
+is counted like any other. Its extra places are always compared point by point, and add only the
+ids that the main places miss.
 """
 
 import math
@@ -22,22 +26,23 @@ from starsift.sources.workspace import materialize
 SMALL_CELL = 32
 
 _AXES = ("x", "y", "z")
+_PLACE = ("latitude", "longitude", "labels")
 # Metres of doubt in the geometry of cells, far above any rounding error.
 _MARGIN = 1e-4
 
 
 def count_neighbours(places: DataFrame, metres: float, small_cell: int = SMALL_CELL) -> DataFrame:
-    """Per ``id`` with any, its number of ``neighbours`` and the distance of the ``nearest``.
+    """Per ``id``, its number of ``neighbours`` and the distance of the ``nearest``, if any.
 
     Places have an ``id``, a ``latitude``, a ``longitude`` and an array of different ``labels``. Two
     ids are neighbours if some place of each shares a label and lies within ``metres`` of the other.
     """
-    sites = materialize(_sites(places), "sites")
     reach = 2 * EARTH_RADIUS_METRES * math.sin(metres / (2 * EARTH_RADIUS_METRES))
-    side = 2 * (reach + _MARGIN)
-    points = materialize(_points(sites, side), "points")
-    boxes = _boxes(points)
-    pairs, findings = _adjacent(boxes, side), []
+    cube_side = 2 * (reach + _MARGIN)
+    sites = materialize(_sites(places, cube_side), "sites")
+    points = materialize(_points(sites), "points")
+    boxes = materialize(_boxes(points), "boxes")
+    pairs, findings = _adjacent_boxes(boxes, cube_side), []
     while True:
         judged = materialize(_judge(pairs, reach, small_cell), "cell_pairs")
         compare, bulk, split = (
@@ -48,132 +53,135 @@ def count_neighbours(places: DataFrame, metres: float, small_cell: int = SMALL_C
         if not bulk.isEmpty():
             findings.append(_count_in_bulk(bulk, points))
         if split.isEmpty():
-            break
-        points = materialize(_split_cells(points, boxes, split), "points")
-        boxes = _boxes(points)
-        pairs = split.join(_side(boxes, "parent", "a"), "a_key")
-        pairs = lookup_join(pairs, _side(boxes, "parent", "b"), "b_key")
-
-    # A scattered id may meet another several times, so such meetings name the other and count once.
-    once = F.when(F.isnull("other"), F.sum("found")).otherwise(F.max("found"))
-    totals = (
-        union_all(findings)
-        .groupBy("party", "other")
-        .agg(once.alias("found"), F.min("metres").alias("metres"))
-        .groupBy("party")
-        .agg(F.sum("found").alias("neighbours"), F.min("metres").alias("nearest"))
-    )
-    return lookup_join(sites.select("id", "party").distinct(), totals, "party").drop("party")
+            return _total_per_id(union_all(findings), sites)
+        points = materialize(_split_cells(split, points, boxes), "points")
+        boxes = materialize(_boxes(points), "boxes")
+        pairs = _both_sides(split, boxes, "parent")
 
 
-def _sites(places: DataFrame) -> DataFrame:
-    """Different places. Ids with one equal place form a ``party``; a ``scattered`` id is its own."""
-    different = places.withColumn("labels", F.sort_array("labels")).distinct()
-    sites = with_group_totals(different, ["id"], scattered=F.count("*") > 1)
-    own, shared = digest(sites, ["id"]), digest(sites, ["latitude", "longitude", "labels"])
-    return sites.withColumn("party", F.when(F.col("scattered"), own).otherwise(shared))
-
-
-def _grid_key(*indexes: Column | str) -> Column:
-    return F.concat_ws(" ", "label", *indexes)
+def _sites(places: DataFrame, cube_side: float) -> DataFrame:
+    """The different places. Ids whose only place is the same have one ``party`` and one result."""
+    sites = (
+        places.withColumn("labels", F.sort_array("labels"))
+        .distinct()
+        .withColumns(dict(zip(_AXES, point_in_space(F.col("latitude"), F.col("longitude")))))
+        .withColumn("cube", F.concat_ws(" ", *(F.floor(F.col(axis) / cube_side) for axis in _AXES)))
+    )
+    place = F.struct(*_PLACE)
+    ids = (
+        with_group_totals(sites, ["cube"], crowd=F.count("*"))
+        .groupBy("id")
+        .agg(F.count("*").alias("places"), F.max_by(place, F.struct("crowd", place)).alias("main"))
+    )
+    party = F.when(F.col("places") > 1, digest(sites, ["id"])).otherwise(digest(sites, _PLACE))
+    return lookup_join(sites, ids, "id").withColumns({"party": party, "extra": place != F.col("main")})
 
 
-def _points(sites: DataFrame, side: float) -> DataFrame:
-    """One point per site and label, weighted by its ``ids`` and placed in a first ``cell``.
+def _points(sites: DataFrame) -> DataFrame:
+    """One point per place of a party and label, weighted by its ``ids`` and put in a ``cell``.
 
     Two points count only under the first label they share, which their ``earlier`` labels tell.
     """
     return (
-        sites.groupBy("party", "scattered", "latitude", "longitude", "labels")
+        sites.groupBy("party", "main", "extra", "cube", *_PLACE, *_AXES)
         .agg(F.count("*").alias("ids"))
         .select("*", F.posexplode("labels").alias("place", "label"))
-        .withColumns(dict(zip(_AXES, point_in_space(F.col("latitude"), F.col("longitude")))))
         .withColumn("earlier", F.slice("labels", 1, F.col("place")))
-        .withColumn("parent", _grid_key(*(F.floor(F.col(axis) / side) for axis in _AXES)))
-        .withColumn("cell", F.concat_ws(" ", "parent", "scattered"))
-        .drop("labels", "place")
+        .withColumn("parent", F.concat_ws(" ", "label", "cube"))
+        .withColumn("cell", F.concat_ws(" ", "parent", "extra"))
+        .drop("labels", "place", "cube")
     )
 
 
+def _length(*parts: Column) -> Column:
+    return F.sqrt(sum(part * part for part in parts))
+
+
 def _boxes(points: DataFrame) -> DataFrame:
-    boxes = points.groupBy("cell", "parent", "label", "scattered").agg(
+    boxes = points.groupBy("cell", "parent", "label", "extra").agg(
         F.count("*").alias("size"),
         F.when(F.min("party") == F.max("party"), F.min("party")).alias("sole_party"),
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
-    diameter = _length(*(F.col(f"high_{axis}") - F.col(f"low_{axis}") for axis in _AXES))
-    return materialize(boxes.withColumn("diameter", diameter), "boxes")
-
-
-def _length(*parts: Column) -> Column:
-    return F.sqrt(sum(part * part for part in parts))
+    edges = (F.col(f"high_{axis}") - F.col(f"low_{axis}") for axis in _AXES)
+    return boxes.withColumn("diameter", _length(*edges))
 
 
 def _side(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """The rows as one side of a pair: a struct ``name`` beside its join key."""
     return rows.select(F.col(key).alias(f"{name}_key"), F.struct(*rows.drop(key).columns).alias(name))
 
 
-def _adjacent(boxes: DataFrame, side: float) -> DataFrame:
-    """Each box with the boxes of all grid cubes that it can reach into."""
+def _both_sides(pairs: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """For each (a_key, b_key) pair, the combinations of rows with those keys, as structs a and b."""
+    spread = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a_key", "b_key")
+    return spread.join(_side(rows, key, "a"), "a_key").join(_side(rows, key, "b"), "b_key")
+
+
+def _adjacent_boxes(boxes: DataFrame, cube_side: float) -> DataFrame:
+    """Each box with the boxes of its label in all cubes that it can reach into."""
     reaching = boxes
     for axis in _AXES:
-        first = F.floor(F.col(f"low_{axis}") / side - 0.5)
-        last = F.floor(F.col(f"high_{axis}") / side + 0.5)
+        first = F.floor(F.col(f"low_{axis}") / cube_side - 0.5)
+        last = F.floor(F.col(f"high_{axis}") / cube_side + 0.5)
         reaching = reaching.withColumn(axis, F.explode(F.sequence(first, last)))
-    reaching = reaching.withColumn("parent", _grid_key(*_AXES)).drop(*_AXES)
+    reaching = reaching.withColumn("parent", F.concat_ws(" ", "label", *_AXES)).drop(*_AXES)
     same_cube = F.col("a_key") == F.col("b_key")
     return _side(reaching, "parent", "a").join(_side(boxes, "parent", "b"), same_cube)
 
 
 def _judge(pairs: DataFrame, reach: float, small_cell: int) -> DataFrame:
     a, b = F.col("a"), F.col("b")
-    ends = [(a[f"low_{x}"] - b[f"high_{x}"], b[f"low_{x}"] - a[f"high_{x}"]) for x in _AXES]
-    closest = _length(*(F.greatest(*both, F.lit(0.0)) for both in ends))
-    farthest = _length(*(F.least(*both) for both in ends))
-    # Across such a gap lies nobody's nearest neighbour, since their own cell has a closer one.
-    is_apart = closest > F.greatest(a["diameter"], b["diameter"]) + _MARGIN
+    gaps = [(a[f"low_{x}"] - b[f"high_{x}"], b[f"low_{x}"] - a[f"high_{x}"]) for x in _AXES]
+    closest = _length(*(F.greatest(*both, F.lit(0.0)) for both in gaps))
+    farthest = _length(*(F.least(*both) for both in gaps))
+    # Nobody needs to look across such a gap for their nearest, as their own cell has one as near.
+    is_apart = (a["cell"] != b["cell"]) & (closest >= F.greatest(a["diameter"], b["diameter"]))
     action = (
         F.when(F.least(a["size"], b["size"]) <= small_cell, "compare")
-        .when((farthest < reach - _MARGIN) & is_apart & ~a["scattered"] & ~b["scattered"], "bulk")
+        .when((farthest < reach - _MARGIN) & is_apart & ~a["extra"] & ~b["extra"], "bulk")
         .otherwise("split")
     )
-    is_one_id = a["scattered"] & F.coalesce(a["sole_party"] == b["sole_party"], F.lit(False))
+    is_one_id = a["extra"] & F.coalesce(a["sole_party"] == b["sole_party"], F.lit(False))
     return pairs.where((closest <= reach + _MARGIN) & ~is_one_id).select(
         a["cell"].alias("a_key"), b["cell"].alias("b_key"), action.alias("action")
     )
 
 
-def _split_cells(points: DataFrame, boxes: DataFrame, pairs: DataFrame) -> DataFrame:
+def _split_cells(pairs: DataFrame, points: DataFrame, boxes: DataFrame) -> DataFrame:
     """The points of the paired cells, in the eighths of their box; a mere spot is cut by hash."""
     crowded = boxes.join(pairs, F.col("cell") == F.col("a_key"), "semi").drop("parent")
     halves = (2 * F.col(axis) > F.col(f"low_{axis}") + F.col(f"high_{axis}") for axis in _AXES)
     eighth = sum(half.cast("int") * 2**bit for bit, half in enumerate(halves))
-    part = F.when(F.col("diameter") > _MARGIN, eighth).otherwise(F.pmod(F.hash(*points.columns), 4))
+    part = F.when(F.col("diameter") > _MARGIN, eighth).otherwise(F.pmod(F.hash(*points.columns), 8))
     return (
-        lookup_join(points, crowded, ["cell", "label", "scattered"])
+        lookup_join(points, crowded, ["cell", "label", "extra"])
         .withColumns({"parent": F.col("cell"), "cell": F.concat("cell", part.cast("string"))})
         .select(*points.columns)
     )
 
 
+def _metres_between(a: Column, b: Column) -> Column:
+    return great_circle_metres(a["latitude"], a["longitude"], b["latitude"], b["longitude"])
+
+
 def _compare_points(pairs: DataFrame, points: DataFrame, metres: float) -> DataFrame:
     a, b = F.col("a"), F.col("b")
-    points = points.select("cell", "party", "scattered", "latitude", "longitude", "earlier", "ids")
-    distance = great_circle_metres(a["latitude"], a["longitude"], b["latitude"], b["longitude"])
+    other_ids = b["ids"] - (a["party"] == b["party"]).cast("int")
+    is_extra = a["extra"] | b["extra"]
+    mains_meet = F.arrays_overlap(a["main"]["labels"], b["main"]["labels"]) & (
+        _metres_between(a["main"], b["main"]) <= metres
+    )
     return (
-        pairs.repartition(shuffle_partitions(pairs.sparkSession), "a_key", "b_key")
-        .join(_side(points, "cell", "a"), "a_key")
-        .join(_side(points, "cell", "b"), "b_key")
-        .where(~F.arrays_overlap(a["earlier"], b["earlier"]))
+        _both_sides(pairs, points.drop("parent", "label", *_AXES), "cell")
+        .where((other_ids > 0) & ~F.arrays_overlap(a["earlier"], b["earlier"]))
         .select(
             a["party"].alias("party"),
-            F.when(a["scattered"] | b["scattered"], b["party"]).alias("other"),
-            (b["ids"] - (a["party"] == b["party"]).cast("int")).alias("found"),
-            distance.alias("metres"),
+            F.when(is_extra, b["party"]).alias("other"),
+            F.when(is_extra & mains_meet, 0).otherwise(other_ids).alias("found"),
+            _metres_between(a, b).alias("metres"),
         )
-        .where((F.col("found") > 0) & (F.col("metres") <= metres))
+        .where(F.col("metres") <= metres)
     )
 
 
@@ -191,3 +199,17 @@ def _count_in_bulk(pairs: DataFrame, points: DataFrame) -> DataFrame:
         .agg(F.sum("found").alias("found"))
     )
     return lookup_join(points, found, ["cell", "earlier"]).select("party", "found")
+
+
+def _total_per_id(findings: DataFrame, sites: DataFrame) -> DataFrame:
+    # Extra places may meet the same other party several times, which counts once.
+    found = F.when(F.isnull("other"), F.sum("found")).otherwise(F.max("found"))
+    totals = (
+        findings.groupBy("party", "other")
+        .agg(found.alias("found"), F.min("metres").alias("metres"))
+        .groupBy("party")
+        .agg(F.sum("found").alias("found"), F.min("metres").alias("nearest"))
+    )
+    return lookup_join(sites.where(~F.col("extra")), totals, "party", "left").select(
+        "id", F.zeroifnull("found").alias("neighbours"), "nearest"
+    )

@@ -11,18 +11,28 @@ from starsift.session import shuffle_partitions
 COPY_NUMBER = "copy_number"
 COPIES_PER_PIECE = 10_000
 
+_ALL_PARTITIONS = 2**24
+
+
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """The same partitions, through a coalesce that merges none, so that Spark cannot rely on them.
+
+    Adaptive execution splits a hot join key only if both sides come straight out of a shuffle and
+    the next step does not count on the join's partitioning. Grouping by the join key just before or
+    after the join therefore turns splitting off, silently. This, put in between, turns it on again.
+    """
+    return rows.coalesce(_ALL_PARTITIONS)
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner"
 ) -> DataFrame:
     """Join facts with hot keys to a smaller, usually aggregated, side.
 
-    Adaptive execution splits an oversized join partition only if both sides come straight out of a
-    shuffle. A side that was just grouped by the join key does not, which silently turns splitting
-    off; rebalancing that side turns it on again. Spark still broadcasts the side where its size
-    is below the session's threshold.
+    Spark broadcasts that side where its size is below the session's threshold, and otherwise
+    shuffles both and splits the hot keys.
     """
-    return facts.join(lookup.hint("rebalance"), on, how)
+    return facts.join(forget_partitioning(lookup), on, how)
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: list[str], salts: Column) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_of, time_of
 from starsift.functions.places import repair_state
-from starsift.functions.ratings import rating
+from starsift.functions.ratings import rating_totals
 from starsift.operators.cleaning import explode_list, lowercase_ids
-from starsift.operators.dedupe import drop_repeats
+from starsift.operators.dedupe import distinct_lists, drop_repeats
 
 
 def identified(rows: DataFrame, *ids: str) -> DataFrame:
@@ -36,18 +36,21 @@ def dated_posts(posts: DataFrame, *columns: str) -> DataFrame:
     return distinct_posts(posts, *columns, "date").select(*columns, day_of("date").alias("day"))
 
 
-def _visits(checkins: DataFrame) -> DataFrame:
-    return explode_list(identified(drop_repeats(checkins), "business_id"), "date")
+def visit_lists(checkins: DataFrame) -> DataFrame:
+    """The still packed visits of every distinct row that names a business."""
+    return identified(distinct_lists(checkins, "date"), "business_id")
 
 
 def dated_visits(checkins: DataFrame) -> DataFrame:
     """(business_id, day) for every visit that has both."""
-    return _visits(checkins).select("business_id", day_of("date").alias("day")).dropna()
+    visits = explode_list(visit_lists(checkins), "date")
+    return visits.select("business_id", day_of("date").alias("day")).dropna()
 
 
-def timed_visits(checkins: DataFrame) -> DataFrame:
-    """(business_id, time) for every visit that has both."""
-    return _visits(checkins).select("business_id", time_of("date").alias("time")).dropna()
+def timed_visits(lists: DataFrame) -> DataFrame:
+    """``visit_lists`` unpacked into one row per visit that has a ``time``."""
+    visits = explode_list(lists, "date").withColumn("time", time_of("date"))
+    return visits.drop("date").dropna(subset=["time"])
 
 
 def visit_totals(checkins: DataFrame) -> DataFrame:
@@ -60,9 +63,5 @@ def review_totals(reviews: DataFrame) -> DataFrame:
     return (
         distinct_posts(reviews, "business_id", "stars")
         .groupBy("business_id")
-        .agg(
-            F.count("*").alias("reviews"),
-            F.count(rating()).alias("ratings"),
-            F.sum(rating()).alias("star_sum"),
-        )
+        .agg(F.count("*").alias("reviews"), *rating_totals())
     )

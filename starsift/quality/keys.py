@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.checks import key_coverage
-from starsift.operators.dedupe import COPIES, count_copies, digest_texts
+from starsift.operators.dedupe import COPIES, count_copies, digest_texts, duplicate_groups
 from starsift.operators.reshape import labelled, union_all
+from starsift.operators.skew import forget_partitioning, lookup_join
 from starsift.schemas import LONG_TEXT_COLUMNS
 
 PRIMARY_KEYS = {"businesses": "business_id", "reviews": "review_id", "user_profiles": "user_id"}
@@ -23,7 +24,10 @@ def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
         has_null_and_value = F.count(column).between(1, F.count("*") - 1)
         return has_null_and_value | (F.min(column) != F.max(column))
 
-    versions = count_copies(digest_texts(rows.where(F.isnotnull(key)), *LONG_TEXT_COLUMNS))
+    counted = count_copies(digest_texts(rows, *LONG_TEXT_COLUMNS))
+    # Most keys occur once, which the key column alone can tell. Only the rest are compared.
+    repeated_keys = duplicate_groups(rows, [key]).select(key)
+    versions = forget_partitioning(lookup_join(counted, repeated_keys, key, "semi"))
     differing = (F.when(varies(column), column) for column in rows.columns if column != key)
     return (
         versions.groupBy(F.col(key).alias("id"))

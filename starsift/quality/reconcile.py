@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_of
-from starsift.functions.ratings import mean_rating, rating
+from starsift.functions.ratings import mean_rating, rating_totals
 from starsift.operators.reshape import union_all
 from starsift.operators.skew import lookup_join
 from starsift.plans.activity import dated_posts, identified, review_totals
-from starsift.plans.prepared import prepare_posts
-from starsift.plans.recipes import tidy_checkins, tidy_ids_and_texts
+from starsift.plans.prepared import prepare_checkins, prepare_posts
+from starsift.plans.recipes import tidy_ids_and_texts
 from starsift.plans.reports import BUSINESS_DAY, WEIGHT, weigh
 from starsift.schemas import SIGNUP_COLUMN
 
@@ -51,8 +51,7 @@ def user_ratings(users: DataFrame, reviews: DataFrame) -> DataFrame:
         .agg(
             F.max("signup").alias("signup"),
             F.count_if(F.isnull("signup")).alias("reviews"),
-            F.count(rating()).alias("ratings"),
-            F.sum(rating()).alias("star_sum"),
+            *rating_totals(),
         )
     )
     ever = Window.partitionBy("author")
@@ -72,10 +71,9 @@ def tip_losses(
     tips: DataFrame, checkins: DataFrame, businesses: DataFrame, users: DataFrame
 ) -> DataFrame:
     """Distinct tips per year and first reason for being absent from the tip reports, if any."""
-    # Only existence matters on these sides, so their repeats need no removing of their own.
     requirements = {
         "unknown_business": businesses.select("business_id"),
-        "no_checkin": tidy_checkins(checkins),
+        "no_checkin": prepare_checkins(checkins),
         "unknown_user": tidy_ids_and_texts(users.select("user_id")),
     }
     traced = weigh(prepare_posts(tips, [*BUSINESS_DAY, "user_id"]))

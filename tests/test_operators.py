@@ -1,14 +1,15 @@
 """The general operators, with one key holding most rows where that matters."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starsift.operators import skew
-from starsift.operators.cleaning import round_columns
-from starsift.operators.dedupe import drop_repeats
+from starsift.operators.cleaning import explode_list, round_columns
+from starsift.operators.dedupe import distinct_lists, drop_repeats
 from starsift.operators.nested import ColumnClashError, flatten_structs
 from starsift.operators.ordered import Running, with_running
 from starsift.operators.reshape import explode_counted
@@ -36,6 +37,15 @@ def test_digests_tell_rows_apart_exactly_as_comparing_them_does(spark):
     assert_rows(drop_repeats(wide, ["k"]), wide.distinct().select("k"))
 
 
+def test_a_long_list_is_unpacked_whole_and_by_many_tasks(spark, spread_out):
+    long = ",".join(f"item\n{number % 900}" for number in range(40_000))
+    lists = [long, long + ",", "," + long + ",,last", long.replace("\n1,", "\n2,", 1), "a,,a", ""]
+    rows = frame(spark, "k int, items string", [(1, items) for items in [*lists, *lists, None]])
+    unpacked = explode_list(distinct_lists(rows, "items"), "items")
+    assert_rows(unpacked.groupBy("items").count(), Counter(",".join(lists).split(",")).items())
+    assert largest_task_share(unpacked) < 0.25
+
+
 def test_rounding_goes_by_the_written_decimals(spark):
     numbers = frame(spark, "x double", zip([1.005, -75.125, 2.675, -0.001, NAN, None]))
     assert_rows(round_columns(numbers, "x"), zip([1.01, -75.13, 2.68, 0.0, NAN, None]))

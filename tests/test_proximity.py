@@ -2,7 +2,6 @@
 
 import math
 import random
-from collections import defaultdict
 from itertools import permutations
 
 import pytest
@@ -21,11 +20,11 @@ def distance(a: tuple, b: tuple) -> float:
 
 
 def by_all_pairs(places: list[tuple]) -> list[tuple]:
-    met = defaultdict(list)
+    met = {place[0]: {} for place in places}
     for a, b in permutations(places, 2):
         if a[0] != b[0] and set(a[3]) & set(b[3]) and (metres := distance(a, b)) <= 500:
-            met[a[0]].append((metres, b[0]))
-    return [(own, len({other for _, other in near}), min(near)[0]) for own, near in met.items()]
+            met[a[0]][b[0]] = min(metres, met[a[0]].get(b[0], metres))
+    return [(own, len(near), min(near.values(), default=None)) for own, near in met.items()]
 
 
 def crowd(name: str, size: int, latitude: float, longitude: float, metres: float) -> list[tuple]:
@@ -64,4 +63,4 @@ def test_the_limit_is_sharp(spark):
         ("just out", -500.00001 * METRE, 0.0, ["a"]),
     ]
     found = count_neighbours(frame(spark, PLACES, places), 500)
-    assert_rows(found, [("centre", 1, 499.99999), ("just in", 1, 499.99999)])
+    assert_rows(found, [("centre", 1, 499.99999), ("just in", 1, 499.99999), ("just out", 0, None)])
