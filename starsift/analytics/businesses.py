@@ -1,6 +1,6 @@
 """Activity and ratings of single businesses."""
 
-from typing import Literal
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,29 +19,21 @@ _SUMS = (*KIND_COUNTS, "ratings", "star_sum")
 
 
 def _totals_by_kind(
-    checkins: DataFrame, tips: DataFrame, reviews: DataFrame, per: Literal["day", "user_id"]
+    visits: DataFrame, tips: DataFrame, reviews: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """Dated events, totalled per business and ``per``. The kinds are stacked, so none multiplies."""
-    authors = ["user_id"] if per == "user_id" else []
+    """Dated events totalled by those keys that they have. Stacked, no kind multiplies another."""
 
     def totals(events: DataFrame, count: str, *others: Column) -> DataFrame:
         dated = events.dropna(subset=["business_id", "day"])
-        return dated.groupBy(*(key for key in ("business_id", per) if key in events.columns)).agg(
+        return dated.groupBy(*(key for key in keys if key in events.columns)).agg(
             F.count("*").alias(count),
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
             *others,
         )
 
-    return union_all(
-        [
-            totals(dated_visits(checkins), "checkin_count"),
-            totals(dated_posts(tips, "business_id", *authors), "tip_count"),
-            totals(
-                dated_posts(reviews, "business_id", "stars", *authors), "review_count", *rating_totals()
-            ),
-        ]
-    )
+    rated = totals(reviews, "review_count", *rating_totals())
+    return union_all([totals(visits, "checkin_count"), totals(tips, "tip_count"), rated])
 
 
 def _sums() -> list[Column]:
@@ -50,27 +42,32 @@ def _sums() -> list[Column]:
 
 def daily_activity(checkins: DataFrame, tips: DataFrame, reviews: DataFrame) -> DataFrame:
     """Visits, tips, reviews and mean stars per business and day."""
-    return (
-        _totals_by_kind(checkins, tips, reviews, per="day")
-        .groupBy("business_id", "day")
-        .agg(*_sums())
-        .select("business_id", "day", *KIND_COUNTS, mean_rating().alias("mean_stars"))
+    keys = ["business_id", "day"]
+    by_kind = _totals_by_kind(
+        dated_visits(checkins),
+        dated_posts(tips, "business_id"),
+        dated_posts(reviews, "business_id", "stars"),
+        keys,
     )
+    days = by_kind.groupBy(*keys).agg(*_sums())
+    return days.select(*keys, *KIND_COUNTS, mean_rating().alias("mean_stars"))
 
 
 def scorecard(
     businesses: DataFrame, checkins: DataFrame, tips: DataFrame, reviews: DataFrame
 ) -> DataFrame:
     """One row per listed business with all its dated activity."""
-    activity = (
-        _totals_by_kind(checkins, tips, reviews, per="user_id")
-        .groupBy("business_id")
-        .agg(
-            *_sums(),
-            F.count_distinct("user_id").alias("author_count"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-        )
+    by_author = _totals_by_kind(
+        dated_visits(checkins),
+        dated_posts(tips, "business_id", "user_id"),
+        dated_posts(reviews, "business_id", "user_id", "stars"),
+        ["business_id", "user_id"],
+    )
+    activity = by_author.groupBy("business_id").agg(
+        *_sums(),
+        F.count_distinct("user_id").alias("author_count"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
     )
     listed = identified(businesses, "business_id").groupBy("business_id")
     return (

@@ -37,12 +37,16 @@ def links(users: DataFrame) -> DataFrame:
     """Each different naming, with whether the friend is a user and whether they name back."""
     user, friend = F.col("user_id"), F.col("friend_id")
     # Grouping by the unordered pair removes repeats and finds both directions in one shuffle.
-    pairs = _namings(users).groupBy(F.least(user, friend).alias("a"), F.greatest(user, friend).alias("b"))
-    stated = pairs.agg(F.max(user < friend).alias("by_a"), F.max(user > friend).alias("by_b"))
     directions = F.stack(F.lit(2), "a", "b", "by_a", "by_b", "b", "a", "by_b", "by_a")
-    directed = stated.select(directions.alias("user_id", "friend_id", "is_stated", "is_mutual"))
+    stated = (
+        _namings(users)
+        .groupBy(F.least(user, friend).alias("a"), F.greatest(user, friend).alias("b"))
+        .agg(F.max(user < friend).alias("by_a"), F.max(user > friend).alias("by_b"))
+        .select(directions.alias("user_id", "friend_id", "is_stated", "is_mutual"))
+        .where("is_stated")
+    )
     known = _user_ids(users).distinct().toDF("known_id")
-    return lookup_join(directed.where("is_stated"), known, friend == F.col("known_id"), "left").select(
+    return lookup_join(stated, known, friend == F.col("known_id"), "left").select(
         user, friend, F.isnotnull("known_id").alias("is_known"), "is_mutual"
     )
 

@@ -62,8 +62,8 @@ def attribute_ratings(businesses: DataFrame) -> DataFrame:
 
 def most_visited(businesses: DataFrame, checkins: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` most visited open businesses of each state and normalised city."""
-    entrants = _listed(businesses.where(F.col("is_open") == 1)).select("state", "city", "business_id")
-    entrants = entrants.where(F.isnotnull("state") & (F.col("city") != "")).distinct()
+    competes = (F.col("is_open") == 1) & F.isnotnull("state") & (F.col("city") != "")
+    entrants = _listed(businesses).where(competes).select("state", "city", "business_id").distinct()
     visited = lookup_join(entrants, visit_totals(checkins), "business_id")
     top = top_per_group(visited, ["state", "city"], [F.desc("checkin_count"), "business_id"], count)
     return top.select("state", "city", "position", "business_id", "checkin_count")

@@ -8,7 +8,8 @@ WITH entrants AS (
 SELECT
     state,
     city,
-    row_number() OVER (PARTITION BY state, city ORDER BY count(*) DESC, business_id)::INT AS position,
+    row_number() OVER (PARTITION BY state, city ORDER BY count(*) DESC, business_id)::INT
+        AS position,
     business_id,
     count(*) AS checkin_count
 FROM entrants JOIN visits USING (business_id)

@@ -20,9 +20,10 @@ _SPAN = rf"^{_CLOCK}-{_CLOCK}\z"
 
 def hour_profile(checkins: DataFrame) -> DataFrame:
     """Each business's timed visits by weekday (Monday is 1) and hour, as counts and shares."""
+    weekday, hour = (F.weekday("time") + 1).alias("weekday"), F.hour("time").alias("hour")
     hours = (
         timed_visits(visit_lists(checkins))
-        .groupBy("business_id", (F.weekday("time") + 1).alias("weekday"), F.hour("time").alias("hour"))
+        .groupBy("business_id", weekday, hour)
         .agg(F.count("*").alias("checkin_count"))
     )
     # A business has at most 168 rows by now.
@@ -75,7 +76,7 @@ def outside_hours(businesses: DataFrame, checkins: DataFrame) -> DataFrame:
 
 
 def visits_before_reviews(reviews: DataFrame, checkins: DataFrame) -> DataFrame:
-    """Per timed review, the seconds since the business's last visit and its visits of the past week.
+    """Per timed review, the seconds since the last visit and the visits of the past week.
 
     Instead of a range join, reviews share a timeline with the visits, each of which enters at its
     own second and leaves a week later. A running sum is then the count of the past week.

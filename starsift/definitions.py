@@ -36,7 +36,3 @@ def with_definitions(sql: str) -> str:
 def definition(name: str) -> str:
     """The self-contained SQL of the result with this name."""
     return with_definitions(_text(name))
-
-
-def defined_names() -> set[str]:
-    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}

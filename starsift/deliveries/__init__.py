@@ -1 +1 @@
-"""Delivered JSON Lines, held as one row per unparsed line. No line can stop a job or spoil another."""
+"""Delivered JSON Lines, held as one row per unparsed line. A broken line affects no other."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, VariantType
 from starsift.functions.json_text import json_string, json_type, parse_object
 from starsift.operators.nested import member_names, parse_sections, require_distinct_names
 from starsift.operators.reshape import quoted
-from starsift.schemas import NESTED_COLUMNS
+from starsift.schemas import BUSINESS, NESTED_COLUMNS
 from starsift.session import cached
 from starsift.sources.tables import store_table
 
@@ -55,8 +55,8 @@ class FlatTable(NamedTuple):
             for section, names in self.fields.items()
             for name in names
         ]
-        long_form = self.rows.select("line_id", "business_id", F.inline(F.array(*cells).cast(_CELLS)))
-        return long_form.where(F.isnotnull("value"))
+        listed = F.inline(F.array(*cells).cast(_CELLS))
+        return self.rows.select("line_id", "business_id", listed).where(F.isnotnull("value"))
 
 
 def flatten_businesses(lines: DataFrame, folder: str) -> FlatTable:
@@ -64,8 +64,9 @@ def flatten_businesses(lines: DataFrame, folder: str) -> FlatTable:
 
     Raises ``ColumnClashError`` before writing if two columns would share a name.
     """
+    declared = [field for field in BUSINESS if field.name not in ("business_id", *NESTED_COLUMNS)]
     parsed = parse_sections(
-        F.col("raw_line"), NESTED_COLUMNS, [StructField("business_id", VariantType())]
+        F.col("raw_line"), NESTED_COLUMNS, [StructField("business_id", VariantType()), *declared]
     )
     # Unpacking a list of no or one record drops unreadable lines without parsing twice.
     records = (
@@ -74,9 +75,9 @@ def flatten_businesses(lines: DataFrame, folder: str) -> FlatTable:
         .withColumn("business_id", F.lower(json_string(F.col("business_id"))))
     )
     with cached(records):
+        plain = records.drop(*NESTED_COLUMNS).columns
         fields = member_names(records, NESTED_COLUMNS)
         members = [(section, name) for section, names in fields.items() for name in names]
-        require_distinct_names(["line_id", "business_id", *(name for _, name in members)])
+        require_distinct_names([*plain, *(name for _, name in members)])
         columns = (F.col(section)[name].alias(name) for section, name in members)
-        flat = store_table(records.select("line_id", "business_id", *columns), folder)
-    return FlatTable(flat, fields)
+        return FlatTable(store_table(records.select(*plain, *columns), folder), fields)

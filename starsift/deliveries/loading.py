@@ -47,8 +47,8 @@ def load_delivery(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     """
     fate, dataset = F.col("fate"), F.col("dataset")
     loadable = dataset.isin(*DATASET_SCHEMAS) & is_json_object("raw_line")
-    verdict = F.when(is_blank("raw_line"), "blank").when(loadable, "loaded").otherwise("quarantined")
-    with cached(lines.withColumn("fate", verdict)) as judged:
+    verdict = F.when(is_blank("raw_line"), "blank").when(loadable, "loaded")
+    with cached(lines.withColumn("fate", verdict.otherwise("quarantined"))) as judged:
         outputs = {
             DATASET_TABLES[name]: judged.where((dataset == name) & (fate == "loaded"))
             .select(read_members("raw_line", schema).alias("record"))

@@ -6,7 +6,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 MISTYPED = "_mistyped"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default the parser takes a string of over 20 million characters, such as a busy business's list
+# of visits, for a malformed record.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+_STRICT = {**ANY_LENGTH, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_blank(text: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.maintenance.upserts import VERSION, as_oldest, newest_table
-from starsift.operators.cleaning import lowercase_ids, to_days
+from starsift.operators.cleaning import to_days
 from starsift.operators.merge import add_up
 from starsift.operators.skew import lookup_join
 from starsift.plans import reports
@@ -33,7 +33,8 @@ class ReviewReport:
     """
 
     def __init__(self, folder: str, checkins: DataFrame, businesses: DataFrame):
-        self._visits = store_once(reports.visit_weights(checkins), folder, "visits")
+        visits = reports.visit_weights(checkins).sortWithinPartitions("date")
+        self._visits = store_once(visits, folder, "visits")
         self._listings = store_once(reports.listing_weights(businesses), folder, "listings")
         self.table = StoredTable(
             checkins.sparkSession,
@@ -43,9 +44,16 @@ class ReviewReport:
             partial(add_up, count=reports.PAIR_COUNT),
         )
 
-    def pairs_of(self, review_weights: DataFrame) -> DataFrame:
-        """The report rows that weighted reviews give; negative weights give negative counts."""
-        return reports.counts_by_review_rating(review_weights, self._visits, self._listings)
+    def add(self, review_weights: DataFrame) -> None:
+        """Merge in, as one step, the pairs of weighted reviews. A negative weight withdraws."""
+        # Once the reviews are computed, Spark knows whether they are few enough to broadcast, and
+        # the stored visits outside their days can be skipped.
+        with cached(review_weights) as reviews:
+            day = F.unix_date("date")
+            span = reviews.agg(F.min(day), F.max(day)).first()
+            first, last = (F.date_from_unix_date(F.lit(number)) for number in span)
+            visits = self._visits.where(F.col("date").between(first, last))
+            self.table.merge(reports.counts_by_review_rating(reviews, visits, self._listings))
 
 
 def _weights(ledger_rows: DataFrame, sign: int) -> DataFrame:
@@ -54,6 +62,16 @@ def _weights(ledger_rows: DataFrame, sign: int) -> DataFrame:
     return weighted.withColumn(reports.WEIGHT, sign * F.col(reports.WEIGHT))
 
 
+def _weights_of_step(ledger: StoredTable, step: int) -> DataFrame:
+    """The reviews that a step brought into the ledger, less those that it replaced."""
+    if step == 0:
+        return _weights(ledger.read(0), +1)
+    changes = ledger.changes(step)
+    before = lookup_join(ledger.read(step - 1), changes.select("review_id"), "review_id", "semi")
+    after = ledger.combine(before.unionByName(changes))
+    return _weights(after, +1).union(_weights(before, -1))
+
+
 def refresh_review_report(
     checkins: DataFrame, reviews: DataFrame, businesses: DataFrame, updates: DataFrame, folder: str
 ) -> DataFrame:
@@ -67,15 +85,13 @@ def refresh_review_report(
     original = as_oldest(distinct_posts(reviews, *_LEDGER_COLUMNS))
     ledger_folder = files.join(folder, "ledger")
     ledger = newest_table(reviews.sparkSession, ledger_folder, original.schema, "review_id")
-    ledger.start_with(original)
-    report.table.start_with(report.pairs_of(_weights(ledger.read(0), +1)))
 
+    def follow_ledger() -> None:
+        for step in range(report.table.last_step() + 1, ledger.last_step() + 1):
+            report.add(_weights_of_step(ledger, step))
+
+    ledger.start_with(original)
+    follow_ledger()
     ledger.merge(identified(updates, "review_id").select(*_LEDGER_COLUMNS, *VERSION))
-    for step in range(report.table.last_step() + 1, ledger.last_step() + 1):
-        changes = ledger.changes(step)
-        touched = lookup_join(ledger.read(step - 1), changes.select("review_id"), "review_id", "semi")
-        with cached(touched) as before:
-            after = ledger.combine(before.unionByName(changes))
-            difference = _weights(after, +1).union(_weights(before, -1))
-            report.table.merge(report.pairs_of(difference))
+    follow_ledger()
     return report.table.read()

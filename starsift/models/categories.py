@@ -17,8 +17,8 @@ from starsift.sources.workspace import materialize
 # A word counts as used by this many further businesses that point nowhere.
 DAMPING = 2.0
 
-# Stands in every business's name. Its counts are those of the categories themselves, and its faint
-# vote for the commonest decides where no real word does.
+# Added to every name and text, so its counts are the totals. In names it also casts a faint vote
+# for the commonest category, which decides where no real word does.
 _ANY_WORD = ""
 _FAINT_VOTE = 1e-9
 
@@ -34,8 +34,9 @@ def _terms(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
         for source, rows in sources.items()
     )
     word = F.explode(F.array_union(F.coalesce("words", F.array()), F.lit([_ANY_WORD])))
-    counts = materialize(uses.withColumn("word", word).groupBy("business_id", *_TERM).count(), "uses")
-    return with_group_totals(counts, ["business_id", "source"], texts=F.max("count")).select(
+    counts = uses.withColumn("word", word).groupBy("business_id", *_TERM).count()
+    per_source = ["business_id", "source"]
+    return with_group_totals(materialize(counts, "uses"), per_source, texts=F.max("count")).select(
         "business_id",
         fold_of("business_id").alias("fold"),
         *_TERM,
@@ -43,28 +44,33 @@ def _terms(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def _learn_votes(terms: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per fold and term, the category it votes for and how strongly, learned from other folds."""
-    # Each labelled business also counts under a null category, which gives every term's total.
+def _evidence(terms: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per fold, term and category, the term's weight in that category in all the other folds.
+
+    The row with a null category has the term's weight in all labelled businesses.
+    """
     counted_under = union_all([labels, labels.select("business_id").distinct()])
     outside = (F.sum(F.when(F.col("fold") != fold, F.col("weight"))) for fold in range(FOLDS))
-    evidence = materialize(
+    return (
         lookup_join(terms, counted_under, "business_id")
         .groupBy(*_TERM, "category")
         .agg(F.array(*outside).alias("weights"))
         .select(*_TERM, "category", F.posexplode("weights").alias("fold", "weight"))
-        .where(F.isnotnull("weight")),
-        "evidence",
+        .where(F.isnotnull("weight"))
     )
-    totals = evidence.where(F.isnull("category")).select("fold", *_TERM, F.col("weight").alias("total"))
+
+
+def _votes(evidence: DataFrame) -> DataFrame:
+    """Per fold and term, the category that it lifts most above its usual share, and how much."""
+    weight, total, usual = F.col("weight"), F.col("total"), F.col("usual")
+    totals = evidence.where(F.isnull("category")).select("fold", *_TERM, weight.alias("total"))
     shares = evidence.where(F.isnotnull("category")).join(totals, ["fold", *_TERM])
     is_base = (F.col("source") == "name") & (F.col("word") == _ANY_WORD)
-    weight, total, usual = F.col("weight"), F.col("total"), F.col("usual")
-    base_rates = shares.where(is_base).select("fold", "category", (weight / (total + 1)).alias("usual"))
+    bases = shares.where(is_base).select("fold", "category", (weight / (total + 1)).alias("usual"))
     lift = F.greatest((weight - usual * total) / (total + DAMPING) / (1 - usual), F.lit(0.0))
     strength = F.when(is_base, _FAINT_VOTE * usual).when(F.col("word") != _ANY_WORD, lift**2)
     return (
-        shares.join(base_rates, ["fold", "category"])
+        lookup_join(shares, bases, ["fold", "category"])
         .groupBy("fold", *_TERM)
         .agg(F.max(F.struct(strength.alias("strength"), "category")).alias("vote"))
         .select("fold", *_TERM, "vote.*")
@@ -77,8 +83,9 @@ def impute_categories(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
         "business_id", F.explode_outer(list_labels("categories")).alias("category")
     )
     terms = _terms(businesses, reviews)
+    evidence = materialize(_evidence(terms, listed.dropna().distinct()), "evidence")
     winners = (
-        lookup_join(terms, _learn_votes(terms, listed.dropna().distinct()), ["fold", *_TERM])
+        lookup_join(terms, _votes(evidence), ["fold", *_TERM])
         .groupBy("business_id", "category")
         .agg(F.sum(F.col("weight") * F.col("strength")).alias("votes"))
         .groupBy("business_id")

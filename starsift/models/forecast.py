@@ -53,14 +53,15 @@ def _state_histories(checkins: DataFrame, businesses: DataFrame, first_week: dat
 def weekly_checkins(
     checkins: DataFrame, businesses: DataFrame, first_week: date = FIRST_WEEK
 ) -> DataFrame:
-    """Twelve weeks per state from ``first_week`` on: visits seen, and forecast from earlier ones."""
+    """Twelve weeks per state from ``first_week`` on, as seen and as forecast from earlier ones."""
     states = materialize(_state_histories(checkins, businesses, first_week), "histories")
     past = [name for name in states.columns if name.startswith("past_")]
     pooled = states.agg(*(F.sum(name).alias(name) for name in past)).first()
 
     def week(n: int) -> Column:
         common = pooled[f"past_{n}"] / pooled.past_level if pooled.past_level else 1.0
-        factor = (F.col(f"past_{n}") + POOLED_VISITS * common) / (F.col("past_level") + POOLED_VISITS)
+        blended = F.col(f"past_{n}") + POOLED_VISITS * common
+        factor = blended / (F.col("past_level") + POOLED_VISITS)
         return F.struct(
             F.lit(first_week + timedelta(weeks=n)).alias("week_start"),
             F.col(f"actual_{n}").alias("actual_checkins"),

@@ -5,6 +5,7 @@ The two kinds of offset are fitted in turn, each pulled towards zero where it re
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,48 +32,48 @@ def _pair_totals(reviews: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id", "business_id").agg(*rating_totals())
 
 
-class OffsetModel:
+class OffsetModel(NamedTuple):
     """The overall ``mean``, and an ``offset`` for each id in ``businesses`` and in ``users``."""
 
-    def __init__(self, reviews: DataFrame, iterations: int):
-        self._pairs = materialize(_pair_totals(reviews), "ratings")
-        (mean,) = self._pairs.agg(mean_rating(F.sum("star_sum"), F.sum("ratings"))).first()
-        self.mean = NEUTRAL_STARS if mean is None else mean
-        given_users = self._pairs.withColumn("offset", F.lit(0.0))
-        for _ in range(iterations):
-            self.businesses = materialize(self._fit(given_users, "business_id"), "offsets")
-            offsets = self.businesses.select("business_id", "offset")
-            self.users = self._fit(self._pairs.join(offsets, "business_id"), "user_id")
-            given_users = lookup_join(self._pairs, self.users.select("user_id", "offset"), "user_id")
-
-    def _fit(self, pairs: DataFrame, key: str) -> DataFrame:
-        """One side's offsets from pairs that carry the other side's."""
-        unexplained = F.col("star_sum") - F.col("ratings") * (self.mean + F.col("offset"))
-        return pairs.groupBy(key).agg(
-            (F.sum(unexplained) / (F.sum("ratings") + DAMPING)).alias("offset"),
-            F.sum("ratings").alias("ratings"),
-            F.sum("star_sum").alias("star_sum"),
-        )
+    mean: float
+    businesses: DataFrame
+    users: DataFrame
+
+
+def fit_offsets(reviews: DataFrame, iterations: int) -> OffsetModel:
+    """Fit the businesses' and then the users' offsets, at least once, starting from zero."""
+    pairs = materialize(_pair_totals(reviews), "ratings")
+    overall = mean_rating(F.sum("star_sum"), F.sum("ratings"))
+    (mean,) = pairs.agg(F.coalesce(overall, F.lit(NEUTRAL_STARS))).first()
+    unexplained = F.col("star_sum") - F.col("ratings") * (mean + F.col("offset"))
+    fitted = [
+        (F.sum(unexplained) / (F.sum("ratings") + DAMPING)).alias("offset"),
+        F.sum("ratings").alias("rating_count"),
+        overall.alias("mean_stars"),
+    ]
+    given_users = pairs.withColumn("offset", F.lit(0.0))
+    for _ in range(iterations):
+        businesses = materialize(given_users.groupBy("business_id").agg(*fitted), "offsets")
+        users = pairs.join(businesses, "business_id").groupBy("user_id").agg(*fitted)
+        given_users = lookup_join(pairs, users, "user_id")
+    return OffsetModel(mean, businesses, users)
 
 
 def adjusted_ratings(reviews: DataFrame, iterations: int = 10) -> DataFrame:
     """Each rated business's plain mean, and its stars as an average author would give them."""
-    model = OffsetModel(reviews, iterations)
-    return model.businesses.select(
-        "business_id",
-        F.col("ratings").alias("rating_count"),
-        mean_rating().alias("mean_stars"),
-        (model.mean + F.col("offset")).alias("adjusted_stars"),
-    )
+    model = fit_offsets(reviews, iterations)
+    adjusted = (model.mean + F.col("offset")).alias("adjusted_stars")
+    return model.businesses.select("business_id", "rating_count", "mean_stars", adjusted)
 
 
 def predict_ratings(reviews: DataFrame, cutoff: date = CUTOFF, iterations: int = 3) -> DataFrame:
     """Per user and business with a rating from ``cutoff`` on, its stars and their prediction."""
-    model = OffsetModel(reviews.where(day_of("date") < cutoff), iterations)
+    model = fit_offsets(reviews.where(day_of("date") < cutoff), iterations)
     later = _pair_totals(reviews.where(day_of("date") >= cutoff))
     estimate = F.lit(model.mean)
     for key, fitted in {"business_id": model.businesses, "user_id": model.users}.items():
-        later = lookup_join(later, fitted.select(key, F.col("offset").alias(f"of_{key}")), key, "left")
+        offsets = fitted.select(key, F.col("offset").alias(f"of_{key}"))
+        later = lookup_join(later, offsets, key, "left")
         estimate += F.zeroifnull(f"of_{key}")
     return later.select(
         "user_id",

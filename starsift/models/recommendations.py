@@ -23,8 +23,10 @@ _EVERYONE = "everyone"
 
 def _audiences(history: DataFrame) -> DataFrame:
     """Two rows per user, one for each ``audience`` they belong to: their circle, and everyone."""
+    # A first letter keeps a user apart from a business with the same id.
     links = history.select(
-        F.concat(F.lit("u"), "user_id").alias("src"), F.concat(F.lit("b"), "business_id").alias("dst")
+        F.concat(F.lit("u"), "user_id").alias("src"),
+        F.concat(F.lit("b"), "business_id").alias("dst"),
     )
     ids = links.select(F.explode(F.array("src", "dst")).alias("id"))
     members = graph.communities(graph.numbered_graph(ids, links))

@@ -12,19 +12,25 @@ from starsift.sources.workspace import materialize
 SEED = 1
 
 
+def _cluster(points: DataFrame, segments: int) -> DataFrame:
+    # Spark's k-means fails unless there are two different points.
+    (varies,) = points.agg(F.min("point") < F.max("point")).first()
+    if not varies:
+        return points.withColumn("segment", F.lit(1))
+    vectors = points.withColumn("features", array_to_vector("point"))
+    model = KMeans(k=segments, seed=SEED, tol=0.01).fit(vectors)
+    activity = [centre.sum() for centre in model.clusterCenters()]
+    by_activity = F.lit(sorted(range(len(activity)), key=activity.__getitem__))
+    segment = F.array_position(by_activity, F.col("prediction")).cast("int")
+    return model.transform(vectors).withColumn("segment", segment)
+
+
 def segment_users(users: DataFrame, segments: int = 6) -> DataFrame:
     """Each user's k-means segment on the logarithms of their counters; 1 is the least active."""
     coordinates = (F.log1p(F.greatest(F.max(counter), F.lit(0))) for counter in USER_COUNTERS)
-    point = array_to_vector(F.array(*coordinates)).alias("features")
-    points = materialize(identified(users, "user_id").groupBy("user_id").agg(point), "points")
-    if points.isEmpty():
-        assigned = points.withColumn("segment", F.lit(1))
-    else:
-        model = KMeans(k=segments, seed=SEED, tol=0.01).fit(points)
-        activity = [centre.sum() for centre in model.clusterCenters()]
-        clusters = sorted(range(len(activity)), key=activity.__getitem__)
-        segment = F.array_position(F.lit(clusters), F.col("prediction")).cast("int")
-        assigned = model.transform(points).withColumn("segment", segment)
+    per_user = identified(users, "user_id").groupBy("user_id")
+    points = materialize(per_user.agg(F.array(*coordinates).alias("point")), "points")
+    assigned = _cluster(points, segments)
     # One row per segment.
     sizes = F.broadcast(assigned.groupBy("segment").agg(F.count("*").alias("segment_size")))
     return assigned.join(sizes, "segment").select("user_id", "segment", "segment_size")

@@ -39,7 +39,8 @@ def _reach_by_chance(uses: DataFrame, count: Column) -> Column:
     """How many businesses a word would reach if its ``count`` uses were strewn over all texts."""
     lengths = uses.groupBy("business_id").agg(F.sum("uses").alias("length"))
     # At most 64 classes of businesses, by the magnitude of their number of words.
-    classes = lengths.groupBy(F.floor(F.log2("length"))).agg(F.count("*"), F.avg("length")).collect()
+    magnitude = F.floor(F.log2("length"))
+    classes = lengths.groupBy(magnitude).agg(F.count("*"), F.avg("length")).collect()
     total = sum(members * length for _, members, length in classes)
     reached = (members * -F.expm1(-count * (length / total)) for _, members, length in classes)
     return sum(reached, F.lit(0.0))
@@ -74,6 +75,7 @@ def business_topics(reviews: DataFrame, tips: DataFrame, topics: int = 12) -> Da
     """Per business with a telling word and per topic, the topic's share and its leading words."""
     uses = materialize(_word_uses(reviews, tips), "uses")
     vocabulary = materialize(_vocabulary(uses), "vocabulary")
+    # At most MAX_TERMS rows, here and where the vocabulary is broadcast.
     names = sorted(row.name for row in vocabulary.collect())
     if not names:
         return uses.sparkSession.createDataFrame([], RESULT_SCHEMA)

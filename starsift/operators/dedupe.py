@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DoubleType, FloatType, StructField
 
+from starsift.operators.reshape import quoted
+
 COPIES = "copies"
 LONG_LIST_BYTES = 2**16
 
@@ -21,22 +23,22 @@ _DIGEST = "_digest"
 _PIECE = "([^,]*+(?:,[^,]*+(?=,)){0,999}+),"
 
 
-def _unambiguous_text(field: StructField) -> Column:
-    value = F.col(field.name)
+def _unambiguous_text(field: StructField) -> str:
+    value = quoted(field.name)
     if isinstance(field.dataType, (DoubleType, FloatType)):
         # Adding zero turns -0.0 into 0.0, which grouping treats as the same value.
-        text = (value + 0.0).cast("string")
+        text = f"string({value} + 0)"
     elif isinstance(field.dataType, AtomicType):
-        text = value.cast("string")
+        text = f"string({value})"
     else:
-        text = F.to_json(value)
-    return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+        text = f"to_json({value})"
+    return f"coalesce(concat(string(octet_length({text})), ':', {text}), '-')"
 
 
 def digest(rows: DataFrame, columns: Sequence[str]) -> Column:
     """32 bytes that are equal for two rows just when the columns are, nulls being equal."""
-    texts = (_unambiguous_text(rows.schema[column]) for column in columns)
-    return F.unhex(F.sha2(F.concat(*texts), 256))
+    texts = ", ".join(_unambiguous_text(rows.schema[column]) for column in columns)
+    return F.expr(f"unhex(sha2(concat({texts}), 256))")
 
 
 def _thin_out(marked: DataFrame) -> DataFrame:

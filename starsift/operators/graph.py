@@ -1,8 +1,8 @@
 """Graph algorithms as joins and aggregations.
 
 A graph is a frame of ``node`` numbers and a frame of edges from ``src`` to ``dst``. Neighbours are
-never gathered into lists: a hub's edges are aggregated where they lie, and adaptive execution splits
-its side of a join. Every iteration ends in a table in the shared folder.
+never gathered into lists: a hub's edges are aggregated where they lie, and adaptive execution
+splits its side of a join. Every iteration ends in a table in the shared folder.
 """
 
 from collections.abc import Sequence

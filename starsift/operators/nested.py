@@ -48,7 +48,7 @@ def parse_sections(
 def member_names(rows: DataFrame, sections: Sequence[str]) -> dict[str, list[str]]:
     """The sorted keys that each of the map columns has in any row.
 
-    They are to become columns, so more than a table can have is an error, not a reason to drop some.
+    They are to become columns, so finding more than a table can have is an error.
     """
     keys = rows.unpivot([], list(sections), "section", "members").select(
         "section", F.explode(F.map_keys("members")).alias("name")

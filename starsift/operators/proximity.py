@@ -74,7 +74,8 @@ def _sites(places: DataFrame, cube_side: float) -> DataFrame:
         .agg(F.count("*").alias("places"), F.max_by(place, F.struct("crowd", place)).alias("main"))
     )
     party = F.when(F.col("places") > 1, digest(sites, ["id"])).otherwise(digest(sites, _PLACE))
-    return lookup_join(sites, ids, "id").withColumns({"party": party, "extra": place != F.col("main")})
+    is_extra = place != F.col("main")
+    return lookup_join(sites, ids, "id").withColumns({"party": party, "extra": is_extra})
 
 
 def _points(sites: DataFrame) -> DataFrame:
@@ -109,11 +110,11 @@ def _boxes(points: DataFrame) -> DataFrame:
 
 
 def _side(rows: DataFrame, key: str, name: str) -> DataFrame:
-    return rows.select(F.col(key).alias(f"{name}_key"), F.struct(*rows.drop(key).columns).alias(name))
+    return rows.select(key, F.struct(*rows.drop(key).columns)).toDF(f"{name}_key", name)
 
 
 def _both_sides(pairs: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """For each (a_key, b_key) pair, the combinations of rows with those keys, as structs a and b."""
+    """For each (a_key, b_key) pair, the rows with those keys, combined as structs a and b."""
     spread = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a_key", "b_key")
     return spread.join(_side(rows, key, "a"), "a_key").join(_side(rows, key, "b"), "b_key")
 

@@ -40,7 +40,7 @@ def approx_distinct(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def approx_quantiles(rows: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Per group and ``percent``, the number of ``values`` and one integer ``value`` of that rank."""
+    """Per group and ``percent``, the number of ``values`` and the integer ``value`` there."""
     build = F.kll_sketch_agg_bigint("value", KLL_SIZE)
     sketches = _sketch(rows, keys, build, F.kll_merge_agg_bigint("sketch", KLL_SIZE))
     found = F.kll_sketch_get_quantile_bigint("sketch", F.lit([p / 100 for p in percents]))

@@ -14,9 +14,9 @@ SELECT
     raw_city,
     trim(array_to_string(list_transform(words, lambda word: CASE
         WHEN word IN (
-            'afb', 'ap', 'balance', 'beach', 'boro', 'cbd', 'city', 'county', 'fl', 'heights', 'hts',
-            'in', 'industrial', 'mall', 'manor', 'neighbors', 'pa', 'park', 'place', 'township',
-            'twp', 'village'
+            'afb', 'ap', 'balance', 'beach', 'boro', 'cbd', 'city', 'county', 'fl', 'heights',
+            'hts', 'in', 'industrial', 'mall', 'manor', 'neighbors', 'pa', 'park', 'place',
+            'township', 'twp', 'village'
         ) THEN '' ELSE word
     END), ' '), ' ') AS city,
     business_rows

@@ -27,7 +27,7 @@ def _id_values(tables: Mapping[str, DataFrame], ids: Sequence[str]) -> DataFrame
 def key_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per id column, its filled rows and about how many different raw values they hold."""
     estimates = sketches.approx_distinct(_id_values(tables, ID_COLUMNS), _COLUMN)
-    names = [(table, name) for table in tables for name in ID_COLUMNS if name in tables[table].columns]
+    names = [(name, key) for name in tables for key in ID_COLUMNS if key in tables[name].columns]
     columns = literal_rows(estimates.sparkSession, names, _COLUMN)
     return columns.join(estimates, _COLUMN, "left").select(
         *_COLUMN,

@@ -20,9 +20,8 @@ ENTITY_TABLES = {"business": "businesses", "user": "user_profiles"}
 def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
     """The raw key values held by differing rows, and the columns in which those rows differ."""
 
-    def varies(column: str) -> Column:
-        has_null_and_value = F.count(column).between(1, F.count("*") - 1)
-        return has_null_and_value | (F.min(column) != F.max(column))
+    def varies(name: str) -> Column:
+        return F.expr(f"count({name}) BETWEEN 1 AND count(*) - 1 OR min({name}) != max({name})")
 
     counted = count_copies(digest_texts(rows, *LONG_TEXT_COLUMNS))
     # Most keys occur once, which the key column alone can tell. Only the rest are compared.
@@ -66,7 +65,7 @@ def case_collisions(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def foreign_key_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``key_coverage`` of every reference to a business or a user."""
+    """``key_coverage`` of every column that points to a business or a user."""
     return union_all(
         labelled(key_coverage(rows, tables[parent], key), child_table=name, key_column=key)
         for parent in ENTITY_TABLES.values()

@@ -14,21 +14,21 @@ from starsift.schemas import ID_COLUMNS, MAX_ID_LENGTH, MAX_STATE_LENGTH, NO_VAL
 def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, placeholders and empty texts per top-level column, in one pass over each table."""
 
-    def profile(column: str, kind: str) -> Column:
-        text = F.col(column) if kind == "string" else F.lit(None).cast("string")
-        return F.struct(
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            F.count_if(F.isnull(column)).alias("null_count"),
-            F.count_if(text == NO_VALUE).alias("none_count"),
-            F.count_if(text == "").alias("empty_count"),
-        )
-
-    def profile_table(rows: DataFrame) -> DataFrame:
-        profiles = F.array(*(profile(column, kind) for column, kind in rows.dtypes))
-        return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
-
-    return union_all(labelled(profile_table(rows), table_name=name) for name, rows in tables.items())
+    def profile(column: str, kind: str) -> str:
+        text = column if kind == "string" else "NULL"
+        return f"""struct(
+            '{column}' AS column_name,
+            count(*) AS total_rows,
+            count(*) - count({column}) AS null_count,
+            count_if({text} = '{NO_VALUE}') AS none_count,
+            count_if({text} = '') AS empty_count
+        )"""
+
+    def profiles(rows: DataFrame) -> DataFrame:
+        columns = ", ".join(profile(column, kind) for column, kind in rows.dtypes)
+        return rows.selectExpr(f"array({columns}) AS profiles").select(F.inline("profiles"))
+
+    return union_all(labelled(profiles(rows), table_name=name) for name, rows in tables.items())
 
 
 def rule_violations(tables: Mapping[str, DataFrame]) -> DataFrame:

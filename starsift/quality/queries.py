@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.dedupe import count_copies, digest_texts, duplicate_groups
-from starsift.quality import audits, estimates, keys, listings, profiles, reconcile
+from starsift.quality import audits, estimates, keys, near_duplicates, profiles, reconcile
 from starsift.quality.quarantine import split_invalid
 from starsift.schemas import ID_COLUMNS, LONG_TEXT_COLUMNS
 from starsift.sources.tables import read_raw_tables, read_table, read_tables
@@ -80,18 +80,28 @@ def id_case_collisions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def foreign_key_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    """Measure how many referenced businesses and users exist, exactly and ignoring case."""
+    """Measure how many of the named businesses and users exist, exactly and ignoring case."""
     return keys.foreign_key_coverage(read_raw_tables(spark, tables))
 
 
 def duplicate_business_listings(spark: SparkSession, tables: str) -> DataFrame:
     """Find the places that are listed under several business ids."""
-    return listings.duplicate_listings(read_table(spark, tables, "businesses"))
+    return near_duplicates.duplicate_listings(read_table(spark, tables, "businesses"))
 
 
 def city_typo_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Find the normalised city names of one state that differ by a single character."""
-    return listings.city_typo_pairs(read_table(spark, tables, "businesses"))
+    return near_duplicates.city_typo_pairs(read_table(spark, tables, "businesses"))
+
+
+def city_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Propose for each rare city name the much commoner one that it is probably a typo of."""
+    return near_duplicates.city_corrections(read_table(spark, tables, "businesses"))
+
+
+def resent_tips(spark: SparkSession, tables: str) -> DataFrame:
+    """List the tips sent again within a minute, which survive cleaning and inflate the reports."""
+    return near_duplicates.resent_tips(read_table(spark, tables, "tips"))
 
 
 def reconcile_business_ratings(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_of
 from starsift.functions.ratings import mean_rating, rating_totals
-from starsift.operators.reshape import union_all
+from starsift.operators.reshape import labelled, union_all
 from starsift.operators.skew import lookup_join
 from starsift.plans.activity import dated_posts, identified, review_totals
 from starsift.plans.prepared import prepare_checkins, prepare_posts
@@ -44,7 +44,7 @@ def user_ratings(users: DataFrame, reviews: DataFrame) -> DataFrame:
         F.col("review_count").alias("stated_reviews"),
         day_of(SIGNUP_COLUMN).alias("signup_day"),
     )
-    signups = stated.select("user_id", F.col("signup_day").alias("day"), F.lit(True).alias("signup"))
+    signups = labelled(stated.select("user_id", F.col("signup_day").alias("day")), signup=True)
     timeline = (
         union_all([dated_posts(reviews, "user_id", "stars"), signups])
         .groupBy(F.col("user_id").alias("author"), "day")

@@ -3,7 +3,8 @@
 WITH judged AS (
     SELECT
         user_id,
-        [user_id IS NULL, name IS NULL, signup_day IS NULL, average_stars IS NULL] || list_transform([
+        [user_id IS NULL, name IS NULL, signup_day IS NULL, average_stars IS NULL]
+        || list_transform([
             review_count, useful, funny, cool, fans, compliment_hot, compliment_more,
             compliment_profile, compliment_cute, compliment_list, compliment_plain, compliment_cool,
             compliment_funny, compliment_writer, compliment_photos

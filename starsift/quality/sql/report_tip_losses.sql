@@ -6,7 +6,7 @@ FROM (
         WHEN t.date IS NULL THEN 'no_day'
         WHEN NOT EXISTS (FROM businesses AS b WHERE lower(b.business_id) = lower(t.business_id))
             THEN 'unknown_business'
-        WHEN NOT EXISTS (FROM visits AS v WHERE v.business_id = lower(t.business_id) AND day = t.date)
+        WHEN NOT EXISTS (FROM visits WHERE business_id = lower(t.business_id) AND day = t.date)
             THEN 'no_checkin'
         WHEN NOT EXISTS (FROM prepared_users AS u WHERE lower(u.user_id) = lower(t.user_id))
             THEN 'unknown_user'

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starsift.functions.json_text import ANY_LENGTH
 from starsift.operators.nested import member_names, parse_sections
 from starsift.schemas import DATASET_SCHEMAS, NESTED_COLUMNS, SIGNUP_COLUMN
 from starsift.sources import files
@@ -13,7 +14,7 @@ from starsift.sources import files
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read JSON Lines with a schema or, at the cost of an extra pass, with an inferred one."""
-    return spark.read.json(path, schema)
+    return spark.read.options(**ANY_LENGTH).json(path, schema)
 
 
 def write_json(rows: DataFrame, path: str, single_file: bool = False) -> None:

@@ -31,9 +31,7 @@ def review_report(
     """Keep the review report current against check-ins and businesses that stand still."""
     report = ReviewReport(output_path(folder), checkins, businesses)
     arrivals = reports.dated_review_stars(reviews)
-    return merge_into(
-        arrivals, report.table, folder, lambda batch: report.pairs_of(reports.weigh(batch))
-    )
+    return merge_into(arrivals, report.table, folder, lambda new: report.add(reports.weigh(new)))
 
 
 def join_sessions(sessions: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from starsift.functions.json_text import ANY_LENGTH
 from starsift.schemas import TABLE_SCHEMAS
 from starsift.session import session_settings
 from starsift.sources import files
@@ -34,10 +35,11 @@ def read_arriving(
 ) -> DataFrame:
     """The files that arrive under a path, in batches of about ``batch_bytes``.
 
-    The default grows with the cluster. It also bounds what one task sees of a hot key per batch.
+    The default grows with the cluster. A file is read however old its time of change is.
     """
     size = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.load(path, file_format, schema, maxBytesPerTrigger=size)
+    reader = spark.readStream.options(maxBytesPerTrigger=size, maxFileAge="36500d", **ANY_LENGTH)
+    return reader.load(path, file_format, schema)
 
 
 def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -91,14 +93,17 @@ def merge_into(
     stream: DataFrame,
     table: StoredTable,
     folder: str,
-    changes_of: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    merge: Callable[[DataFrame], None] | None = None,
 ) -> StreamJob:
-    """Merge the changes that each batch gives, exactly once, into a table that only it writes."""
+    """Merge each batch, exactly once, into a table that nothing else writes.
+
+    ``merge`` stands in for the table's own where a batch is not yet the table's changes.
+    """
 
     def merge_batch(batch: DataFrame, number: int) -> None:
         step = table.last_step()
         if number == step + 1:
-            table.merge(changes_of(batch))
+            (merge or table.merge)(batch)
         elif number == step:
             # Merged just before a stop. The batch still has to run, to bring the state forward.
             batch.write.format("noop").mode("append").save()

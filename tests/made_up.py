@@ -41,6 +41,9 @@ _MAIN_BRANCH = _business(
     attributes={"BikeParking": "True", "WiFi": "None"},
     hours={"Monday": "8:0-17:0"},
 )
+_OTHER_BRANCH = _business(
+    "Cd2", "Cafe Uno", "2 High St", "Oak Park", "XMS", "00002", 1.005, -75.125, 4.5, 1, 2
+)
 _BOOKSHOP = _business(
     LONG_ID, "Quiet Books", "", "Wilkes-Barre", "PA", "18701", None, None, 3.0, 0, 0, "None"
 )
@@ -48,12 +51,7 @@ _MAIN_VISITS = "2021-01-01 09:00:00, 2021-01-01 18:30:00, 2021-01-04 12:00:00"
 
 # Two branches of a cafe and a bookshop: few enough rows to work every result out by hand.
 CAFE_ROWS = {
-    "businesses": [
-        _MAIN_BRANCH,
-        _business("Cd2", "Cafe Uno", "2 High St", "Oak Park", "XMS", "2", 1.005, -75.125, 4.5, 1, 2),
-        _BOOKSHOP,
-        _BOOKSHOP,
-    ],
+    "businesses": [_MAIN_BRANCH, _OTHER_BRANCH, _BOOKSHOP, _BOOKSHOP],
     "checkins": [
         {"business_id": "Ab1", "date": _MAIN_VISITS},
         {"business_id": "Ab1", "date": _MAIN_VISITS},

@@ -67,7 +67,8 @@ def write_json_lines(path: Path, rows: Iterable[dict]) -> str:
 
 def raw_files(folder: Path, rows: dict[str, list[dict]]) -> RawFiles:
     """The five raw datasets, given by table name, as JSON Lines files."""
-    return RawFiles(*(write_json_lines(folder / f"{t}.json", rows[t]) for t in DATASET_TABLES.values()))
+    names = DATASET_TABLES.values()
+    return RawFiles(*(write_json_lines(folder / f"{name}.json", rows[name]) for name in names))
 
 
 def read_json_lines(folder: Path | str) -> list[dict]:
@@ -130,4 +131,4 @@ def assert_matches_sql(actual: DataFrame, sql: str, tables: str) -> None:
 def final_plan(rows: DataFrame) -> str:
     """The physical plan after running the frame, with adaptive execution's decisions."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

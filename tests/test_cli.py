@@ -6,16 +6,10 @@ import pytest
 
 from starsift.catalog import QUERIES
 from starsift.cli import main
-from starsift.session import session_settings
 from tests.made_up import CAFE_ROWS
 from tests.support import raw_files, read_json_lines
 
-
-@pytest.fixture(autouse=True)
-def shared_session(spark):
-    """The commands reuse the tests' session, and set a time zone that must not outlast them."""
-    with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
-        yield
+pytestmark = pytest.mark.usefixtures("spark")
 
 
 @pytest.fixture
@@ -31,8 +25,8 @@ def test_list_describes_every_query_in_one_line(capsys):
 
 def test_clean_in_compatible_mode(inputs, tmp_path):
     assert main(["clean", *inputs, str(tmp_path / "out"), "--compatible", "--single-file"]) == 0
-    visits = sorted(tuple(visit.values()) for visit in read_json_lines(tmp_path / "out" / "checkin"))
-    assert visits == [("Ab1", "2021-01-01"), ("Cd2", "2019-12-30")]
+    visits = dict(visit.values() for visit in read_json_lines(tmp_path / "out" / "checkin"))
+    assert visits == {"Ab1": "2021-01-01", "Cd2": "2019-12-30"}
 
 
 def test_a_failed_output_gives_a_failing_status(inputs, tmp_path):
@@ -45,8 +39,8 @@ def test_report(inputs, tmp_path):
 
 
 def test_query_writes_its_result(cafe_tables, tmp_path):
-    output = str(tmp_path / "out")
-    assert main(["query", "duplicate_tip_groups", cafe_tables, "--output", output, "--format=json"]) == 0
+    output, command = str(tmp_path / "out"), ["query", "duplicate_tip_groups", cafe_tables]
+    assert main([*command, "--output", output, "--format", "json"]) == 0
     assert [(tip["text"], tip["copies"]) for tip in read_json_lines(output)] == [("try the pie", 2)]
 
 

@@ -1,12 +1,17 @@
 """Every query with an SQL definition returns exactly what that definition says."""
 
+from pathlib import Path
+
 import pytest
 
+import starsift
 from starsift.catalog import QUERIES
-from starsift.definitions import defined_names, definition
+from starsift.definitions import definition
 from tests.support import assert_matches_sql
 
-pytestmark = pytest.mark.parametrize("name", sorted(defined_names() & set(QUERIES)))
+DEFINED = {path.stem for path in Path(starsift.__file__).parent.rglob("*.sql")}
+
+pytestmark = pytest.mark.parametrize("name", sorted(DEFINED & set(QUERIES)))
 
 
 def test_on_sample_tables(spark, sample_tables, name):

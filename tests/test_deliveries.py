@@ -25,7 +25,8 @@ def test_a_delivery_becomes_tables_and_a_quarantine(spark, tmp_path):
     lines = delivered(spark, "tip", good, "{}", "  ", '{"text":"cut', "[1]")
     loading.load_delivery(lines.union(delivered(spark, "Tip", "{}")), str(tmp_path))
 
-    assert_rows(read_table(spark, str(tmp_path), "tips"), [(None, None, None, "café", None), (None,) * 5])
+    tips = read_table(spark, str(tmp_path), "tips")
+    assert_rows(tips, [(None, None, None, "café", None), (None,) * 5])
     quarantine = spark.read.parquet(str(tmp_path / "quarantine.parquet"))
     assert_rows(
         quarantine.select("line_id", "file_name", "raw_line"),
@@ -43,13 +44,14 @@ def test_the_account_agrees_with_what_was_written(spark, tmp_path, sample_tables
 
 
 def test_the_flat_table_has_a_column_for_every_member(spark, tmp_path):
-    first = '{"business_id":"B","attributes":{"WiFi":"None","Unset":null},"hours":{"Monday":"9:0-1:0"}}'
-    lines = delivered(spark, "business", first, "{}", "broken", '{"attributes":{"Seats":12}}')
+    first = '{"business_id":"B","attributes":{"WiFi":"None","Unset":null},"hours":{"Monday":"?"}}'
+    last = '{"stars":4,"attributes":{"Seats":12}}'
+    lines = delivered(spark, "business", first, "{}", "broken", last)
     flat = discovery.flatten_businesses(lines, str(tmp_path / "flat")).rows
-    assert flat.columns == ["line_id", "business_id", "Seats", "Unset", "WiFi", "Monday"]
+    assert flat.columns[-4:] == ["Seats", "Unset", "WiFi", "Monday"]
     assert_rows(
-        flat.drop("Unset"),
-        [(0, "b", None, "None", "9:0-1:0"), (1, None, None, None, None), (3, None, "12", None, None)],
+        flat.select("business_id", "stars", "Seats", "WiFi", "Monday"),
+        [("b", None, None, "None", "?"), (None,) * 5, (None, 4.0, "12", None, None)],
     )
 
 

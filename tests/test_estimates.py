@@ -75,7 +75,7 @@ def test_frequent_values_among_far_more_than_the_sketch_holds(spark):
         .when(number % 900 == 2, "too rare")
         .otherwise(number.cast("string"))
     )
-    rows = spark.range(0, 900_000, numPartitions=6).select(F.lit(0).alias("all"), value.alias("value"))
+    rows = spark.range(0, 900_000, numPartitions=6).select(F.lit(0), value).toDF("all", "value")
     found = sketches.frequent_values(rows, ["all"], 1 / 300).select("value", "estimate").collect()
     assert dict(found) == pytest.approx({"third": 300_000, "just enough": 3000}, abs=3000 / 5)
 

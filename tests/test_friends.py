@@ -16,9 +16,9 @@ def tables(request) -> str:
 
 
 def network(tables: str) -> tuple[list[str], list[tuple[str, str]]]:
-    users = sql_rows("SELECT DISTINCT lower(user_id) FROM user_profiles WHERE user_id NOTNULL", tables)
+    users = "SELECT DISTINCT lower(user_id) FROM user_profiles WHERE user_id IS NOT NULL"
     links = "-- uses: friend_links\nSELECT user_id, friend_id FROM friend_links WHERE is_known"
-    return sorted(user for (user,) in users), sql_rows(links, tables)
+    return sorted(user for (user,) in sql_rows(users, tables)), sql_rows(links, tables)
 
 
 def smallest_reachable(users: list[str], links: list[tuple[str, str]]) -> dict[str, str]:

@@ -50,13 +50,13 @@ def test_title_case_city(spark):
 
 
 def test_day_of(spark):
-    readable = ["2020-02-29", " 2020-02-29 23:59:59", "2020-02-29T01:00:00", "2020-02-29, 2019-01-01"]
+    readable = [f" 2020-02-29{rest}" for rest in ("", " 23:59:59", "T01:00:00", ", 2019-01-01")]
     unreadable = ["2021-02-29", "2020", "2020-2-9", "\t2020-02-29", "02/29/2020", "None", "", None]
     check(spark, day_of, dict.fromkeys(readable, date(2020, 2, 29)) | dict.fromkeys(unreadable))
 
 
 def test_time_of(spark):
-    unreadable = ["2021-03-14", "2021-03-14T02:30:00", "2021-03-14 24:00:00", "2021-03-14 02:30:00\n"]
+    unreadable = [f"2021-03-14{rest}" for rest in ("", "T02:30:00", " 24:00:00", " 02:30:00\n")]
     readable = {" 2021-03-14 02:30:00 ": datetime(2021, 3, 14, 2, 30)}
     check(spark, time_of, readable | dict.fromkeys(unreadable))
 
@@ -85,7 +85,8 @@ def test_or_missing(spark):
 
 def test_is_json_object(spark):
     objects = ["{}", ' {"a": [1, {"b": null}]}\t', '{"mark":1}', '{"a":1,"a":2}']
-    others = ["", "7", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]", '{"a":1,}', '{"a":NaN}', None]
+    others = ["", "7", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]", None]
+    others += ['{"a":1,}', '{"a":NaN}']
     check(spark, is_json_object, dict.fromkeys(objects, True) | dict.fromkeys(others, False))
 
 

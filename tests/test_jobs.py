@@ -24,8 +24,14 @@ from tests.support import (
     write_json_lines,
 )
 
-CLEANED = "cleaned_businesses prepared_checkins cleaned_reviews prepared_users cleaned_tips"
-COMPATIBLE = "compatible_businesses checkin_first_dates compatible_reviews prepared_users compatible_tips"
+# Per dataset, the definitions of its audit, its cleaned rows and its compatible rows.
+DEFINITIONS = {
+    "business": ("audit_businesses", "cleaned_businesses", "compatible_businesses"),
+    "checkin": ("audit_checkins", "prepared_checkins", "checkin_first_dates"),
+    "review": ("audit_reviews", "cleaned_reviews", "compatible_reviews"),
+    "user": ("audit_users", "prepared_users", "prepared_users"),
+    "tip": ("audit_tips", "cleaned_tips", "compatible_tips"),
+}
 DETAIL, BY_USER, BY_REVIEW = REPORTS = (
     "checkin_tip_detail",
     "checkins_by_user_rating",
@@ -52,16 +58,16 @@ def out(tmp_path):
     return tmp_path / "out"
 
 
-@pytest.mark.parametrize("compatible, definitions", [(False, CLEANED), (True, COMPATIBLE)])
+@pytest.mark.parametrize("compatible", [False, True])
 def test_cleaned_files_and_audits_match_their_definitions(
-    spark, tmp_path, out, awkward_tables, compatible, definitions
+    spark, tmp_path, out, awkward_tables, compatible
 ):
     inputs = raw_files(tmp_path / "raw", awkward_rows())
     cleaned = run_clean_job(spark, inputs, OutputFolder(str(out)), compatible)
-    audits = "audit_businesses audit_checkins audit_reviews audit_users audit_tips"
-    for result, rows, audit in zip(cleaned.values(), definitions.split(), audits.split(), strict=True):
-        assert_matches_sql(result.rows, definition(rows), awkward_tables)
-        assert dict(run_sql(definition(audit), awkward_tables)[1]).items() <= result.audit.items()
+    for dataset, (audit, *rows) in DEFINITIONS.items():
+        assert_matches_sql(cleaned[dataset].rows, definition(rows[compatible]), awkward_tables)
+        _, checks = run_sql(definition(audit), awkward_tables)
+        assert set(checks) <= cleaned[dataset].audit.items()
 
 
 def test_cleaning_the_cafes(spark, cafes, out, caplog):
@@ -84,8 +90,10 @@ def test_cleaning_the_cafes(spark, cafes, out, caplog):
     assert (branch["categories"], books["categories"]) == ("unknownCategory", "NA")
     assert books["address"] == "" and "latitude" not in books
     assert {} in read_json_lines(out / "review")
-    for dataset, valid, bad in [("business", 2, 0), ("review", 4, 1), ("user", 1, 0), ("tip", 4, 0)]:
-        assert (cleaned[dataset].audit["valid_rows"], cleaned[dataset].audit["bad_rows"]) == (valid, bad)
+    valid_and_bad = {"business": (2, 0), "review": (4, 1), "user": (1, 0), "tip": (4, 0)}
+    for dataset, expected in valid_and_bad.items():
+        audit = cleaned[dataset].audit
+        assert (audit["valid_rows"], audit["bad_rows"]) == expected
         assert f"first rows of {dataset}" in caplog.text
     assert "'distinct_users': 4, 'known_users': 2" in caplog.text
 
@@ -119,9 +127,11 @@ def test_overwriting_sets_the_old_output_aside(spark, spread_out, cafes, tmp_pat
     assert all(len(list((out / dataset).glob("part-*"))) == 1 for dataset in DATASET_TABLES)
 
 
-def test_a_missing_input_fails_only_its_own_dataset(spark, cafes, tmp_path, out):
-    with pytest.raises(StepsFailed, match="failed: checkin$"):
-        run_clean_job(spark, replace(cafes, checkin=str(tmp_path / "absent")), OutputFolder(str(out)))
+@pytest.mark.parametrize("dataset", ["checkin", "user"])
+def test_a_missing_input_stops_no_other_output(spark, cafes, tmp_path, out, dataset):
+    inputs = replace(cafes, **{dataset: str(tmp_path / "absent")})
+    with pytest.raises(StepsFailed, match=f"failed: {dataset}"):
+        run_clean_job(spark, inputs, OutputFolder(str(out)))
     assert len(list(out.glob("*/_SUCCESS"))) == 4
 
 
@@ -142,8 +152,9 @@ def test_undeclared_attributes_and_another_signup_field(spark, cafes, tmp_path,
 
 def test_a_clashing_attribute_is_refused(spark, cafes, tmp_path, out):
     clashing = write_json_lines(tmp_path / "b.json", [{"attributes": {"CITY": "x"}}])
+    inputs = replace(cafes, business=clashing, discover_fields=True)
     with pytest.raises(StepsFailed) as refused:
-        run_clean_job(spark, replace(cafes, business=clashing, discover_fields=True), OutputFolder(str(out)))
+        run_clean_job(spark, inputs, OutputFolder(str(out)))
     assert isinstance(refused.value.failures["business"], ColumnClashError)
 
 
@@ -162,7 +173,9 @@ def test_reporting_on_the_cafes(spark, cafes, out, caplog):
     by_ann = [(*place, new_year, "Ann", 4.0) for place in (main, main, branch)]
     cafe = ("Cafe Uno", 4.5)
     assert_rows(stored[DETAIL], [(*branch, eve, "NA", 3.5), *by_ann])
-    assert_rows(stored[BY_USER], [(*cafe, eve, 1, 2019, 3.5, 1), (*cafe, new_year, 53, 2021, 4.0, 3)])
+    assert_rows(
+        stored[BY_USER], [(*cafe, eve, 1, 2019, 3.5, 1), (*cafe, new_year, 53, 2021, 4.0, 3)]
+    )
     assert_rows(
         stored[BY_REVIEW], [(*cafe, new_year, 53, 2021, 5.0, 5), (*cafe, monday, 1, 2021, 2.0, 1)]
     )
@@ -188,7 +201,8 @@ def test_report_files_are_sorted_and_match_their_definitions(
     for name in REPORTS:
         assert_matches_sql(stored[name], definition(name), awkward_tables)
         assert (len(list((out / name).glob("part-*"))) == 1) == single_file
-        business, day = ("name", "checkinDate") if name == DETAIL else ("BusinessName", "CheckinDate")
+        business = "name" if name == DETAIL else "BusinessName"
+        day = "checkinDate" if name == DETAIL else "CheckinDate"
         order = [(business in r, r.get(business, ""), r[day]) for r in read_json_lines(out / name)]
         assert order == sorted(order)
 

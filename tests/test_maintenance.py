@@ -33,8 +33,8 @@ def test_a_table_reads_the_same_however_often_it_is_compacted(
     monkeypatch.setattr(stored_table, "MAX_PENDING_MERGES", pending_merges)
     monkeypatch.setattr(stored_table, "MAX_PENDING_SHARE", 100)
     assert counts.read().isEmpty() and counts.last_step() == -1
-    for changes in [[("a", 1), ("b", 1), (None, 1)], [("a", 2), (None, 4)], [("b", -1)], [("c", 7)]]:
-        counts.merge(frame(spark, COUNTS, changes))
+    for changes in [{"a": 1, "b": 1, None: 1}, {"a": 2, None: 4}, {"b": -1}, {"c": 7}]:
+        counts.merge(frame(spark, COUNTS, changes.items()))
 
     assert_rows(counts.read(), [("a", 3), (None, 5), ("c", 7)])
     assert_rows(counts.read(1), [("a", 3), ("b", 1), (None, 5)])
@@ -66,7 +66,7 @@ def test_business_updates_apply_in_any_order_and_twice(spark, spread_out, tmp_pa
     assert_rows(in_batches, at_once)
 
 
-def test_a_report_refreshed_in_batches_equals_a_rebuild(spark, tmp_path, awkward_tables, monkeypatch):
+def test_refreshing_in_batches_equals_a_rebuild(spark, tmp_path, awkward_tables, monkeypatch):
     names = ("checkins", "reviews", "businesses", "review_updates")
     *datasets, updates = read_tables(spark, awkward_tables, *names)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starsift.catalog import QUERIES
 from starsift.models import categories, closure, forecast, queries, ratings, sentiment, topics
 from starsift.models.holdout import fold_of
+from starsift.models.segments import segment_users
 from starsift.sources.tables import read_tables
 from tests.support import assert_rows, sql_rows, table
 
@@ -20,6 +21,7 @@ RATINGS = """
     WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND rating IS NOT NULL
 """
 CUTOFF = date(2022, 1, 1)
+MODELS = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
 
 
 def root_mean_square(errors) -> float:
@@ -33,7 +35,7 @@ def grouped(pairs) -> dict:
     return groups
 
 
-@pytest.mark.parametrize("name", [n for n, q in QUERIES.items() if q.__module__ == queries.__name__])
+@pytest.mark.parametrize("name", MODELS)
 def test_empty_tables_give_no_rows(spark, empty_tables, name):
     assert QUERIES[name](spark, empty_tables).collect() == []
 
@@ -65,9 +67,10 @@ def test_predicted_ratings_beat_the_training_mean(spark, sized_tables):
 
 def test_every_later_pair_gets_a_rating_on_the_scale(spark, awkward_tables):
     later = [row for row in sql_rows(RATINGS, awkward_tables) if row[3] and row[3] >= CUTOFF]
-    expected = [(*pair, np.mean(s)) for pair, s in grouped((row[:2], row[2]) for row in later).items()]
+    pairs = grouped((row[:2], row[2]) for row in later)
     predicted = queries.predict_user_ratings(spark, awkward_tables)
-    assert_rows(predicted.where("predicted_stars BETWEEN 1 AND 5").drop("predicted_stars"), expected)
+    on_scale = predicted.where("predicted_stars BETWEEN 1 AND 5").drop("predicted_stars")
+    assert_rows(on_scale, [(*pair, np.mean(stars)) for pair, stars in pairs.items()])
 
 
 def test_without_training_rows_stars_are_neutral(spark):
@@ -78,7 +81,10 @@ def test_without_training_rows_stars_are_neutral(spark):
 
 
 def test_stars_from_text_beat_the_training_mean(spark, sized_tables):
-    training = "-- uses: dated_reviews\nSELECT avg(rating) FROM dated_reviews WHERE year(day) < 2022"
+    training = """
+        -- uses: dated_reviews
+        SELECT avg(rating) FROM dated_reviews WHERE year(day) < 2022
+    """
     [(mean,)] = sql_rows(training, sized_tables)
     predicted = queries.predict_stars_from_text(spark, sized_tables)
     rows = predicted.where("stars BETWEEN 1 AND 5").collect()
@@ -97,9 +103,9 @@ def test_every_review_outside_training_gets_stars_on_the_scale(spark, awkward_ta
     assert_rows(on_scale, sql_rows(expected, awkward_tables))
 
 
-@pytest.mark.parametrize("training_texts", [("good", "bad"), (None, "")])
-def test_predicted_stars_depend_on_the_text_alone(spark, training_texts):
-    rows = [{"date": "2021-05-05", "stars": s, "text": t} for s, t in zip((5.0, 1.0), training_texts)]
+@pytest.mark.parametrize("training", [("good", "bad"), (None, ""), ("good",)])
+def test_predicted_stars_depend_on_the_text_alone(spark, training):
+    rows = [{"date": "2021-05-05", "stars": s, "text": t} for s, t in zip((5.0, 1.0), training)]
     for stars, text in [(1.0, "good"), (5.0, "good"), (2.0, None), (4.0, "")]:
         rows.append({"date": "2022-05-05", "stars": stars, "text": text})
     predicted = sentiment.predict_stars(table(spark, "reviews", rows))
@@ -119,7 +125,8 @@ def reviewed_businesses(tables: str, years: str) -> dict[str, set[str]]:
 def checked_recommendations(spark, tables: str) -> dict[str, set[str]]:
     history = reviewed_businesses(tables, "< 2022")
     known = set().union(*history.values())
-    lists = grouped((row.user_id, row) for row in queries.recommend_businesses(spark, tables).collect())
+    recommended = queries.recommend_businesses(spark, tables).collect()
+    lists = grouped((row.user_id, row) for row in recommended)
     assert lists.keys() == history.keys()
     for user, rows in lists.items():
         chosen = {row.business_id for row in rows}
@@ -137,13 +144,15 @@ def test_recommendations_beat_the_most_popular(spark, sized_tables):
     hits = popular_hits = 0
     for user, chosen in checked_recommendations(spark, sized_tables).items():
         if user in later:
+            unseen = [business for business in popular if business not in history[user]]
             hits += bool(chosen & later[user])
-            popular_hits += bool({*[b for b in popular if b not in history[user]][:10]} & later[user])
+            popular_hits += bool(set(unseen[:10]) & later[user])
     assert hits >= 1.2 * popular_hits
 
 
 def test_recommendations_are_complete_on_awkward_rows(spark, spread_out, awkward_tables):
-    assert len({len(chosen) for chosen in checked_recommendations(spark, awkward_tables).values()}) > 1
+    lengths = set(map(len, checked_recommendations(spark, awkward_tables).values()))
+    assert min(lengths) < max(lengths) == 10
 
 
 def test_closure_scores_rank_closed_businesses_first(spark, sized_tables):
@@ -164,8 +173,8 @@ def test_every_business_gets_a_closure_score(spark, awkward_tables):
 
 
 def with_one_fold_changed(businesses, column: str, value):
-    lowered = businesses.withColumn("business_id", F.lower("business_id"))
-    return lowered.withColumn(column, F.when(fold_of("business_id") == 0, value).otherwise(F.col(column)))
+    changed = F.when(fold_of("business_id") == 0, value).otherwise(F.col(column))
+    return businesses.withColumn("business_id", F.lower("business_id")).withColumn(column, changed)
 
 
 def test_a_closure_score_ignores_its_own_flag(spark, sample_tables):
@@ -181,7 +190,9 @@ def test_a_closure_score_ignores_its_own_flag(spark, sample_tables):
 
 def own_categories(tables: str) -> dict[str, set[str]]:
     items = """
-        SELECT lower(business_id), lower(trim(unnest(string_split(coalesce(categories, ''), ',')), ' '))
+        SELECT
+            lower(business_id),
+            lower(trim(unnest(string_split(coalesce(categories, ''), ',')), ' '))
         FROM businesses WHERE business_id IS NOT NULL
     """
     return {b: set(own) - {"", "none"} for b, own in grouped(sql_rows(items, tables)).items()}
@@ -239,25 +250,33 @@ def test_segments_are_numbered_by_activity(spark, awkward_tables):
     assert activity == sorted(activity)
 
 
+def test_equal_users_form_a_single_segment(spark):
+    users = table(spark, "user_profiles", [{"user_id": "A", "fans": -1}, {"user_id": "b"}])
+    assert_rows(segment_users(users), [("a", 1, 2), ("b", 1, 2)])
+
+
 def checked_forecast(spark, tables: str) -> tuple[list, Counter]:
     weekly = """
         -- uses: visits, prepared_businesses
         SELECT state, date_trunc('week', day)::DATE
-        FROM visits JOIN (SELECT DISTINCT business_id, state FROM prepared_businesses) USING (business_id)
+        FROM visits
+        JOIN (SELECT DISTINCT business_id, state FROM prepared_businesses) USING (business_id)
         WHERE day IS NOT NULL AND state IS NOT NULL
     """
     visits = Counter(sql_rows(weekly, tables))
     weeks = [date(2022, 10, 3) + timedelta(weeks=n) for n in range(12)]
     states = {state for state, week in visits if week < weeks[0]}
     result = queries.forecast_weekly_checkins(spark, tables).where("forecast BETWEEN 0 AND 1e9")
-    assert_rows(result.drop("forecast"), [(s, week, visits[s, week]) for s in states for week in weeks])
+    expected = [(state, week, visits[state, week]) for state in states for week in weeks]
+    assert_rows(result.drop("forecast"), expected)
     return result.collect(), visits
 
 
 def test_the_forecast_beats_the_recent_mean(spark, sized_tables):
     rows, visits = checked_forecast(spark, sized_tables)
     recent = [date(2022, 10, 3) - timedelta(weeks=n) for n in range(1, 13)]
-    naive = sum(abs(np.mean([visits[r.state, w] for w in recent]) - r.actual_checkins) for r in rows)
+    mean = {row.state: np.mean([visits[row.state, week] for week in recent]) for row in rows}
+    naive = sum(abs(mean[row.state] - row.actual_checkins) for row in rows)
     assert sum(abs(row.forecast - row.actual_checkins) for row in rows) <= 0.9 * naive
 
 
@@ -269,7 +288,7 @@ def test_the_forecast_ignores_the_weeks_it_is_about(spark):
     visits = ["2022-09-19", "2022-10-02"] * 3 + ["2022-10-03"] * 50
     checkins = table(spark, "checkins", [{"business_id": "b", "date": ",".join(visits)}])
     businesses = table(spark, "businesses", [{"business_id": "B", "state": "PA"}])
-    assert {row.forecast for row in forecast.weekly_checkins(checkins, businesses).collect()} == {3.0}
+    assert_rows(forecast.weekly_checkins(checkins, businesses).select("forecast"), [(3.0,)] * 12)
 
 
 def test_topics_separate_trades_and_skip_filler_words(spark):
@@ -281,8 +300,8 @@ def test_topics_separate_trades_and_skip_filler_words(spark):
         for author in range(8)
     ]
     odd = [{}, {"business_id": "mute", "text": "None"}, {"text": "the tyre"}]
-    mixes = topics.business_topics(table(spark, "reviews", posts + odd), table(spark, "tips", odd), 2)
-    leading = mixes.where("share > 0.8").collect()
+    reviews, tips = table(spark, "reviews", posts + odd), table(spark, "tips", odd)
+    leading = topics.business_topics(reviews, tips, topics=2).where("share > 0.8").collect()
     assert len(leading) == 30
     for row in leading:
         own_words = set(trades[row.business_id.split()[0]].split()) - {"the", "and"}

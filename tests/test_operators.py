@@ -75,8 +75,8 @@ def test_one_edit_pairs_equal_those_by_edit_distance(spark):
 
 
 def test_running_aggregates_equal_windows_and_spread_a_hot_group(spark, spread_out):
-    chance = random.Random(1)
-    rows = [(chance.choice("aammmmmmmmmz"), n, chance.choice([None, *range(900)])) for n in range(3000)]
+    pick = random.Random(1).choice
+    rows = [(pick("aammmmmmmmmz"), time, pick([None, *range(900)])) for time in range(3000)]
     events = frame(spark, "k string, t int, v int", rows)
     found = with_running(
         events,
@@ -123,7 +123,8 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_a_hot_key(spark, spread_ou
 
 
 def test_one_row_repeated_very_often_is_expanded_by_many_tasks(spark):
-    counts = [("hot", 50 * skew.COPIES_PER_PIECE + 1), ("single", 1), ("piece", skew.COPIES_PER_PIECE)]
+    piece = skew.COPIES_PER_PIECE
+    counts = [("hot", 50 * piece + 1), ("single", 1), ("piece", piece)]
     repeated = skew.repeat_rows(frame(spark, "k string, n bigint", counts), "n")
     assert_rows(repeated.groupBy("k").count(), counts)
     assert largest_task_share(repeated) < 0.4

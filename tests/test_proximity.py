@@ -16,7 +16,8 @@ METRE = 360 / (2 * math.pi * 6_371_000)
 def distance(a: tuple, b: tuple) -> float:
     north, east = math.radians(b[1] - a[1]), math.radians(b[2] - a[2])
     shrink = math.cos(math.radians(a[1])) * math.cos(math.radians(b[1]))
-    return 2 * 6_371_000 * math.asin(math.hypot(math.sin(north / 2), shrink**0.5 * math.sin(east / 2)))
+    half_chord = math.hypot(math.sin(north / 2), shrink**0.5 * math.sin(east / 2))
+    return 2 * 6_371_000 * math.asin(half_chord)
 
 
 def by_all_pairs(places: list[tuple]) -> list[tuple]:
@@ -53,7 +54,8 @@ def test_crowds_of_every_density(spark, small_cell):
     moved = [(f"town{n}", *place[1:]) for n, place in enumerate(crowd("x", 40, 40.0, -75.002, 0))]
     roaming = [("van", *place[1:]) for place in crowd("van", 60, 40.002, -75.0, 100)]
     places += moved + roaming + places[:20]
-    assert_rows(count_neighbours(frame(spark, PLACES, places), 500, small_cell), by_all_pairs(places))
+    found = count_neighbours(frame(spark, PLACES, places), 500, small_cell)
+    assert_rows(found, by_all_pairs(places))
 
 
 def test_the_limit_is_sharp(spark):

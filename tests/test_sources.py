@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from starsift.schemas import DATASET_TABLES
 from starsift.session import session_settings
@@ -21,6 +22,12 @@ def test_awkward_rows_survive_json_unchanged(spark, tmp_path, awkward_tables, na
     assert_rows(store_json(rows, str(tmp_path / name)), rows)
 
 
+def test_a_list_of_over_twenty_million_characters_is_read_whole(spark, tmp_path):
+    visits = spark.range(1).select(F.repeat(F.lit("2021-01-01,"), 2_000_000).alias("date"))
+    stored = store_json(visits, str(tmp_path / "long"))
+    assert_rows(stored.select(F.length("date")), [(22_000_000,)])
+
+
 def test_an_existing_folder_is_never_written_over(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_json(spark.range(1), str(tmp_path))

@@ -1,5 +1,7 @@
 """Streams fed in many batches and stopped in between end where the batch definitions do."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -30,7 +32,7 @@ STREAMED_TABLES = {
 
 
 def forget_last_commit(store) -> None:
-    """Leave the folder as a kill does that strikes after the sink's write, before Spark's commit."""
+    """Leave the folder as after a kill between the sink's write and Spark's commit."""
     commits = store / "progress" / "commits"
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for name in (str(last), f".{last}.crc"):
@@ -53,7 +55,7 @@ def test_a_late_review_joins_two_sessions(spark, tmp_path):
     def sessions_after(*times: str) -> list[tuple]:
         deliver(tmp_path, "reviews", [{"user_id": "U", "date": f"2021-06-01 {t}"} for t in times])
         sessions = queries.stream_review_sessions(spark, str(tmp_path), str(tmp_path / "store"))
-        return sorted((f"{start:%T}", f"{end:%T}", count) for _, start, end, count in sessions.collect())
+        return sorted((f"{start:%T}", f"{end:%T}", n) for _, start, end, n in sessions.collect())
 
     assert len(sessions_after("10:00:00", "11:00:00", "11:30:01")) == 3
     assert sessions_after("10:30:00", "10:00:00") == [
@@ -62,7 +64,7 @@ def test_a_late_review_joins_two_sessions(spark, tmp_path):
     ]
 
 
-def test_json_files_are_cleaned_while_the_stream_runs(spark, tmp_path):
+def test_json_files_of_any_age_are_cleaned_while_the_stream_runs(spark, tmp_path):
     inbox, store = tmp_path / "inbox", tmp_path / "store"
     write_json_lines(inbox / "monday.json", [{"user_id": "A", "text": "None"}])
     job = tips.clean_tips(read_arriving(spark, str(inbox), TIP, batch_bytes=1), str(store))
@@ -70,6 +72,7 @@ def test_json_files_are_cleaned_while_the_stream_runs(spark, tmp_path):
     try:
         running.processAllAvailable()
         write_json_lines(tmp_path / "tuesday.json", [{"user_id": u, "text": "None"} for u in "Aa"])
+        os.utime(tmp_path / "tuesday.json", (1e9, 1e9))
         (tmp_path / "tuesday.json").rename(inbox / "tuesday.json")
         running.processAllAvailable()
     finally:
@@ -85,8 +88,8 @@ def test_a_day_that_turns_hot_later_is_still_matched(spark, tmp_path):
     lists = [{"business_id": f"b{n}", "date": "2021-01-01, 2021-01-01"} for n in range(400)]
     write_tables(tmp_path, checkins=lists)
     assert matches().isEmpty()
-    texts = [str(number) for number in range(30)]
-    deliver(tmp_path, "tips", [{"business_id": "B7", "date": "2021-01-01", "text": t} for t in texts])
+    tip, texts = {"business_id": "B7", "date": "2021-01-01"}, list(map(str, range(30)))
+    deliver(tmp_path, "tips", [{**tip, "text": text} for text in texts])
     assert_rows(matches().select("text"), zip(texts * 2))
 
 
