@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_job_arguments(commands.add_parser("report", help="write the three check-in reports"))
 
     query = commands.add_parser("query", help="run a named query on a folder of Parquet tables")
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of 'starsift list'")
+    query.add_argument("name", help="one of the names from 'starsift list'")
     query.add_argument("tables", help="folder that holds <table>.parquet")
     query.add_argument("--store", help="folder for the files that the query keeps")
     query.add_argument("--output", help="new folder for the result, which is otherwise shown")
@@ -93,8 +93,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name}{' [--store]' if _keeps_files(name) else ''}: {query.__doc__}")
         return 0
-    if options.command == "query" and options.store and not _keeps_files(options.name):
-        parser.error(f"{options.name} keeps no files, so it takes no --store")
+    if options.command == "query":
+        if options.name not in QUERIES:
+            parser.error(f"there is no query {options.name}; see 'starsift list'")
+        if options.store and not _keeps_files(options.name):
+            parser.error(f"{options.name} keeps no files, so it takes no --store")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

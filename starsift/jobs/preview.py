@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PREVIEW_ROWS = 5
 
@@ -10,6 +11,6 @@ logger = logging.getLogger(__name__)
 
 
 def log_preview(name: str, rows: DataFrame) -> None:
-    """Log the first few rows of an output."""
-    lines = [str(row.asDict()) for row in rows.take(PREVIEW_ROWS)]
-    logger.info("first rows of %s:\n%s", name, "\n".join(lines))
+    """Log the first few rows of an output, as they stand in its files."""
+    records = rows.select(F.to_json(F.struct("*"))).take(PREVIEW_ROWS)
+    logger.info("first rows of %s:\n%s", name, "\n".join(record for (record,) in records))

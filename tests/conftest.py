@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from starsift.session import build_session, session_settings
+from starsift.sources.workspace import clear_work_folders
 from tests import made_up
 from tests.support import write_tables
 
@@ -23,7 +24,8 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    clear_work_folders(session)
 
 
 @pytest.fixture

@@ -42,7 +42,10 @@ def test_inference_sorts_fields_and_keeps_malformed_lines(spark, tmp_path):
 
 
 def session_on(master: str, settings: dict) -> SimpleNamespace:
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=str)
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
@@ -54,7 +57,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_local_session_gets_a_folder_of_its_own():
-    assert Path(workspace.shared_folder(session_on("local[2]", {}))).is_dir()
+    local = session_on("local[2]", {})
+    folder = workspace.shared_folder(local)
+    assert Path(folder).is_dir() and workspace.shared_folder(local) == folder
 
 
 def test_clearing_removes_only_this_process_own_folder(spark):
