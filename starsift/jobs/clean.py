@@ -19,7 +19,7 @@ from starsift.operators.reshape import labelled, union_all
 from starsift.parallel import run_each
 from starsift.plans.recipes import COMPATIBLE_RECIPES, RECIPES
 from starsift.quality import audits
-from starsift.schemas import DATASET_SCHEMAS
+from starsift.schemas import DATASET_SCHEMAS, SIGNUP_COLUMN
 from starsift.session import cached
 from starsift.sources.json_lines import RawFiles, read_json, store_json
 from starsift.sources.outputs import OutputFolder
@@ -59,6 +59,7 @@ def run_clean_job(
         # The audit and the cleaning share one parse of the input and one shuffle.
         with cached(count_copies(raw)) as counted:
             cleaned = recipe.tidy(counted.drop(COPIES) if recipe.drops_repeats else raw)
+            cleaned = cleaned.withColumnRenamed(SIGNUP_COLUMN, inputs.signup_field)
             if written:
                 output.write(dataset, cleaned)
             if written or output.needs(spark, audit_name):

@@ -74,16 +74,14 @@ def distinct_lists(rows: DataFrame, column: str) -> DataFrame:
     The pieces go their own ways in the shuffle that removes repeats, so no task unpacks a whole
     long list.
     """
-    if rows.isStreaming:
-        return drop_repeats(rows)
     is_long = F.octet_length(column) > LONG_LIST_BYTES
     cut = F.regexp_extract_all(F.concat(column, F.lit(",")), F.lit(_PIECE))
     pieces = rows.select(
         *(name for name in rows.columns if name != column),
-        F.when(is_long, F.sha2(column, 256)).alias(_DIGEST),
+        F.when(is_long, F.sha2(column, 256)).alias("_list"),
         F.posexplode(F.when(is_long, cut).otherwise(F.array(column))).alias("_piece", column),
     )
-    return pieces.distinct().select(*rows.columns)
+    return drop_repeats(pieces).select(*rows.columns)
 
 
 def digest_texts(rows: DataFrame, *columns: str) -> DataFrame:

@@ -16,6 +16,7 @@ from starsift.operators.reshape import union_all
 from starsift.operators.skew import lookup_join
 from starsift.sources.workspace import materialize
 
+# Following a link costs a join of the nodes, far less than another pass over the edges.
 STEPS_PER_PASS = 3
 # Were all nodes to move at once, neighbours would keep swapping communities.
 MOVING_PERCENT = 70
@@ -63,7 +64,7 @@ def _follow(nodes: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each linked node, where a few steps lead that each go to the first in a random order."""
+    """Where each linked node ends up by stepping to its first neighbour in a random order."""
     src_rank, dst_rank = (F.xxhash64(end, F.lit(seed)) for end in ("src", "dst"))
     earlier = F.when(dst_rank < src_rank, F.col("dst")).otherwise(F.col("src"))
     first = F.min_by(earlier, F.least(src_rank, dst_rank))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_of
-from starsift.operators.dedupe import drop_repeats
+from starsift.operators.dedupe import distinct_lists, drop_repeats
 from starsift.operators.reshape import explode_counted, labelled, union_all
 from starsift.operators.sketches import frequent_values
 from starsift.operators.skew import repeat_rows, salted_join
@@ -36,7 +36,7 @@ def _day_key() -> Column:
 
 
 def hot_business_days(checkins: DataFrame, tips: DataFrame) -> DataFrame:
-    """The few keys that hold an outsized share of either side, from the rows present so far."""
+    """The keys, a few hundred at most, that hold an outsized share of either side so far."""
     tip_days = identified(tips, "business_id").withColumn("day", day_of("date"))
     keys = union_all(
         labelled(rows.select(_day_key().alias("value")), side=side)
@@ -55,7 +55,7 @@ def checkin_tip_matches(
     """
     hot = [key for (key,) in store_once(hot_days, folder, "hot_days").collect()]
     matches = salted_join(
-        _visits_per_list(drop_repeats(checkins)),
+        _visits_per_list(distinct_lists(checkins, "date")),
         dated_posts(tips, "business_id", "user_id", "text"),
         _BUSINESS_DAY,
         salts=F.when(_day_key().isin(hot), SALTS).otherwise(1),

@@ -147,7 +147,15 @@ def test_undeclared_attributes_and_another_signup_field(spark, cafes, tmp_path,
     cleaned = run_clean_job(spark, inputs, OutputFolder(str(out)))
     found = cleaned["business"].rows.select("Dogs", "`a.b`", "Holiday")
     assert_rows(found, [("true", "x", "NA"), ("NA", "NA", "9:0-12:0")])
-    assert_rows(cleaned["user"].rows.select("member_since"), [("2015-06-01",)])
+    assert_rows(cleaned["user"].rows.select("joined"), [("2015-06-01",)])
+
+
+def test_discovery_copes_with_businesses_without_any_members(spark, cafes, tmp_path, out):
+    bare = write_json_lines(tmp_path / "b.json", [{"name": "a", "hours": {}}, {"name": "b"}])
+    inputs = replace(cafes, business=bare, discover_fields=True)
+    cleaned = run_clean_job(spark, inputs, OutputFolder(str(out)))["business"]
+    assert_rows(cleaned.rows.select("name"), [("a",), ("b",)])
+    assert (cleaned.audit["null_hours"], cleaned.audit["null_attributes"]) == (1, 2)
 
 
 def test_a_clashing_attribute_is_refused(spark, cafes, tmp_path, out):
