@@ -76,9 +76,10 @@ def distinct_lists(rows: DataFrame, column: str) -> DataFrame:
     """
     is_long = F.octet_length(column) > LONG_LIST_BYTES
     cut = F.regexp_extract_all(F.concat(column, F.lit(",")), F.lit(_PIECE))
-    pieces = rows.select(
+    # In the same select as the explode, the whole list would be digested again for every piece.
+    pieces = rows.withColumn("_list", F.when(is_long, F.sha2(column, 256))).select(
         *(name for name in rows.columns if name != column),
-        F.when(is_long, F.sha2(column, 256)).alias("_list"),
+        "_list",
         F.posexplode(F.when(is_long, cut).otherwise(F.array(column))).alias("_piece", column),
     )
     return drop_repeats(pieces).select(*rows.columns)

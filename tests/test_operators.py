@@ -46,6 +46,12 @@ def test_a_long_list_is_unpacked_whole_and_by_many_tasks(spark, spread_out):
     assert largest_task_share(unpacked) < 0.25
 
 
+def test_a_long_list_is_digested_before_it_is_cut(spark):
+    lists = spark.range(3).select(F.col("id").cast("string").alias("items"))
+    above_the_cut, _, below = final_plan(distinct_lists(lists, "items")).partition("Generate")
+    assert "sha2" in below and "sha2" not in above_the_cut
+
+
 def test_rounding_goes_by_the_written_decimals(spark):
     numbers = frame(spark, "x double", zip([1.005, -75.125, 2.675, -0.001, NAN, None]))
     assert_rows(round_columns(numbers, "x"), zip([1.01, -75.13, 2.68, 0.0, NAN, None]))
