@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import list_labels, words
 from starsift.models.holdout import FOLDS, fold_of
-from starsift.operators.reshape import union_all
-from starsift.operators.skew import lookup_join, with_group_totals
+from starsift.operators.reshape import labelled, union_all
+from starsift.operators.skew import lookup_join
 from starsift.plans.activity import distinct_posts, identified
 from starsift.sources.workspace import materialize
 
@@ -25,23 +25,24 @@ _FAINT_VOTE = 1e-9
 _TERM = ["source", "word"]
 
 
-def _terms(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The words of each business's names and reviews, weighted by the share that use them."""
+def _word_counts(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per business and word, how many of its names and of its review texts use the word."""
     names = identified(businesses, "business_id").select("business_id", "name").distinct()
     sources = {"name": names, "text": distinct_posts(reviews, "business_id", "text")}
     uses = union_all(
-        rows.select("business_id", F.lit(source).alias("source"), words(source).alias("words"))
+        labelled(rows.select("business_id", words(source).alias("words")), source=source)
         for source, rows in sources.items()
     )
     word = F.explode(F.array_union(F.coalesce("words", F.array()), F.lit([_ANY_WORD])))
-    counts = uses.withColumn("word", word).groupBy("business_id", *_TERM).count()
-    per_source = ["business_id", "source"]
-    return with_group_totals(materialize(counts, "uses"), per_source, texts=F.max("count")).select(
-        "business_id",
-        fold_of("business_id").alias("fold"),
-        *_TERM,
-        (F.col("count") / F.col("texts")).alias("weight"),
-    )
+    return uses.withColumn("word", word).groupBy("business_id", *_TERM).count()
+
+
+def _terms(counts: DataFrame, folds: DataFrame) -> DataFrame:
+    """The counted words with their business's fold, weighted by the share of texts using them."""
+    totals = counts.groupBy("business_id", "source").agg(F.max("count").alias("texts"))
+    terms = lookup_join(counts, totals.join(folds, "business_id"), ["business_id", "source"])
+    weight = (F.col("count") / F.col("texts")).alias("weight")
+    return terms.select("business_id", "fold", *_TERM, weight)
 
 
 def _evidence(terms: DataFrame, labels: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def _evidence(terms: DataFrame, labels: DataFrame) -> DataFrame:
     The row with a null category has the term's weight in all labelled businesses.
     """
     counted_under = union_all([labels, labels.select("business_id").distinct()])
-    outside = (F.sum(F.when(F.col("fold") != fold, F.col("weight"))) for fold in range(FOLDS))
+    outside = (F.sum(F.when(F.col("fold") != fold, F.col("weight"))) for fold in range(FOLDS + 1))
     return (
         lookup_join(terms, counted_under, "business_id")
         .groupBy(*_TERM, "category")
@@ -82,7 +83,11 @@ def impute_categories(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     listed = identified(businesses, "business_id").select(
         "business_id", F.explode_outer(list_labels("categories")).alias("category")
     )
-    terms = _terms(businesses, reviews)
+    known = listed.groupBy("business_id").agg((F.count("category") > 0).alias("has_categories"))
+    # Businesses without categories form one more fold, and so learn from all that have some.
+    fold = F.when(F.col("has_categories"), fold_of("business_id")).otherwise(FOLDS)
+    counts = materialize(_word_counts(businesses, reviews), "word_counts")
+    terms = _terms(counts, known.withColumn("fold", fold))
     evidence = materialize(_evidence(terms, listed.dropna().distinct()), "evidence")
     winners = (
         lookup_join(terms, _votes(evidence), ["fold", *_TERM])
@@ -91,5 +96,4 @@ def impute_categories(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
         .groupBy("business_id")
         .agg(F.max_by("category", F.struct("votes", "category")).alias("predicted_category"))
     )
-    known = listed.groupBy("business_id").agg((F.count("category") > 0).alias("has_categories"))
     return known.join(winners, "business_id", "left")

@@ -1,7 +1,7 @@
 """Finding and removing fully equal rows.
 
 Comparing whole rows would send every review text through a shuffle. Where a column is needed only
-to tell rows apart, its SHA-256 digest travels instead. Copies collapse in the task that reads them,
+to tell rows apart, a SHA-256 digest travels instead. Copies collapse in the task that reads them,
 however many there are.
 """
 
@@ -16,6 +16,8 @@ from pyspark.sql.types import AtomicType, DoubleType, FloatType, StructField
 from starsift.operators.reshape import quoted
 
 COPIES = "copies"
+# Among a trillion rows, the chance that any two share a digest of this length is about 1e-15.
+DIGEST_BYTES = 16
 LONG_LIST_BYTES = 2**16
 
 _DIGEST = "_digest"
@@ -36,9 +38,9 @@ def _unambiguous_text(field: StructField) -> str:
 
 
 def digest(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """32 bytes that are equal for two rows just when the columns are, nulls being equal."""
+    """Bytes that are equal for two rows just when the columns are, nulls being equal."""
     texts = ", ".join(_unambiguous_text(rows.schema[column]) for column in columns)
-    return F.expr(f"unhex(sha2(concat({texts}), 256))")
+    return F.expr(f"unhex(left(sha2(concat({texts}), 256), {2 * DIGEST_BYTES}))")
 
 
 def _thin_out(marked: DataFrame) -> DataFrame:
@@ -55,8 +57,8 @@ def _thin_out(marked: DataFrame) -> DataFrame:
 def drop_repeats(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct whole row, reduced to the ``keep`` columns (default: all).
 
-    Rows that differ only outside ``keep`` all stay. On a stream the state is one 32-byte digest
-    per distinct row, kept for good, because a repeat may arrive at any later time.
+    Rows that differ only outside ``keep`` all stay. On a stream the state is one digest per
+    distinct row, kept for good, because a repeat may arrive at any later time.
     """
     keep = list(keep or rows.columns)
     if rows.isStreaming:
@@ -87,8 +89,9 @@ def distinct_lists(rows: DataFrame, column: str) -> DataFrame:
 
 def digest_texts(rows: DataFrame, *columns: str) -> DataFrame:
     """Replace long texts, where present, by digests that are equal or null just when they are."""
+    present = (name for name in columns if name in rows.columns)
     return rows.withColumns(
-        {column: F.sha2(column, 256) for column in columns if column in rows.columns}
+        {name: F.substring(F.sha2(name, 256), 1, 2 * DIGEST_BYTES) for name in present}
     )
 
 

@@ -6,6 +6,7 @@ what the table does. Reading applies the changes to the last snapshot, and a new
 when they have piled up. One writer at a time is assumed.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,9 +21,12 @@ from starsift.sources.tables import write_table
 MAX_PENDING_MERGES = 50
 MAX_PENDING_SHARE = 0.5
 
+_PART_NAME = re.compile(r"(?P<step>\d+)_.+_(?P<kind>snapshot|changes)")
+
 
 class _Part(NamedTuple):
     step: int
+    kind: str
     path: str
 
 
@@ -66,9 +70,8 @@ class StoredTable:
 
     def changes(self, step: int) -> DataFrame:
         """The rows that a step after the first merged in."""
-        paths = [part.path for part in self._all_parts() if part.step == step]
-        merged = [path for path in paths if path.endswith("changes")]
-        return self._scan([path for path in merged if files.is_finished(self.spark, path)])
+        tries = [part.path for part in self._all_parts() if part[:2] == (step, "changes")]
+        return self._scan([path for path in tries if files.is_finished(self.spark, path)])
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current table no longer needs. Clearing them is left to its owner."""
@@ -76,15 +79,18 @@ class StoredTable:
         return [part.path for part in self._all_parts() if part.step < oldest_needed]
 
     def _all_parts(self) -> list[_Part]:
-        names = files.children(self.spark, self.folder)
-        return [_Part(int(name.partition("_")[0]), files.join(self.folder, name)) for name in names]
+        return [
+            _Part(int(match["step"]), match["kind"], files.join(self.folder, name))
+            for name in files.children(self.spark, self.folder)
+            if (match := _PART_NAME.fullmatch(name))
+        ]
 
     def _parts(self, step: int | None = None) -> list[_Part]:
         """The newest finished snapshot up to a step, followed by the finished changes after it."""
         later = []
         for part in reversed(self._all_parts()):
             if (step is None or part.step <= step) and files.is_finished(self.spark, part.path):
-                if part.path.endswith("snapshot"):
+                if part.kind == "snapshot":
                     return [part, *(change for change in later if change.step > part.step)]
                 later.insert(0, part)
         return []

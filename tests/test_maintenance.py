@@ -51,6 +51,7 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, counts):
         counts.merge(rows.repartition(2).withColumn("n", F.raise_error("lost").cast("long")))
     unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(f"{counts.folder}/0000000001_stopped_changes")
+    Path(counts.folder, "notes.txt").touch()
     assert_rows(counts.read(), [("a", 1)])
 
     counts.merge(rows)

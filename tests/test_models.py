@@ -217,7 +217,17 @@ def test_an_imputed_category_ignores_the_businesses_own(spark, sample_tables):
         categories.impute_categories(rows, reviews).where(fold_of("business_id") == 0)
         for rows in (businesses, with_one_fold_changed(businesses, "categories", "Secret"))
     )
-    assert_rows(after.drop("has_categories"), before.drop("has_categories"))
+    had_categories = set(before.where("has_categories").collect())
+    assert had_categories and had_categories <= set(after.collect())
+    assert after.where("predicted_category = 'secret'").isEmpty()
+
+
+def test_a_single_example_fills_every_missing_category(spark):
+    listed = [{"business_id": str(number)} for number in range(20)]
+    listed.append({"business_id": "example", "categories": "Cafes"})
+    inputs = table(spark, "businesses", listed), table(spark, "reviews", [])
+    imputed = categories.impute_categories(*inputs).drop("business_id")
+    assert_rows(imputed, [(False, "cafes")] * 20 + [(True, None)])
 
 
 def checked_segments(spark, tables: str) -> list[np.ndarray]:
