@@ -48,6 +48,16 @@ def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_arriving(spark, table_path(folder, f"{{{table}}}"), TABLE_SCHEMAS[table], "parquet")
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings to start a stream with; whatever the session has chosen itself stands."""
+    defaults = dict(_STATE_DEFAULTS)
+    # Adaptive execution cannot size the partitions of state, so each core gets one. An elastic
+    # cluster's cores at the start say nothing about its size.
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()}
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream with its sink. ``result`` reads what the sink holds at the time."""
@@ -71,8 +81,7 @@ class StreamJob:
         return self.result()
 
     def _start(self, **trigger: object) -> StreamingQuery:
-        chosen = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-        with session_settings(self.spark, chosen):
+        with session_settings(self.spark, _state_settings(self.spark)):
             progress = files.join(self.folder, "progress")
             return self.writer.trigger(**trigger).start(checkpointLocation=progress)
 
