@@ -13,8 +13,9 @@ from starsift.jobs.report import run_report_job
 from starsift.parallel import StepsFailed
 from starsift.schemas import DATASET_SCHEMAS, SIGNUP_COLUMN
 from starsift.session import build_session
-from starsift.sources.json_lines import RawFiles, write_json
-from starsift.sources.outputs import OutputFolder
+from starsift.sources.json_lines import write_json
+from starsift.sources.outputs import ModeMismatchError, OutputFolder
+from starsift.sources.raw_files import RawFiles
 from starsift.sources.tables import write_table
 from starsift.sources.workspace import clear_work_folders
 
@@ -39,9 +40,6 @@ def _parser() -> argparse.ArgumentParser:
     clean = commands.add_parser("clean", help="audit and clean the five raw datasets")
     _add_job_arguments(clean)
     clean.add_argument("--compatible", action="store_true", help="write the older outputs")
-    clean.add_argument(
-        "--discover-fields", action="store_true", help="keep undeclared attributes and hours too"
-    )
     _add_job_arguments(commands.add_parser("report", help="write the three check-in reports"))
 
     query = commands.add_parser("query", help="run a named query on a folder of Parquet tables")
@@ -56,14 +54,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    is_cleaning = options.command == "clean"
-    inputs = RawFiles(
-        *(getattr(options, dataset) for dataset in DATASET_SCHEMAS),
-        signup_field=options.signup_field,
-        discover_fields=is_cleaning and options.discover_fields,
-    )
+    paths = (getattr(options, dataset) for dataset in DATASET_SCHEMAS)
+    inputs = RawFiles(*paths, signup_field=options.signup_field)
     output = OutputFolder(options.output, options.overwrite, options.single_file)
-    if is_cleaning:
+    if options.command == "clean":
         run_clean_job(spark, inputs, output, options.compatible)
     else:
         run_report_job(spark, inputs, output)
@@ -104,7 +98,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     run = _run_query if options.command == "query" else _run_job
     try:
         run(build_session(f"starsift {options.command}"), options)
-    except StepsFailed as error:
+    except (StepsFailed, ModeMismatchError) as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -4,16 +4,22 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, VariantType
+from pyspark.sql.types import StructField, StructType, VariantType
 
-from starsift.functions.json_text import json_string, json_type, parse_object
-from starsift.operators.nested import member_names, parse_sections, require_distinct_names
-from starsift.operators.reshape import quoted
+from starsift.functions.json_text import (
+    is_json_object,
+    json_string,
+    json_type,
+    parse_object,
+    read_verbatim,
+)
+from starsift.operators.nested import member_cells, require_distinct_names, section_maps
 from starsift.schemas import BUSINESS, NESTED_COLUMNS
-from starsift.session import cached
+from starsift.sources import files
 from starsift.sources.tables import store_table
+from starsift.sources.workspace import materialize
 
-_CELLS = "array<struct<section:string,field:string,value:string>>"
+GROUP_COLUMNS = 500
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
@@ -43,41 +49,37 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
 
 class FlatTable(NamedTuple):
-    """Flattened businesses, with the discovered columns of each section."""
+    """Flattened businesses, as groups of columns that join on ``line_id``, and in long form."""
 
-    rows: DataFrame
-    fields: dict[str, list[str]]
+    column_groups: list[DataFrame]
+    filled_cells: DataFrame
 
-    def filled_cells(self) -> DataFrame:
-        """The table in long form, whose schema does not depend on the data."""
-        cells = [
-            F.struct(F.lit(section), F.lit(name), F.col(quoted(name)).alias("value"))
-            for section, names in self.fields.items()
-            for name in names
-        ]
-        listed = F.inline(F.array(*cells).cast(_CELLS))
-        return self.rows.select("line_id", "business_id", listed).where(F.isnotnull("value"))
 
-
-def flatten_businesses(lines: DataFrame, folder: str) -> FlatTable:
+def flatten_businesses(
+    lines: DataFrame, folder: str, group_columns: int = GROUP_COLUMNS
+) -> FlatTable:
     """Write one row per business object, with a column for every member of attributes and hours.
 
+    ``columns-0`` in the folder has the declared fields and the first ``group_columns`` members.
+    However many more there are, they follow in ``columns-1`` and so on, beside ``line_id``.
     Raises ``ColumnClashError`` before writing if two columns would share a name.
     """
     declared = [field for field in BUSINESS if field.name not in ("business_id", *NESTED_COLUMNS)]
-    parsed = parse_sections(
-        F.col("raw_line"), NESTED_COLUMNS, [StructField("business_id", VariantType()), *declared]
-    )
-    # Unpacking a list of no or one record drops unreadable lines without parsing twice.
-    records = (
-        lines.where(F.col("dataset") == "business")
-        .select("line_id", F.inline(F.array_compact(F.array(parsed))))
-        .withColumn("business_id", F.lower(json_string(F.col("business_id"))))
+    fields = [StructField("business_id", VariantType()), *declared, *section_maps(NESTED_COLUMNS)]
+    records = materialize(
+        lines.where((F.col("dataset") == "business") & is_json_object("raw_line"))
+        .select("line_id", F.inline(F.array(read_verbatim("raw_line", StructType(fields)))))
+        .withColumn("business_id", F.lower(json_string(F.col("business_id")))),
+        "records",
     )
-    with cached(records):
-        plain = records.drop(*NESTED_COLUMNS).columns
-        fields = member_names(records, NESTED_COLUMNS)
-        members = [(section, name) for section, names in fields.items() for name in names]
-        require_distinct_names([*plain, *(name for _, name in members)])
-        columns = (F.col(section)[name].alias(name) for section, name in members)
-        return FlatTable(store_table(records.select(*plain, *columns), folder), fields)
+    plain = records.drop(*NESTED_COLUMNS).columns
+    cells = member_cells(records, ["line_id", "business_id"], NESTED_COLUMNS)
+    members = sorted(cells.select("section", "field").distinct().collect())
+    require_distinct_names([*plain, *(name for _, name in members)])
+    groups = []
+    for start in range(0, max(len(members), 1), group_columns):
+        own = members[start : start + group_columns]
+        columns = (F.col(section)[name].alias(name) for section, name in own)
+        group = records.select(*(["line_id"] if groups else plain), *columns)
+        groups.append(store_table(group, files.join(folder, f"columns-{len(groups)}")))
+    return FlatTable(groups, cells.where(F.isnotnull("value")))

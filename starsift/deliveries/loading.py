@@ -8,8 +8,8 @@ from starsift.functions.json_text import (
     flagging_mistypes,
     is_blank,
     is_json_object,
-    parse_object,
-    read_members,
+    read_typed,
+    read_verbatim,
 )
 from starsift.parallel import run_each
 from starsift.schemas import DATASET_SCHEMAS, DATASET_TABLES
@@ -30,9 +30,10 @@ def read_lines(lines: DataFrame, dataset: str) -> DataFrame:
         .when(record[MISTYPED].isNotNull(), "mistyped")
         .otherwise("ok")
     )
+    parsed = read_verbatim("raw_line", flagging_mistypes(schema))
     return (
         lines.where((F.col("dataset") == dataset) & ~is_blank("raw_line"))
-        .withColumn("record", parse_object("raw_line", flagging_mistypes(schema)))
+        .withColumn("record", F.when(is_json_object("raw_line"), parsed))
         .select("line_id", status.alias("status"), "record.*")
         .drop(MISTYPED)
     )
@@ -41,9 +42,9 @@ def read_lines(lines: DataFrame, dataset: str) -> DataFrame:
 def load_delivery(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write the five typed tables, a ``quarantine`` and an ``account``; return them by name.
 
-    The result is a folder of tables like those that all queries read. The quarantine holds, as they
-    came, the lines that are no JSON object or belong to no dataset. The account says for each
-    delivered file where its lines went.
+    The result is a folder of tables like those that all queries read, with null for a field that is
+    missing or of the wrong type. The quarantine holds, as they came, the lines that are no JSON
+    object or belong to no dataset. The account says for each delivered file where its lines went.
     """
     fate, dataset = F.col("fate"), F.col("dataset")
     loadable = dataset.isin(*DATASET_SCHEMAS) & is_json_object("raw_line")
@@ -51,7 +52,7 @@ def load_delivery(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     with cached(lines.withColumn("fate", verdict.otherwise("quarantined"))) as judged:
         outputs = {
             DATASET_TABLES[name]: judged.where((dataset == name) & (fate == "loaded"))
-            .select(read_members("raw_line", schema).alias("record"))
+            .select(read_typed("raw_line", schema).alias("record"))
             .select("record.*")
             for name, schema in DATASET_SCHEMAS.items()
         }

@@ -22,7 +22,7 @@ def flatten_business_lines(spark: SparkSession, tables: str, store: str | None =
     """Write businesses with a column for every attribute and weekday found, and list the cells."""
     lines = read_table(spark, tables, "json_lines")
     flat = discovery.flatten_businesses(lines, store or work_folder(spark, "flat_businesses"))
-    return flat.filled_cells()
+    return flat.filled_cells
 
 
 def infer_json_schemas(spark: SparkSession, tables: str) -> DataFrame:

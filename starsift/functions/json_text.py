@@ -1,8 +1,12 @@
 """Strict reading of JSON texts with Spark's own parser."""
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
 
 MISTYPED = "_mistyped"
 
@@ -10,7 +14,14 @@ MISTYPED = "_mistyped"
 # of visits, for a malformed record.
 ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
-_STRICT = {**ANY_LENGTH, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT = {**ANY_LENGTH, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Many writers put NaN and Infinity into their files unquoted.
+WITH_NAN = {**STRICT, "allowNonNumericNumbers": "true"}
+
+# All that comes before the next number outside any string, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-(?!\d))*+)([\d.eE+-]++)'
+# How the parser prints numbers that it may have respelled, and values that may hold such numbers.
+_RESPELLED = r'^(?:\[|\{"|(?:0|-?\d+\.[\dE-]+|"-?Infinity")\z)'
 
 
 def is_blank(text: Column | str) -> Column:
@@ -18,7 +29,7 @@ def is_blank(text: Column | str) -> Column:
     return F.trim(text) == ""
 
 
-def is_json_object(text: Column | str) -> Column:
+def is_json_object(text: Column | str, dialect: dict[str, str] = STRICT) -> Column:
     """Whether the whole text is one valid JSON object; never null.
 
     Spark stops parsing after the first value and ignores what trails it. The text is therefore
@@ -27,18 +38,82 @@ def is_json_object(text: Column | str) -> Column:
     """
     mark = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(',{"mark":'), mark, F.lit("}]"))
-    elements = F.from_json(wrapped, "array<struct<mark:string>>", _STRICT)
+    elements = F.from_json(wrapped, "array<struct<mark:string>>", dialect)
     is_mark = F.transform(elements, lambda e: F.when(e.isNotNull(), e["mark"].eqNullSafe(mark)))
     return is_mark.eqNullSafe(F.array(F.lit(False), F.lit(True)))
 
 
-def read_members(text: Column | str, schema: StructType | str) -> Column:
+def read_members(
+    text: Column | str, schema: StructType | str, dialect: dict[str, str] = STRICT
+) -> Column:
     """A JSON object as a struct or map.
 
     A member of the wrong type gives null and leaves the others intact. String fields take any
-    value, as its JSON text.
+    value as JSON text, in which numbers may be respelled; see ``read_verbatim``.
+    """
+    return F.from_json(text, schema, {**dialect, "columnNameOfCorruptRecord": MISTYPED})
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def _rebuilt(record: Column, kind: StructType, member: Callable[[StructField], Column]) -> Column:
+    return F.when(record.isNotNull(), F.struct(*(member(f).alias(f.name) for f in kind)))
+
+
+def _may_be_respelled(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return reduce(or_, (_may_be_respelled(value[f.name], f.dataType) for f in kind))
+    if isinstance(kind, MapType):
+        return F.exists(F.map_values(value), lambda own: _may_be_respelled(own, kind.valueType))
+    return value.rlike(_RESPELLED) if isinstance(kind, StringType) else F.lit(False)
+
+
+def read_verbatim(
+    text: Column | str, schema: StructType, dialect: dict[str, str] = STRICT
+) -> Column:
+    """``read_members``, with numbers in string fields spelled as in the text: 1.50 stays 1.50.
+
+    The few texts concerned are parsed again with every number quoted between marks that hold the
+    text's hash. String fields come from that reading, without the marks and their quotes.
     """
-    return F.from_json(text, schema, {**_STRICT, "columnNameOfCorruptRecord": MISTYPED})
+    mark = F.concat(F.lit("<"), F.hex(F.xxhash64(text)), F.lit(">"))
+    quoting = F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"'))
+    traces = (F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"')), mark)
+    second = read_members(F.regexp_replace(text, _UP_TO_NUMBER, quoting), schema, dialect)
+
+    def merge(value: Column, quoted: Column, kind: DataType) -> Column:
+        if isinstance(kind, StructType):
+            return _rebuilt(value, kind, lambda f: merge(value[f.name], quoted[f.name], f.dataType))
+        if isinstance(kind, MapType):
+            return F.map_zip_with(value, quoted, lambda _, a, b: merge(a, b, kind.valueType))
+        if isinstance(kind, StringType):
+            return F.when(value.isNotNull(), reduce(F.replace, traces, quoted))
+        return value
+
+    def mend(first: Column) -> Column:
+        mended = _given(second, lambda quoted: merge(first, quoted, schema))
+        return F.when(_may_be_respelled(first, schema), mended).otherwise(first)
+
+    return _given(read_members(text, schema, dialect), mend)
+
+
+def read_typed(text: Column | str, schema: StructType) -> Column:
+    """``read_members``, except that string fields too give null for a value of another type."""
+
+    def loosened(kind: DataType) -> DataType:
+        if isinstance(kind, StructType):
+            return StructType([StructField(f.name, loosened(f.dataType)) for f in kind])
+        return VariantType() if isinstance(kind, StringType) else kind
+
+    def tightened(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, StructType):
+            return _rebuilt(value, kind, lambda f: tightened(value[f.name], f.dataType))
+        return json_string(value) if isinstance(kind, StringType) else value
+
+    return _given(read_members(text, loosened(schema)), lambda record: tightened(record, schema))
 
 
 def parse_object(text: Column | str, schema: StructType | str) -> Column:

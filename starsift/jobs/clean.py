@@ -1,28 +1,27 @@
 """The cleaning job: audit and clean the five raw datasets.
 
-The output folder gets one subfolder per dataset and, under ``audits``, each dataset's check
-results. No check removes a row or stops the job. A rerun keeps what is finished without reading its
-input again, which is also how the job is restarted after a stop.
+The output folder gets one subfolder per dataset, each dataset's check results under ``audits``, and
+any lines that are no JSON object under ``broken_lines``. Undeclared fields are kept. No check
+removes a row or stops the job. A rerun keeps what is finished without reading its input again,
+which is also how the job is restarted after a stop.
 """
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs.preview import log_preview
-from starsift.operators.checks import CHECK_SCHEMA
-from starsift.operators.dedupe import COPIES, count_copies
-from starsift.operators.reshape import labelled, union_all
+from starsift.operators.reshape import labelled, literal_rows, union_all
 from starsift.parallel import run_each
 from starsift.plans.recipes import COMPATIBLE_RECIPES, RECIPES
 from starsift.quality import audits
-from starsift.schemas import DATASET_SCHEMAS, SIGNUP_COLUMN
-from starsift.session import cached
-from starsift.sources.json_lines import RawFiles, read_json, store_json
+from starsift.sources import files
+from starsift.sources.json_lines import store_json, write_json
 from starsift.sources.outputs import OutputFolder
+from starsift.sources.raw_files import RawDataset, RawFiles, read_dataset, signup_trade
 
 logger = logging.getLogger(__name__)
 
@@ -42,41 +41,61 @@ def run_clean_job(
     """Audit, clean and write all five datasets, logging each audit and a few cleaned rows.
 
     ``compatible`` writes the outputs that older consumers expect; see ``COMPATIBLE_RECIPES``.
-    Raises ``StepsFailed`` after the other datasets are done if some could not be written.
+    Raises ``ModeMismatchError`` at once if that would mix both kinds in the folder, and
+    ``StepsFailed`` after the other datasets are done if some could not be written.
     """
     recipes = COMPATIBLE_RECIPES if compatible else RECIPES
+    output = replace(output, mode="compatible" if compatible else "default")
+    output.require_one_mode(spark, recipes)
     checks = {
         "business": audits.audit_businesses,
         "checkin": audits.audit_checkins,
         "review": audits.audit_reviews,
         "user": audits.audit_users,
-        "tip": lambda counted: audits.audit_tips(counted, inputs.read(spark, "user")),
+        "tip": lambda counted: audits.audit_tips(counted, inputs.user_ids(spark)),
     }
 
+    def write_audit(dataset: str, raw: RawDataset) -> None:
+        counted = audits.count_rows(dataset, raw.records)
+        results = audits.row_counts(counted).union(checks[dataset](counted))
+        audit = dict(results.collect()) | raw.findings
+        logger.info("audit of %s: %s", dataset, audit)
+        stored = literal_rows(spark, audit.items(), results.columns)
+        output.write(f"audits/{dataset}", stored)
+
+    def write_rows(dataset: str, raw: RawDataset) -> None:
+        broken = f"broken_lines/{dataset}"
+        if raw.findings["malformed_lines"] or files.exists(spark, output.path(broken)):
+            output.write(broken, raw.broken_lines.toDF("line"))
+        cleaned, traded = recipes[dataset](raw.records), signup_trade(dataset, inputs.signup_field)
+        output.write(dataset, cleaned.toDF(*(traded.get(name, name) for name in cleaned.columns)))
+
     def audit_and_clean(dataset: str) -> CleanedDataset:
-        raw, recipe, audit_name = inputs.read(spark, dataset), recipes[dataset], f"audits/{dataset}"
-        written = output.needs(spark, dataset)
-        # The audit and the cleaning share one parse of the input and one shuffle.
-        with cached(count_copies(raw)) as counted:
-            cleaned = recipe.tidy(counted.drop(COPIES) if recipe.drops_repeats else raw)
-            cleaned = cleaned.withColumnRenamed(SIGNUP_COLUMN, inputs.signup_field)
-            if written:
-                output.write(dataset, cleaned)
-            if written or output.needs(spark, audit_name):
-                output.write(audit_name, audits.row_counts(counted).union(checks[dataset](counted)))
-        audit = dict(output.read(spark, audit_name, CHECK_SCHEMA).collect())
-        rows = output.read(spark, dataset, cleaned.schema)
-        logger.info("%s %s; audit: %s", dataset, "written" if written else "kept", audit)
-        log_preview(dataset, rows)
-        return CleanedDataset(rows, audit, written)
+        written, audit_name = output.needs(spark, dataset), f"audits/{dataset}"
+        if written or output.needs(spark, audit_name):
+            raw = inputs.read(spark, dataset)
+            # Neither waits for the other, so a failed write still leaves its audit.
+            steps = {audit_name: write_audit} | ({dataset: write_rows} if written else {})
+            run_each(spark, steps, lambda name: steps[name](dataset, raw))
+        logger.info("%s %s", dataset, "written" if written else "kept")
+        log_preview(spark, output, dataset)
+        audit = dict(output.read(spark, audit_name).collect())
+        return CleanedDataset(output.read(spark, dataset), audit, written)
 
     return run_each(spark, recipes, audit_and_clean)
 
 
 def clean_dataset(spark: SparkSession, dataset: str, source: str, target: str) -> DataFrame:
-    """Clean one dataset's JSON Lines into a new folder, unaudited; return the rows written."""
-    raw = read_json(spark, source, DATASET_SCHEMAS[dataset])
-    return store_json(RECIPES[dataset](raw), target)
+    """Clean one dataset's JSON Lines into a new folder, unaudited; return the rows written.
+
+    Undeclared fields are kept, and any broken lines go to ``_broken_lines`` inside the folder.
+    """
+    raw = read_dataset(spark, dataset, source)
+    cleaned = store_json(RECIPES[dataset](raw.records), target)
+    if count := raw.findings["malformed_lines"]:
+        logger.warning("%s has %d broken lines", dataset, count)
+        write_json(raw.broken_lines.toDF("line"), files.join(target, "_broken_lines"))
+    return cleaned
 
 
 def describe_outputs(cleaned: Mapping[str, CleanedDataset]) -> DataFrame:

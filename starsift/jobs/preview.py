@@ -2,15 +2,22 @@
 
 import logging
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
+
+from starsift.sources import files
+from starsift.sources.outputs import OutputFolder
 
 PREVIEW_ROWS = 5
 
 logger = logging.getLogger(__name__)
 
 
-def log_preview(name: str, rows: DataFrame) -> None:
-    """Log the first few rows of an output, as they stand in its files."""
-    records = rows.select(F.to_json(F.struct("*"))).take(PREVIEW_ROWS)
-    logger.info("first rows of %s:\n%s", name, "\n".join(record for (record,) in records))
+def log_preview(spark: SparkSession, output: OutputFolder, name: str) -> None:
+    """Log the first lines of an output's first files, which head it if it is sorted."""
+    if not logger.isEnabledFor(logging.INFO):
+        return
+    folder, lines = output.path(name), []
+    for file in files.children(spark, folder):
+        if file.startswith("part-") and len(lines) < PREVIEW_ROWS:
+            lines += spark.read.text(files.join(folder, file)).take(PREVIEW_ROWS - len(lines))
+    logger.info("first rows of %s:\n%s", name, "\n".join(line for (line,) in lines))

@@ -15,8 +15,8 @@ from starsift.plans import reports
 from starsift.plans.prepared import register_views
 from starsift.schemas import DATASET_SCHEMAS
 from starsift.session import cached
-from starsift.sources.json_lines import RawFiles
 from starsift.sources.outputs import OutputFolder
+from starsift.sources.raw_files import RawFiles
 
 
 def run_report_job(
@@ -27,7 +27,7 @@ def run_report_job(
     Afterwards the prepared datasets can be queried with ``spark.sql``; see ``register_views``.
     Raises ``StepsFailed`` after the other reports are done if some could not be written.
     """
-    raw = {dataset: inputs.read(spark, dataset) for dataset in DATASET_SCHEMAS}
+    raw = run_each(spark, DATASET_SCHEMAS, lambda dataset: inputs.read(spark, dataset).records)
     register_views(raw)
     with (
         cached(reports.listing_weights(raw["business"], *reports.LISTING_DETAILS)) as listings,
@@ -49,9 +49,8 @@ def run_report_job(
         def write_report(name: str) -> DataFrame:
             if output.needs(spark, name):
                 output.write(name, planned[name])
-            stored = output.read(spark, name, planned[name].schema)
-            log_preview(name, stored.orderBy(*reports.report_order(stored)))
-            return stored
+            log_preview(spark, output, name)
+            return output.read(spark, name)
 
         return run_each(spark, planned, write_report)
 

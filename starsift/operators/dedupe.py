@@ -16,13 +16,14 @@ from pyspark.sql.types import AtomicType, DoubleType, FloatType, StructField
 from starsift.operators.reshape import quoted
 
 COPIES = "copies"
+PIECE = "_piece"
 # Among a trillion rows, the chance that any two share a digest of this length is about 1e-15.
 DIGEST_BYTES = 16
 LONG_LIST_BYTES = 2**16
 
 _DIGEST = "_digest"
 # Up to a thousand items of a comma-separated list, followed by a comma.
-_PIECE = "([^,]*+(?:,[^,]*+(?=,)){0,999}+),"
+_PIECE_ITEMS = "([^,]*+(?:,[^,]*+(?=,)){0,999}+),"
 
 
 def _unambiguous_text(field: StructField) -> str:
@@ -66,25 +67,29 @@ def drop_repeats(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFram
         return _thin_out(marked).dropDuplicates([_DIGEST]).drop(_DIGEST)
     others = [column for column in rows.columns if column not in keep]
     if not others:
-        return rows.select(*keep).distinct()
+        return rows.select(*map(quoted, keep)).distinct()
     return rows.select(*keep, digest(rows, others).alias(_DIGEST)).distinct().drop(_DIGEST)
 
 
-def distinct_lists(rows: DataFrame, column: str) -> DataFrame:
-    """The distinct rows, with a long comma-separated list cut into several rows of its items.
+def list_pieces(rows: DataFrame, column: str) -> DataFrame:
+    """The rows, with a long comma-separated list cut into several rows numbered in ``PIECE``.
 
-    The pieces go their own ways in the shuffle that removes repeats, so no task unpacks a whole
-    long list.
+    Two pieces are equal rows only if their whole rows were. They go their own ways in the next
+    shuffle, so no task unpacks a whole long list.
     """
     is_long = F.octet_length(column) > LONG_LIST_BYTES
-    cut = F.regexp_extract_all(F.concat(column, F.lit(",")), F.lit(_PIECE))
+    cut = F.regexp_extract_all(F.concat(column, F.lit(",")), F.lit(_PIECE_ITEMS))
     # In the same select as the explode, the whole list would be digested again for every piece.
-    pieces = rows.withColumn("_list", F.when(is_long, F.sha2(column, 256))).select(
-        *(name for name in rows.columns if name != column),
+    return rows.withColumn("_list", F.when(is_long, F.sha2(column, 256))).select(
+        *(quoted(name) for name in rows.columns if name != column),
         "_list",
-        F.posexplode(F.when(is_long, cut).otherwise(F.array(column))).alias("_piece", column),
+        F.posexplode(F.when(is_long, cut).otherwise(F.array(column))).alias(PIECE, column),
     )
-    return drop_repeats(pieces).select(*rows.columns)
+
+
+def distinct_lists(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct rows, with a long list as several rows of its items; see ``list_pieces``."""
+    return drop_repeats(list_pieces(rows, column)).select(*map(quoted, rows.columns))
 
 
 def digest_texts(rows: DataFrame, *columns: str) -> DataFrame:

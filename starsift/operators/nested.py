@@ -3,15 +3,12 @@
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType
+from pyspark.sql.types import MapType, StringType, StructField
 
-from starsift.functions.json_text import parse_object
 from starsift.operators.reshape import quoted
 
-MAX_DISCOVERED_COLUMNS = 10_000
-
 
 class ColumnClashError(ValueError):
     """Flattening would give two columns the same name."""
@@ -37,23 +34,12 @@ def flatten_structs(rows: DataFrame, *structs: str) -> DataFrame:
     return rows.select(*(value.alias(name) for name, value in columns))
 
 
-def parse_sections(
-    line: Column, sections: Sequence[str], others: Sequence[StructField] = ()
-) -> Column:
-    """A JSON line as a struct of the ``others`` and of one text-to-text map per section."""
-    maps = [StructField(section, MapType(StringType(), StringType())) for section in sections]
-    return parse_object(line, StructType([*others, *maps]))
-
+def section_maps(sections: Sequence[str]) -> list[StructField]:
+    """Fields that read JSON objects with unknown members as maps from text to text."""
+    return [StructField(section, MapType(StringType(), StringType())) for section in sections]
 
-def member_names(rows: DataFrame, sections: Sequence[str]) -> dict[str, list[str]]:
-    """The sorted keys that each of the map columns has in any row.
 
-    They are to become columns, so finding more than a table can have is an error.
-    """
-    keys = rows.unpivot([], list(sections), "section", "members").select(
-        "section", F.explode(F.map_keys("members")).alias("name")
-    )
-    found = keys.distinct().orderBy("name").take(MAX_DISCOVERED_COLUMNS + 1)
-    if len(found) > MAX_DISCOVERED_COLUMNS:
-        raise ValueError(f"more than {MAX_DISCOVERED_COLUMNS} different members to flatten")
-    return {section: [row.name for row in found if row.section == section] for section in sections}
+def member_cells(rows: DataFrame, keys: Sequence[str], sections: Sequence[str]) -> DataFrame:
+    """The map columns in long form: ``section``, ``field`` and ``value`` beside the keys."""
+    stacked = rows.unpivot(list(keys), list(sections), "section", "members")
+    return stacked.select(*keys, "section", F.explode("members").alias("field", "value"))

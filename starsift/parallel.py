@@ -27,7 +27,8 @@ def run_each(
 ) -> dict[Name, Result]:
     """Call ``step`` for all names at once, so small steps use the cores that large ones leave.
 
-    A failure stops no other step. All failures are raised together at the end.
+    A failure stops no other step. All failures, those of steps within steps included, are raised
+    together at the end.
     """
     inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(names)) as pool:
@@ -36,6 +37,8 @@ def run_each(
     for name, future in futures.items():
         try:
             results[name] = future.result()
+        except StepsFailed as nested:
+            failures |= nested.failures
         except Exception as error:
             logger.exception("%s failed", name)
             failures[name] = error

@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from starsift.operators.cleaning import to_days
-from starsift.operators.dedupe import distinct_lists, drop_repeats
-from starsift.plans.recipes import normalize_businesses, tidy_checkins, tidy_ids_and_texts
+from starsift.operators.dedupe import drop_repeats
+from starsift.plans.recipes import RECIPES, normalize_businesses, tidy_ids_and_texts
 from starsift.schemas import NESTED_COLUMNS
 
 
@@ -22,7 +22,7 @@ def prepare_businesses(businesses: DataFrame) -> DataFrame:
 
 def prepare_checkins(checkins: DataFrame) -> DataFrame:
     """One dated row per visit in the distinct raw rows."""
-    return tidy_checkins(distinct_lists(checkins, "date"))
+    return RECIPES["checkin"](checkins)
 
 
 def prepare_users(users: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

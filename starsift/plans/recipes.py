@@ -6,6 +6,7 @@ dropped for being invalid. The ``tidy_*`` functions are the row-wise steps that
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ from starsift.operators.cleaning import (
     round_columns,
     to_days,
 )
+from starsift.operators.dedupe import distinct_lists
 from starsift.operators.nested import flatten_structs
+from starsift.operators.reshape import quoted
 from starsift.schemas import MISSING_CATEGORY, NESTED_COLUMNS
 
 
@@ -39,7 +42,7 @@ def tidy_businesses(businesses: DataFrame) -> DataFrame:
     """Normalise, order the columns by name, flatten attributes and hours, and fill texts."""
     return (
         normalize_businesses(businesses)
-        .select(*sorted(businesses.columns))
+        .select(*map(quoted, sorted(businesses.columns)))
         .transform(flatten_structs, *NESTED_COLUMNS)
         .transform(fill_missing_texts)
     )
@@ -65,15 +68,15 @@ class Recipe:
     """The cleaning of one dataset; call it with the raw rows."""
 
     tidy: Callable[[DataFrame], DataFrame]
-    drops_repeats: bool = True
+    drop_repeats: Callable[[DataFrame], DataFrame] = methodcaller("distinct")
 
     def __call__(self, raw: DataFrame) -> DataFrame:
-        return self.tidy(raw.distinct() if self.drops_repeats else raw)
+        return self.tidy(self.drop_repeats(raw))
 
 
 RECIPES = {
     "business": Recipe(tidy_businesses),
-    "checkin": Recipe(tidy_checkins),
+    "checkin": Recipe(tidy_checkins, lambda checkins: distinct_lists(checkins, "date")),
     "review": Recipe(tidy_reviews),
     "user": Recipe(tidy_ids_and_texts),
     "tip": Recipe(tidy_ids_and_texts),
@@ -82,7 +85,7 @@ RECIPES = {
 # For consumers of the older outputs, which keep repeated businesses, only the first visit of each
 # list, and the case of review ids and tip authors.
 COMPATIBLE_RECIPES = {
-    "business": Recipe(tidy_businesses, drops_repeats=False),
+    "business": Recipe(tidy_businesses, drop_repeats=lambda businesses: businesses),
     "checkin": Recipe(lambda checkins: to_days(keep_first_item(checkins, "date"), "date")),
     "review": Recipe(lambda reviews: to_days(reviews, "date")),
     "user": RECIPES["user"],

@@ -1,8 +1,8 @@
 """The standing audit of each dataset, as (check_name, value) rows.
 
-Every audit takes the result of ``count_copies``: the distinct rows with their number of copies. One
-pass over it answers the checks on raw rows and those on distinct rows alike, and the cleaning job
-writes its output from the same grouping. Values are taken raw, so case and white space matter.
+Every audit takes the result of ``count_rows``: the distinct rows with their number of copies. One
+pass over it answers the checks on raw rows and those on distinct rows alike. Values are taken raw,
+so case and white space matter.
 """
 
 from pyspark.sql import DataFrame
@@ -18,11 +18,13 @@ from starsift.operators.checks import (
     null_counts,
     run_checks,
 )
-from starsift.operators.dedupe import COPIES
+from starsift.operators.dedupe import COPIES, PIECE, count_copies, digest, digest_texts, list_pieces
 from starsift.schemas import (
     BUSINESS,
     COMPLIMENTS,
+    DATASET_SCHEMAS,
     ID_COLUMNS,
+    LONG_TEXT_COLUMNS,
     MAX_ID_LENGTH,
     MAX_STATE_LENGTH,
     OPEN_FLAGS,
@@ -66,10 +68,23 @@ def _overlong_ids(*ids: str) -> Checks:
     return {"overlong_ids": count_where(is_overlong(ids, MAX_ID_LENGTH))}
 
 
+def count_rows(dataset: str, raw: DataFrame) -> DataFrame:
+    """The distinct rows with their ``copies``, as narrow as the audits allow.
+
+    Long texts and undeclared fields shrink to digests, and a long list of visits is in pieces.
+    """
+    declared = DATASET_SCHEMAS[dataset].names
+    if undeclared := [name for name in raw.columns if name not in declared]:
+        raw = raw.select(*declared, digest(raw, undeclared).alias("undeclared"))
+    narrow = digest_texts(raw, *LONG_TEXT_COLUMNS)
+    return count_copies(list_pieces(narrow, "date") if dataset == "checkin" else narrow)
+
+
 def row_counts(counted: DataFrame) -> DataFrame:
     """The numbers of raw and of distinct rows, for any dataset."""
-    raw_rows = F.coalesce(F.sum(COPIES), F.lit(0))
-    return run_checks(counted, {"rows_read": raw_rows, "rows_distinct": F.count("*")})
+    is_row = F.col(PIECE) == 0 if PIECE in counted.columns else F.lit(True)
+    checks = {"rows_read": count_where(is_row, F.col(COPIES)), "rows_distinct": count_where(is_row)}
+    return run_checks(counted, checks)
 
 
 def audit_businesses(counted: DataFrame) -> DataFrame:
@@ -90,9 +105,9 @@ def audit_businesses(counted: DataFrame) -> DataFrame:
 def audit_checkins(counted: DataFrame) -> DataFrame:
     """Repeats, id lengths, the number of businesses and the readability of every packed visit."""
     items = F.posexplode_outer(F.split("date", ",")).alias("item", "visit")
-    visits = counted.select("business_id", COPIES, items)
+    visits = counted.select("business_id", COPIES, PIECE, items)
     # Checks on whole rows look at a list's first item; a null list has a row without an item.
-    per_row = (F.coalesce("item", F.lit(0)) == 0).cast("int")
+    per_row = ((F.col(PIECE) == 0) & (F.coalesce("item", F.lit(0)) == 0)).cast("int")
     per_visit = F.isnotnull("item").cast("int")
     checks = {
         "duplicate_groups": count_where(F.col(COPIES) > 1, per_row),

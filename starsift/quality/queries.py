@@ -2,42 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators.dedupe import count_copies, digest_texts, duplicate_groups
+from starsift.operators.dedupe import duplicate_groups
 from starsift.quality import audits, estimates, keys, near_duplicates, profiles, reconcile
 from starsift.quality.quarantine import split_invalid
-from starsift.schemas import ID_COLUMNS, LONG_TEXT_COLUMNS
+from starsift.schemas import DATASET_TABLES, ID_COLUMNS
 from starsift.sources.tables import read_raw_tables, read_table, read_tables
 from starsift.sources.workspace import work_folder
 
 
-def _counted(spark: SparkSession, tables: str, table: str) -> DataFrame:
-    return count_copies(digest_texts(read_table(spark, tables, table), *LONG_TEXT_COLUMNS))
+def _counted(spark: SparkSession, tables: str, dataset: str) -> DataFrame:
+    return audits.count_rows(dataset, read_table(spark, tables, DATASET_TABLES[dataset]))
 
 
 def audit_businesses(spark: SparkSession, tables: str) -> DataFrame:
     """Check the businesses' types, nulls, open flags, lengths and key uniqueness."""
-    return audits.audit_businesses(_counted(spark, tables, "businesses"))
+    return audits.audit_businesses(_counted(spark, tables, "business"))
 
 
 def audit_checkins(spark: SparkSession, tables: str) -> DataFrame:
     """Check the check-ins for repeats, overlong ids and unreadable visits."""
-    return audits.audit_checkins(_counted(spark, tables, "checkins"))
+    return audits.audit_checkins(_counted(spark, tables, "checkin"))
 
 
 def audit_reviews(spark: SparkSession, tables: str) -> DataFrame:
     """Check the reviews' repeats, types, id lengths and key uniqueness."""
-    return audits.audit_reviews(_counted(spark, tables, "reviews"))
+    return audits.audit_reviews(_counted(spark, tables, "review"))
 
 
 def audit_users(spark: SparkSession, tables: str) -> DataFrame:
     """Check the users' repeats, types, id lengths and key uniqueness."""
-    return audits.audit_users(_counted(spark, tables, "user_profiles"))
+    return audits.audit_users(_counted(spark, tables, "user"))
 
 
 def audit_tips(spark: SparkSession, tables: str) -> DataFrame:
     """Check the tips' repeats and types, and how many of their authors are known users."""
     users = read_table(spark, tables, "user_profiles")
-    return audits.audit_tips(_counted(spark, tables, "tips"), users)
+    return audits.audit_tips(_counted(spark, tables, "tip"), users)
 
 
 def missing_value_profile(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,14 +1,9 @@
 """JSON Lines input and output."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from starsift.functions.json_text import ANY_LENGTH
-from starsift.operators.nested import member_names, parse_sections
-from starsift.schemas import DATASET_SCHEMAS, NESTED_COLUMNS, SIGNUP_COLUMN
 from starsift.sources import files
 
 
@@ -17,53 +12,21 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.read.options(**ANY_LENGTH).json(path, schema)
 
 
-def write_json(rows: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a new folder of JSON Lines without null fields, keeping any sort order.
+def json_writer(rows: DataFrame, single_file: bool = False) -> DataFrameWriter:
+    """Writes JSON Lines without null fields, keeping any sort order.
 
     ``single_file`` sends the last stage through one task, so it suits small outputs only.
     """
-    writer = (rows.coalesce(1) if single_file else rows).write
-    writer.options(**files.WRITE_OPTIONS).json(path, ignoreNullFields=True)
+    writer = (rows.coalesce(1) if single_file else rows).write.format("json")
+    return writer.options(ignoreNullFields=True, **files.WRITE_OPTIONS)
+
+
+def write_json(rows: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write a folder that must not exist yet; see ``json_writer``."""
+    json_writer(rows, single_file).save(path)
 
 
 def store_json(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a new JSON Lines folder and return them as read from there."""
     write_json(rows, path)
     return read_json(rows.sparkSession, path, rows.schema)
-
-
-@dataclass(frozen=True)
-class RawFiles:
-    """Where the five raw datasets lie as JSON Lines; each path is a file, a folder or a glob.
-
-    ``signup_field`` is the name that the user files give the sign-up date. ``discover_fields``
-    takes the members of ``attributes`` and ``hours`` from all business lines, in an extra pass,
-    instead of keeping only the declared ones.
-    """
-
-    business: str
-    checkin: str
-    review: str
-    user: str
-    tip: str
-    signup_field: str = SIGNUP_COLUMN
-    discover_fields: bool = False
-
-    def read(self, spark: SparkSession, dataset: str) -> DataFrame:
-        """One dataset with the columns of its declared schema."""
-        types = {field.name: field.dataType for field in DATASET_SCHEMAS[dataset]}
-        if dataset == "business" and self.discover_fields:
-            types |= self._nested_types(spark)
-        stored = [
-            StructField(self.signup_field if name == SIGNUP_COLUMN else name, data_type)
-            for name, data_type in types.items()
-        ]
-        return read_json(spark, getattr(self, dataset), StructType(stored)).toDF(*types)
-
-    def _nested_types(self, spark: SparkSession) -> dict[str, StructType]:
-        lines = spark.read.text(self.business)
-        sections = lines.select(parse_sections(F.col("value"), NESTED_COLUMNS).alias("line"))
-        return {
-            section: StructType([StructField(name, StringType()) for name in names])
-            for section, names in member_names(sections.select("line.*"), NESTED_COLUMNS).items()
-        }

@@ -1,12 +1,21 @@
 """The folder that a job writes its named JSON Lines outputs to."""
 
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starsift.sources import files
-from starsift.sources.json_lines import read_json, write_json
+from starsift.sources.json_lines import json_writer, read_json
+
+# Lies in each output, where Spark's readers ignore it, and states the output's schema and mode.
+_MANIFEST = "_manifest"
+
+
+class ModeMismatchError(ValueError):
+    """Going on would leave outputs of different modes side by side."""
 
 
 @dataclass(frozen=True)
@@ -14,12 +23,14 @@ class OutputFolder:
     """One subfolder of ``root`` per output.
 
     A finished output is kept unless ``overwrite`` is set, so a rerun does only what is missing.
-    ``single_file`` writes each output as one file, through one task.
+    ``single_file`` writes each output as one file, through one task. A job with several ways of
+    working names the present one in ``mode``.
     """
 
     root: str
     overwrite: bool = False
     single_file: bool = False
+    mode: str = "default"
 
     def path(self, name: str) -> str:
         return files.join(self.root, name)
@@ -28,10 +39,26 @@ class OutputFolder:
         """Whether the output is missing, unfinished or to be overwritten."""
         return self.overwrite or not files.is_finished(spark, self.path(name))
 
+    def require_one_mode(self, spark: SparkSession, names: Iterable[str]) -> None:
+        """Refuse to keep any of these outputs if it was written in another mode."""
+        for name in names:
+            if not self.overwrite and files.is_finished(spark, self.path(name)):
+                mode = self._manifest(spark, name).get("mode", self.mode)
+                if mode != self.mode:
+                    raise ModeMismatchError(f"{self.path(name)} is in {mode} mode, not {self.mode}")
+
     def write(self, name: str, rows: DataFrame) -> None:
         """Write an output. What stood in its place is set aside, and only after a full write."""
+        manifest = json.dumps({"mode": self.mode, "schema": rows.schema.jsonValue()})
         with files.writing(rows.sparkSession, self.root, name) as target:
-            write_json(rows, target, self.single_file)
+            files.write_text(rows.sparkSession, files.join(target, _MANIFEST), manifest)
+            json_writer(rows, self.single_file).save(target, mode="append")
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """An output with the schema that it was written with or, lacking that, an inferred one."""
+        schema = self._manifest(spark, name).get("schema")
+        return read_json(spark, self.path(name), schema and StructType.fromJson(schema))
 
-    def read(self, spark: SparkSession, name: str, schema: StructType | str) -> DataFrame:
-        return read_json(spark, self.path(name), schema)
+    def _manifest(self, spark: SparkSession, name: str) -> dict:
+        path = files.join(self.path(name), _MANIFEST)
+        return json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}

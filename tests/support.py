@@ -10,12 +10,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsift.definitions import with_definitions
 from starsift.schemas import DATASET_TABLES, TABLE_SCHEMAS
-from starsift.sources.json_lines import RawFiles
+from starsift.sources.raw_files import RawFiles
 from starsift.sources.tables import table_path
 
 SPARK_TYPES = {
@@ -132,3 +133,8 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan after running the frame, with adaptive execution's decisions."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

@@ -1,5 +1,7 @@
 """What loading, flattening and quarantining write."""
 
+import json
+
 import pytest
 
 from starsift.deliveries import discovery, loading
@@ -47,7 +49,7 @@ def test_the_flat_table_has_a_column_for_every_member(spark, tmp_path):
     first = '{"business_id":"B","attributes":{"WiFi":"None","Unset":null},"hours":{"Monday":"?"}}'
     last = '{"stars":4,"attributes":{"Seats":12}}'
     lines = delivered(spark, "business", first, "{}", "broken", last)
-    flat = discovery.flatten_businesses(lines, str(tmp_path / "flat")).rows
+    (flat,) = discovery.flatten_businesses(lines, str(tmp_path / "flat")).column_groups
     assert flat.columns[-4:] == ["Seats", "Unset", "WiFi", "Monday"]
     assert_rows(
         flat.select("business_id", "stars", "Seats", "WiFi", "Monday"),
@@ -65,11 +67,37 @@ def test_clashing_members_are_refused_before_anything_is_written(spark, tmp_path
     assert not (tmp_path / "flat").exists()
 
 
-def test_more_members_than_a_table_can_have_is_an_error(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(nested, "MAX_DISCOVERED_COLUMNS", 2)
-    lines = delivered(spark, "business", '{"attributes":{"a":1,"b":2,"c":3}}')
-    with pytest.raises(ValueError, match="more than 2"):
-        discovery.flatten_businesses(lines, str(tmp_path / "flat"))
+def test_one_very_wide_line_loses_nothing(spark, tmp_path):
+    members = dict.fromkeys(f"junk{number}" for number in range(10_001))
+    wide = json.dumps({"attributes": members, "hours": {"Monday": "all day"}})
+    lines = delivered(spark, "business", wide, '{"attributes":{"WiFi":"free"}}').coalesce(1)
+    groups, cells = discovery.flatten_businesses(lines, str(tmp_path / "flat"))
+    assert_rows(cells.select("line_id", "value"), [(0, "all day"), (1, "free")])
+    assert members.keys() < {name for group in groups for name in group.columns}
+    assert_rows(groups[-1].select("line_id", "Monday"), [(0, "all day"), (1, None)])
+
+
+def test_values_of_other_types_in_text_fields_are_loaded_as_null(spark, tmp_path):
+    line = '{"business_id":17,"name":{"a":1},"city":"17","attributes":{"WiFi":true,"Parking":"no"}}'
+    visits = json.dumps({"date": "2021-01-01," * 2_000_000})
+    lines = delivered(spark, "business", line).union(delivered(spark, "checkin", visits))
+    loading.load_delivery(lines, str(tmp_path))
+    fields = ("business_id", "name", "city", "attributes.WiFi", "attributes.Parking", "hours")
+    written = read_table(spark, str(tmp_path), "businesses").select(*fields)
+    assert_rows(written, [(None, None, "17", None, "no", None)])
+    checkins = read_table(spark, str(tmp_path), "checkins")
+    assert_rows(checkins.selectExpr("length(date)"), [(22_000_000,)])
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark, tmp_path):
+    values = ["1.50", "1e3", "-0", "0.1234567890123456789012", "1e999", '{"a":[1.0E+2,"\\" 3.0"]}']
+    reviews = [f'{{"date":"2.50 \\\\","text" : {value},"stars":4.50}}' for value in values]
+    read = loading.read_lines(delivered(spark, "review", *reviews), "review")
+    expected = [("ok", "2.50 \\", value, 4.5) for value in values]
+    assert_rows(read.select("status", "date", "text", "stars"), expected)
+    lines = delivered(spark, "business", *(f'{{"hours":{{"Monday":{v}}}}}' for v in values))
+    cells = discovery.flatten_businesses(lines, str(tmp_path / "flat")).filled_cells
+    assert_rows(cells.select("value"), zip(values))
 
 
 def test_every_distinct_review_is_either_valid_or_quarantined(spark, tmp_path, awkward_tables):

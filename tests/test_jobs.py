@@ -1,6 +1,8 @@
 """The two batch jobs, from JSON Lines files to JSON Lines files."""
 
+import json
 import logging
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
@@ -11,13 +13,15 @@ from starsift.jobs.clean import clean_dataset, describe_outputs, run_clean_job
 from starsift.jobs.report import describe_reports, run_report_job
 from starsift.operators.nested import ColumnClashError
 from starsift.parallel import StepsFailed
+from starsift.quality.audits import count_rows
 from starsift.schemas import DATASET_TABLES
-from starsift.sources.outputs import OutputFolder
+from starsift.sources.outputs import ModeMismatchError, OutputFolder
 from tests.made_up import CAFE_ROWS, awkward_rows
 from tests.support import (
     assert_matches_sql,
     assert_rows,
     file_times,
+    largest_task_share,
     raw_files,
     read_json_lines,
     run_sql,
@@ -48,6 +52,11 @@ class FullDisk(OutputFolder):
         super().write(name, rows)
 
 
+def previewed(caplog, name: str) -> list[dict]:
+    (message,) = (text for text in caplog.messages if text.startswith(f"first rows of {name}:"))
+    return [json.loads(line) for line in message.split("\n")[1:]]
+
+
 @pytest.fixture
 def cafes(tmp_path):
     return raw_files(tmp_path / "raw", CAFE_ROWS)
@@ -94,7 +103,7 @@ def test_cleaning_the_cafes(spark, cafes, out, caplog):
     for dataset, expected in valid_and_bad.items():
         audit = cleaned[dataset].audit
         assert (audit["valid_rows"], audit["bad_rows"]) == expected
-        assert f"first rows of {dataset}" in caplog.text
+        assert previewed(caplog, dataset) == read_json_lines(out / dataset)[:5]
     assert "'distinct_users': 4, 'known_users': 2" in caplog.text
 
 
@@ -102,6 +111,9 @@ def test_a_restart_keeps_finished_outputs_and_redoes_the_rest(spark, cafes, out)
     with pytest.raises(StepsFailed) as stopped:
         run_clean_job(spark, cafes, FullDisk(str(out)))
     assert list(stopped.value.failures) == ["review"]
+    assert {"check_name": "rows_read", "value": 6} in read_json_lines(out / "audits" / "review")
+    with pytest.raises(ModeMismatchError):
+        run_clean_job(spark, cafes, OutputFolder(str(out)), compatible=True)
     write_json_lines(out / "review" / "part-0.json", [{"review_id": "half written"}])
     finished = file_times(out / "business")
 
@@ -142,7 +154,6 @@ def test_undeclared_attributes_and_another_signup_field(spark, cafes, tmp_path,
         business=write_json_lines(tmp_path / "b.json", businesses),
         user=write_json_lines(tmp_path / "u.json", [{"joined": "2015-06-01"}]),
         signup_field="joined",
-        discover_fields=True,
     )
     cleaned = run_clean_job(spark, inputs, OutputFolder(str(out)))
     found = cleaned["business"].rows.select("Dogs", "`a.b`", "Holiday")
@@ -152,7 +163,7 @@ def test_undeclared_attributes_and_another_signup_field(spark, cafes, tmp_path,
 
 def test_discovery_copes_with_businesses_without_any_members(spark, cafes, tmp_path, out):
     bare = write_json_lines(tmp_path / "b.json", [{"name": "a", "hours": {}}, {"name": "b"}])
-    inputs = replace(cafes, business=bare, discover_fields=True)
+    inputs = replace(cafes, business=bare)
     cleaned = run_clean_job(spark, inputs, OutputFolder(str(out)))["business"]
     assert_rows(cleaned.rows.select("name"), [("a",), ("b",)])
     assert (cleaned.audit["null_hours"], cleaned.audit["null_attributes"]) == (1, 2)
@@ -160,7 +171,7 @@ def test_discovery_copes_with_businesses_without_any_members(spark, cafes, tmp_p
 
 def test_a_clashing_attribute_is_refused(spark, cafes, tmp_path, out):
     clashing = write_json_lines(tmp_path / "b.json", [{"attributes": {"CITY": "x"}}])
-    inputs = replace(cafes, business=clashing, discover_fields=True)
+    inputs = replace(cafes, business=clashing)
     with pytest.raises(StepsFailed) as refused:
         run_clean_job(spark, inputs, OutputFolder(str(out)))
     assert isinstance(refused.value.failures["business"], ColumnClashError)
@@ -171,6 +182,50 @@ def test_cleaning_a_single_dataset(spark, cafes, out):
     assert_rows(visits, [("cd2", date(2019, 12, 30)), ("cd2", date(2021, 1, 1))])
 
 
+@pytest.mark.parametrize("dataset", DEFINITIONS)
+def test_each_single_dataset_is_cleaned_as_defined_around_a_broken_line(
+    spark, tmp_path, out, awkward_tables, dataset
+):
+    source = getattr(raw_files(tmp_path / "raw", awkward_rows()), dataset)
+    with open(source, "a") as file:
+        # Deliberately cut off.
+        file.write('{"business_id":"cut\n')
+    cleaned = clean_dataset(spark, dataset, source, str(out))
+    assert_matches_sql(cleaned, definition(DEFINITIONS[dataset][1]), awkward_tables)
+    assert read_json_lines(out / "_broken_lines") == [{"line": '{"business_id":"cut'}]
+
+
+def test_unknown_fields_and_broken_lines_are_kept_and_counted(spark, cafes, out):
+    # Deliberately corrupted lines, and made-up fields of which one clashes with another.
+    broken = ['{"name":"cut', "plain text", "plain text", "[{}]", "{} trailing"]
+    unknown = ['{"date":"x","App.name":1.50,"copies":2,"app.name":0}', '{"date":"x","copies":3}']
+    for dataset in DATASET_TABLES:
+        with open(getattr(cafes, dataset), "a") as file:
+            file.write("\n".join([*unknown, " ", *(broken if dataset != "tip" else [])]))
+    for dataset, result in run_clean_job(spark, cafes, OutputFolder(str(out))).items():
+        kept = result.rows.where("copies IN ('2', '3')").selectExpr("`App.name` <=> '1.50'")
+        assert_rows(kept, [(True,), (False,)])
+        lines = [row["line"] for row in read_json_lines(out / "broken_lines" / dataset)]
+        assert Counter(lines) == Counter(broken if dataset != "tip" else [])
+        assert (result.audit["malformed_lines"], result.audit["unkept_fields"]) == (len(lines), 1)
+        assert result.audit["rows_read"] == len(CAFE_ROWS[DATASET_TABLES[dataset]]) + 2
+
+
+def test_one_very_long_list_is_cleaned_and_audited_by_many_tasks(
+    spark, spread_out, cafes, tmp_path, out
+):
+    lists = [{"business_id": "B", "date": ", ".join(["2021-01-01 10:00:00"] * 200_000)}] * 2
+    inputs = replace(cafes, checkin=write_json_lines(tmp_path / "long.json", lists))
+    audit = run_clean_job(spark, inputs, OutputFolder(str(out)))["checkin"].audit
+    clean_dataset(spark, "checkin", inputs.checkin, str(out / "alone"))
+    for folder in ("checkin", "alone"):
+        sizes = [len(file.read_bytes().splitlines()) for file in (out / folder).glob("part-*")]
+        assert sum(sizes) == 200_000 and max(sizes) <= 50_000
+    figures = ("rows_read", "rows_distinct", "duplicate_groups", "valid_visits")
+    assert [audit[name] for name in figures] == [2, 1, 1, 200_000]
+    assert largest_task_share(count_rows("checkin", inputs.read(spark, "checkin").records)) <= 0.25
+
+
 def test_reporting_on_the_cafes(spark, cafes, out, caplog):
     with caplog.at_level(logging.INFO, "starsift"):
         stored = run_report_job(spark, cafes, OutputFolder(str(out)))
@@ -195,18 +250,20 @@ def test_reporting_on_the_cafes(spark, cafes, out, caplog):
             (BY_REVIEW, 2, 6, new_year, monday),
         ],
     )
-    assert all(f"first rows of {name}" in caplog.text for name in REPORTS)
+    assert all(previewed(caplog, name) == read_json_lines(out / name) for name in REPORTS)
     assert_rows(spark.sql("SELECT count(*) FROM prepared_checkin"), [(5,)])
     assert not {"attributes", "hours"} & set(spark.table("prepared_business").columns)
 
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_report_files_are_sorted_and_match_their_definitions(
-    spark, spread_out, tmp_path, out, awkward_tables, single_file
+    spark, spread_out, tmp_path, out, awkward_tables, single_file, caplog
 ):
     inputs = raw_files(tmp_path / "raw", awkward_rows())
+    caplog.set_level(logging.INFO, "starsift")
     stored = run_report_job(spark, inputs, OutputFolder(str(out), single_file=single_file))
     for name in REPORTS:
+        assert previewed(caplog, name) == read_json_lines(out / name)[:5]
         assert_matches_sql(stored[name], definition(name), awkward_tables)
         assert (len(list((out / name).glob("part-*"))) == 1) == single_file
         business = "name" if name == DETAIL else "BusinessName"
