@@ -35,18 +35,14 @@ def lookup_join(
     return facts.join(forget_partitioning(lookup), on, how)
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: list[str], salts: Column) -> DataFrame:
-    """An inner join that cuts each key's pairs into a grid of ``salts`` by ``salts`` blocks.
+def salted_join(spread: DataFrame, repeated: DataFrame, keys: list[str], salts: int) -> DataFrame:
+    """An inner join that deals each key's ``spread`` rows into ``salts`` parts by their hash.
 
-    For streams, where adaptive execution cannot split a key. ``salts`` may depend on the keys only.
+    For streams, where adaptive execution cannot split a key. Every part gets all ``repeated`` rows.
     """
-
-    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.hash(*rows.columns), salts))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), salts - 1)))
-
-    grid = ["_left_salt", "_right_salt"]
-    return spread(left, *grid).join(spread(right, *reversed(grid)), keys + grid).drop(*grid)
+    spread = spread.withColumn("_salt", F.pmod(F.hash(*spread.columns), salts))
+    repeated = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return spread.join(repeated, [*keys, "_salt"]).drop("_salt")
 
 
 def with_group_totals(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
@@ -69,21 +65,23 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, order: Sequence[str] = ()) -> DataFrame:
     """Emit each row ``times`` times (at least once), told apart by ``copy_number``.
 
     Large counts are cut into pieces that are spread over the cluster before they are expanded.
+    With an ``order``, the pieces are sorted, so the result is sorted without being shuffled.
     """
-    first = F.col("_first_copy")
+    first, partitions = F.col("_first_copy"), shuffle_partitions(rows.sparkSession)
     pieces = rows.withColumn(
         "_first_copy", F.explode(F.sequence(F.lit(1), times, F.lit(COPIES_PER_PIECE)))
     )
-    last = F.least(first + (COPIES_PER_PIECE - 1), times)
-    return (
-        pieces.repartition(shuffle_partitions(rows.sparkSession), *pieces.columns)
-        .withColumn(COPY_NUMBER, F.explode(F.sequence(first, last)))
-        .drop("_first_copy", times)
-    )
+    if order:
+        ranged = pieces.repartitionByRange(partitions, *order, F.xxhash64(*pieces.columns))
+        pieces = ranged.sortWithinPartitions(*order)
+    else:
+        pieces = pieces.repartition(partitions, *pieces.columns)
+    numbers = F.sequence(first, F.least(first + (COPIES_PER_PIECE - 1), times))
+    return pieces.withColumn(COPY_NUMBER, F.explode(numbers)).drop("_first_copy", times)
 
 
 def sort_evenly(rows: DataFrame, *order: str) -> DataFrame:

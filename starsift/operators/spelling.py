@@ -2,9 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.operators.dedupe import digest
+
+
+def _cuts(texts: DataFrame) -> DataFrame:
+    """For each way of cutting a text around one character or none, hashes of its head and tail.
+
+    Characters are hashed with their distance from the start or the end, so a running XOR gives the
+    hashes of all heads and tails in time proportional to the length.
+    """
+    ended = F.array_append(F.array_remove(F.split("text", ""), ""), "")
+    measured = texts.select("id", "scope", "text", F.length("text").alias("length"))
+    # Shuffling first moves one row per text, and keeps its digest from being redone per character.
+    characters = measured.repartition("id").select(
+        "id", "scope", "length", F.posexplode(ended).alias("at", "character")
+    )
+    forward, backward = F.xxhash64("character", "at"), F.expr("xxhash64(character, length - at)")
+    whole = Window.partitionBy("id")
+    so_far = whole.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    hashed = characters.select(
+        "id",
+        "scope",
+        "at",
+        F.bit_xor(forward).over(so_far).bitwiseXOR(forward).alias("head"),
+        F.bit_xor(backward).over(so_far).bitwiseXOR(F.bit_xor(backward).over(whole)).alias("rest"),
+        backward.alias("own"),
+    )
+    return hashed.selectExpr("id", "scope", "at", "head", "explode(array(rest, rest ^ own)) tail")
+
 
 def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """Pairs of rows, as structs ``a`` and ``b``, with equal keys and texts one edit apart.
@@ -12,21 +40,27 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
     An edit inserts, deletes or replaces one character, and ``a`` has the smaller text. Texts must
     be different within their keys.
 
-    Texts are never compared wholesale. Each is indexed under every way of cutting it into a head
-    and a tail around one character or around none, and only texts that share a cut meet. All of
-    those are one edit apart, and a cut has at most one text per character of the alphabet.
+    Texts are never compared wholesale. Only those that share a cut into head and tail meet, and a
+    cut has at most one text per character of the alphabet. Texts may be of any length.
     """
-    value, at, gap = F.col(text), F.col("_at"), F.col("_gap")
-    cuts = (
-        rows.withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(value))))
-        .withColumn("_gap", F.explode(F.array(F.lit(0), F.lit(1))))
-        .where(at + gap <= F.length(value))
-        .select(
-            *keys,
-            F.left(value, at).alias("_head"),
-            F.substr(value, at + gap + 1).alias("_tail"),
-            F.struct(*rows.columns).alias("a"),
-        )
+    texts = rows.dropna(subset=[*keys, text]).select(
+        digest(rows, [*keys, text]).alias("id"),
+        F.xxhash64(F.lit(0), *keys).alias("scope"),
+        F.col(text).alias("text"),
+        F.struct(*rows.columns).alias("row"),
+    )
+    cuts = _cuts(texts)
+    met = cuts.join(cuts.withColumnRenamed("id", "other"), ["scope", "at", "head", "tail"])
+    met = met.where("id != other").groupBy("id", "other").agg(F.min("at").alias("at"))
+    for end, side in (("id", "a"), ("other", "b")):
+        met = met.join(texts.select("id", "row").toDF(end, side), end)
+    a, b = F.col("a"), F.col("b")
+    for key in keys:
+        met = met.where(a[key] == b[key])
+    # The hashes only propose: the texts must agree once the longer ones lose the edited character.
+    longest, at = F.greatest(F.length(a[text]), F.length(b[text])), F.col("at") + 1
+    shortened_a, shortened_b = (
+        F.when(F.length(own) == longest, F.overlay(own, F.lit(""), at, 1)).otherwise(own)
+        for own in (a[text], b[text])
     )
-    met = cuts.join(cuts.withColumnRenamed("a", "b"), [*keys, "_head", "_tail"])
-    return met.where(F.col("a")[text] < F.col("b")[text]).select("a", "b").distinct()
+    return met.where((a[text] < b[text]) & (shortened_a == shortened_b)).select("a", "b")

@@ -120,7 +120,7 @@ def tip_detail(matches: DataFrame, listings: DataFrame) -> DataFrame:
         "average_stars",
         WEIGHT,
     )
-    return sort_report(repeat_rows(weighted, WEIGHT)).drop(COPY_NUMBER)
+    return repeat_rows(weighted, WEIGHT, report_order(weighted)).drop(COPY_NUMBER)
 
 
 def counts_by_user_rating(

@@ -54,3 +54,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -55,6 +55,5 @@ def stream_checkin_tip_matches(
 ) -> DataFrame:
     """Match arriving check-ins and arriving tips on business and day."""
     arriving = (stream_table(spark, tables, table) for table in ("checkins", "tips"))
-    hot_days = tips.hot_business_days(*read_tables(spark, tables, "checkins", "tips"))
-    job = tips.checkin_tip_matches(*arriving, hot_days, store or work_folder(spark, "matches"))
+    job = tips.checkin_tip_matches(*arriving, store or work_folder(spark, "matches"))
     return job.catch_up()

@@ -9,14 +9,16 @@ from pyspark.sql.types import StructType
 
 from starsift.functions.json_text import ANY_LENGTH
 from starsift.schemas import TABLE_SCHEMAS
-from starsift.session import session_settings
+from starsift.session import is_local, session_settings
 from starsift.sources import files
 from starsift.sources.json_lines import read_json
 from starsift.sources.stored_table import StoredTable
 from starsift.sources.tables import table_path
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
+MIN_CLUSTER_STATE_PARTITIONS = 512
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # State grows with the data, so it lives on disk and each batch uploads only what it changed.
 _STATE_DEFAULTS = {
@@ -48,40 +50,46 @@ def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_arriving(spark, table_path(folder, f"{{{table}}}"), TABLE_SCHEMAS[table], "parquet")
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> dict[str, str]:
     """The settings to start a stream with; whatever the session has chosen itself stands."""
-    defaults = dict(_STATE_DEFAULTS)
-    # Adaptive execution cannot size the partitions of state, so each core gets one. An elastic
-    # cluster's cores at the start say nothing about its size.
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {key: spark.conf.get(key, value) for key, value in defaults.items()}
+    cores = spark.sparkContext.defaultParallelism
+    fallback = cores if is_local(spark) else max(cores, MIN_CLUSTER_STATE_PARTITIONS)
+    defaults = {**_STATE_DEFAULTS, _PARTITIONS: str(fallback)}
+    settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
+    return settings | ({_PARTITIONS: str(partitions)} if partitions else {})
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream with its sink. ``result`` reads what the sink holds at the time."""
+    """A stream with its sink. ``result`` reads what the sink holds at the time.
+
+    The first run fixes ``state_partitions`` for good, so choose it for the size that the state
+    will reach. It defaults to ``spark.sql.shuffle.partitions`` where that is set, and otherwise to
+    one per core, but on a cluster to no fewer than 512.
+    """
 
     spark: SparkSession
     writer: DataStreamWriter
     folder: str
     result: Callable[[], DataFrame]
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
+    def start(
+        self, interval: str = "1 minute", state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Run until stopped, looking for new files at the interval."""
-        return self._start(processingTime=interval)
+        return self._start(state_partitions, processingTime=interval)
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the result."""
-        query = self._start(availableNow=True)
+        query = self._start(state_partitions, availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return self.result()
 
-    def _start(self, **trigger: object) -> StreamingQuery:
-        with session_settings(self.spark, _state_settings(self.spark)):
+    def _start(self, state_partitions: int | None, **trigger: object) -> StreamingQuery:
+        with session_settings(self.spark, _state_settings(self.spark, state_partitions)):
             progress = files.join(self.folder, "progress")
             return self.writer.trigger(**trigger).start(checkpointLocation=progress)
 

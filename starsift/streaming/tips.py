@@ -1,20 +1,18 @@
 """Jobs on arriving tips."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_of
 from starsift.operators.dedupe import distinct_lists, drop_repeats
-from starsift.operators.reshape import explode_counted, labelled, union_all
-from starsift.operators.sketches import frequent_values
+from starsift.operators.reshape import explode_counted, literal_rows
 from starsift.operators.skew import repeat_rows, salted_join
 from starsift.plans.activity import dated_posts, identified
 from starsift.plans.recipes import RECIPES
 from starsift.sources.tables import store_once
 from starsift.streaming.runtime import StreamJob, append_json
 
-HOT_SHARE = 0.01
-SALTS = 16
+SALTS = 8
 
 _BUSINESS_DAY = ["business_id", "day"]
 
@@ -26,39 +24,28 @@ def clean_tips(tips: DataFrame, folder: str) -> StreamJob:
 
 def _visits_per_list(checkins: DataFrame) -> DataFrame:
     days = F.transform(F.split("date", ","), day_of).alias("day")
-    # The list's hash keeps equal counts from different lists apart when a hot day is salted.
-    lists = checkins.select("business_id", F.hash("date").alias("list"), days)
-    return explode_counted(identified(lists, "business_id"), "day", "visits")
+    lists = identified(checkins.select("business_id", days), "business_id")
+    return explode_counted(lists, "day", "visits")
 
 
-def _day_key() -> Column:
-    return F.concat(F.col("day").cast("string"), "business_id")
+def counted_matches(checkins: DataFrame, tips: DataFrame, salts: int = SALTS) -> DataFrame:
+    """Each tip with the number of same-day ``visits`` in each list of its business.
 
-
-def hot_business_days(checkins: DataFrame, tips: DataFrame) -> DataFrame:
-    """The keys, a few hundred at most, that hold an outsized share of either side so far."""
-    tip_days = identified(tips, "business_id").withColumn("day", day_of("date"))
-    keys = union_all(
-        labelled(rows.select(_day_key().alias("value")), side=side)
-        for side, rows in enumerate([_visits_per_list(checkins), tip_days])
-    )
-    return frequent_values(keys, ["side"], HOT_SHARE).select("value")
+    The tips of every business-day are dealt into ``salts`` parts, each of which keeps the small
+    counted visit rows. So a day is spread out whenever it turns hot, without a look at the data.
+    """
+    dated_tips = dated_posts(tips, "business_id", "user_id", "text")
+    visits = _visits_per_list(distinct_lists(checkins, "date"))
+    return salted_join(dated_tips, visits, _BUSINESS_DAY, salts)
 
 
 def checkin_tip_matches(
-    checkins: DataFrame, tips: DataFrame, hot_days: DataFrame, folder: str
+    checkins: DataFrame, tips: DataFrame, folder: str, salts: int = SALTS
 ) -> StreamJob:
     """Append one row per pair of a visit and a same-day tip, whichever arrives first.
 
-    A list's visits on one day enter the join as one counted row. The ``hot_business_days`` are
-    spread over many tasks; as that places their state, only the first run's are ever used.
+    ``salts`` places the state, so the folder keeps the value of its first run.
     """
-    hot = [key for (key,) in store_once(hot_days, folder, "hot_days").collect()]
-    matches = salted_join(
-        _visits_per_list(distinct_lists(checkins, "date")),
-        dated_posts(tips, "business_id", "user_id", "text"),
-        _BUSINESS_DAY,
-        salts=F.when(_day_key().isin(hot), SALTS).otherwise(1),
-    )
-    pairs = repeat_rows(matches, "visits").select(*_BUSINESS_DAY, "user_id", "text")
-    return append_json(pairs, folder)
+    settings = store_once(literal_rows(tips.sparkSession, [(salts,)], ["salts"]), folder, "salts")
+    pairs = repeat_rows(counted_matches(checkins, tips, settings.first().salts), "visits")
+    return append_json(pairs.select(*_BUSINESS_DAY, "user_id", "text"), folder)

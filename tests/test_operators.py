@@ -15,16 +15,11 @@ from starsift.operators.ordered import Running, with_running
 from starsift.operators.reshape import explode_counted
 from starsift.operators.spelling import one_edit_pairs
 from starsift.session import session_settings
-from tests.support import assert_rows, final_plan, frame
+from tests.support import assert_rows, final_plan, frame, largest_task_share
 
 NAN = float("nan")
 
 
-def largest_task_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_digests_tell_rows_apart_exactly_as_comparing_them_does(spark):
     texts = [("ab", "c"), ("a", "bc"), (None, "a"), ("a", None), ("-", "a"), ("", "a"), ("1:a", "")]
     rows = [
@@ -80,6 +75,14 @@ def test_one_edit_pairs_equal_those_by_edit_distance(spark):
     assert_rows(one_edit_pairs(rows, ["k"], "text").select("a.*", "b.text"), expected)
 
 
+def test_one_edit_pairs_of_very_long_texts(spark):
+    long = "".join(random.Random(1).choices("abé", k=100_000))
+    texts = [long, f"{long[:60_000]}x{long[60_001:]}", f"y{long}", f"z{long[1:-1]}z", "a" * 100_000]
+    rows = frame(spark, "id int, text string", enumerate([*texts, "a" * 99_999]))
+    found = one_edit_pairs(rows, [], "text").selectExpr("least(a.id, b.id)", "greatest(a.id, b.id)")
+    assert_rows(found, [(0, 1), (0, 2), (4, 5)])
+
+
 def test_running_aggregates_equal_windows_and_spread_a_hot_group(spark, spread_out):
     pick = random.Random(1).choice
     rows = [(pick("aammmmmmmmmz"), time, pick([None, *range(900)])) for time in range(3000)]
@@ -123,7 +126,7 @@ def test_a_lookup_join_lets_spark_split_a_hot_key(spark, spread_out):
 def test_a_salted_join_equals_a_plain_one_and_spreads_a_hot_key(spark, spread_out):
     left = frame(spark, "k string, a int", zip(["hot"] * 60 + ["x", "y", None], range(99)))
     right = frame(spark, "k string, b int", zip(["hot"] * 50 + ["x", "x", None], range(99)))
-    salted = skew.salted_join(left, right, ["k"], F.when(F.col("k") == "hot", 6).otherwise(1))
+    salted = skew.salted_join(left, right, ["k"], salts=16)
     assert_rows(salted, left.join(right, "k"))
     assert largest_task_share(salted) < 0.4
 

@@ -1,11 +1,23 @@
 """Properties of physical plans that small results cannot show."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 
 from starsift.catalog import QUERIES
-from tests.support import final_plan
+from starsift.definitions import definition
+from starsift.plans import queries
+from starsift.session import session_settings
+from tests.support import assert_matches_sql, final_plan, write_tables
+
+DAILY_REPORTS = ("checkin_tip_detail", "checkins_by_user_rating", "checkins_by_review_rating")
+
+
+@pytest.fixture
+def unwritten(monkeypatch):
+    """Make the daily reports return the rows that they would write."""
+    monkeypatch.setattr(queries, "store_json", lambda rows, path: rows)
 
 
 @pytest.mark.parametrize(
@@ -54,3 +66,33 @@ def test_filters_reach_the_scan(spark, sample_tables):
 def test_first_rows_do_not_sort_the_whole_report(spark, sample_tables):
     plan = final_plan(QUERIES["report_first_rows"](spark, sample_tables))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize("name", DAILY_REPORTS)
+def test_daily_reports_broadcast_by_size_only(spark, unwritten, sample_tables, name):
+    assert "BroadcastHashJoin" in final_plan(QUERIES[name](spark, sample_tables))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        plan = final_plan(QUERIES[name](spark, sample_tables))
+    assert not re.search("Broadcast|EvalPython|CartesianProduct", plan)
+    assert plan.count("rangepartitioning") == 1
+
+
+def test_the_pairs_of_the_detail_report_are_never_shuffled(spark, unwritten, sample_tables):
+    above, _ = final_plan(queries.checkin_tip_detail(spark, sample_tables)).split("Generate", 1)
+    assert not re.search("Exchange|Sort", above)
+
+
+def test_a_report_splits_the_join_of_a_dominant_business(spark, unwritten, spread_out, tmp_path):
+    days = [str(date(1950, 1, 1) + timedelta(number)) for number in range(20_000)]
+    activity = [("hot", day) for day in days] + [(f"b{n}", days[0]) for n in range(2000)]
+    rows = [{"business_id": business, "date": day} for business, day in activity]
+    listed = [{"business_id": business, "name": business} for business in dict(activity)]
+    tables = write_tables(tmp_path, checkins=rows, reviews=rows, businesses=listed)
+    scaled_down = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    with session_settings(spark, scaled_down):
+        report = queries.checkins_by_review_rating(spark, tables)
+        assert_matches_sql(report, definition("checkins_by_review_rating"), tables)
+        assert "skew=true" in final_plan(report)

@@ -81,16 +81,28 @@ def test_json_files_of_any_age_are_cleaned_while_the_stream_runs(spark, tmp_path
     assert read_json_lines(store / "output") == [cleaned, cleaned]
 
 
-def test_a_day_that_turns_hot_later_is_still_matched(spark, tmp_path):
+def test_a_day_that_turns_hot_later_is_matched_by_many_tasks(spark, spread_out, tmp_path):
     def matches():
         return queries.stream_checkin_tip_matches(spark, str(tmp_path), str(tmp_path / "store"))
 
     lists = [{"business_id": f"b{n}", "date": "2021-01-01, 2021-01-01"} for n in range(400)]
     write_tables(tmp_path, checkins=lists)
     assert matches().isEmpty()
-    tip, texts = {"business_id": "B7", "date": "2021-01-01"}, list(map(str, range(30)))
+    tip, texts = {"business_id": "B7", "date": "2021-01-01"}, list(map(str, range(300)))
     deliver(tmp_path, "tips", [{**tip, "text": text} for text in texts])
     assert_rows(matches().select("text"), zip(texts * 2))
+    state = spark.read.format("statestore").options(joinSide="left", operatorId=0)
+    held = state.load(str(tmp_path / "store" / "progress")).groupBy("partition_id").count()
+    sizes = [size for _, size in held.collect()]
+    assert sum(sizes) == len(texts) and max(sizes) < len(texts) / 2
+
+
+def test_the_number_of_state_partitions_is_a_parameter(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_json_lines(inbox / "tips.json", [{"text": "one"}])
+    job = tips.clean_tips(read_arriving(spark, str(inbox), TIP), str(tmp_path / "store"))
+    assert job.catch_up(state_partitions=3).count() == 1
+    assert len(list(tmp_path.glob("store/progress/state/0/[0-9]*"))) == 3
 
 
 def test_a_table_ahead_of_its_stream_is_refused(spark, tmp_path):
