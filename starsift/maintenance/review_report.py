@@ -1,10 +1,15 @@
-"""The review report, kept current by adding and withdrawing pairs instead of rebuilding it."""
+"""The review report, kept current by adding and withdrawing pairs instead of rebuilding it.
+
+Visits and report are stored by month, and the ledger of reviews in buckets of their ids. An update
+thus reads and rewrites only the months and buckets that it touches, however late it is.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.dates import month_number
 from starsift.maintenance.upserts import VERSION, as_oldest, newest_table
 from starsift.operators.cleaning import to_days
 from starsift.operators.merge import add_up
@@ -22,6 +27,7 @@ REPORT_SCHEMA = (
     "ReviewStars double, CntCheckIn bigint"
 )
 REPORT_KEYS = ("BusinessName", "OverallStars", "CheckinDate", reports.REVIEW_STARS)
+LEDGER_BUCKETS = 32
 
 _LEDGER_COLUMNS = ("review_id", *reports.BUSINESS_DAY, "stars")
 
@@ -33,8 +39,8 @@ class ReviewReport:
     """
 
     def __init__(self, folder: str, checkins: DataFrame, businesses: DataFrame):
-        visits = reports.visit_weights(checkins).sortWithinPartitions("date")
-        self._visits = store_once(visits, folder, "visits")
+        visits = reports.visit_weights(checkins).withColumn("month", month_number("date"))
+        self._visits = store_once(visits.hint("rebalance", "month"), folder, "visits", "month")
         self._listings = store_once(reports.listing_weights(businesses), folder, "listings")
         self.table = StoredTable(
             checkins.sparkSession,
@@ -42,17 +48,16 @@ class ReviewReport:
             REPORT_SCHEMA,
             REPORT_KEYS,
             partial(add_up, count=reports.PAIR_COUNT),
+            partition=month_number("CheckinDate"),
         )
 
     def add(self, review_weights: DataFrame) -> None:
         """Merge in, as one step, the pairs of weighted reviews. A negative weight withdraws."""
         # Once the reviews are computed, Spark knows whether they are few enough to broadcast, and
-        # the stored visits outside their days can be skipped.
+        # the stored visits outside their months can be skipped.
         with cached(review_weights) as reviews:
-            day = F.unix_date("date")
-            span = reviews.agg(F.min(day), F.max(day)).first()
-            first, last = (F.date_from_unix_date(F.lit(number)) for number in span)
-            visits = self._visits.where(F.col("date").between(first, last))
+            months = reviews.select(month_number("date")).distinct().dropna().collect()
+            visits = self._visits.where(F.col("month").isin([month for (month,) in months]))
             self.table.merge(reports.counts_by_review_rating(reviews, visits, self._listings))
 
 
@@ -67,7 +72,8 @@ def _weights_of_step(ledger: StoredTable, step: int) -> DataFrame:
     if step == 0:
         return _weights(ledger.read(0), +1)
     changes = ledger.changes(step)
-    before = lookup_join(ledger.read(step - 1), changes.select("review_id"), "review_id", "semi")
+    standing = ledger.read(step - 1, ledger.touched(step))
+    before = lookup_join(standing, changes.select("review_id"), "review_id", "semi")
     after = ledger.combine(before.unionByName(changes))
     return _weights(after, +1).union(_weights(before, -1))
 
@@ -84,7 +90,8 @@ def refresh_review_report(
     report = ReviewReport(folder, checkins, businesses)
     original = as_oldest(distinct_posts(reviews, *_LEDGER_COLUMNS))
     ledger_folder = files.join(folder, "ledger")
-    ledger = newest_table(reviews.sparkSession, ledger_folder, original.schema, "review_id")
+    bucket = F.pmod(F.xxhash64("review_id"), LEDGER_BUCKETS)
+    ledger = newest_table(reviews.sparkSession, ledger_folder, original.schema, "review_id", bucket)
 
     def follow_ledger() -> None:
         for step in range(report.table.last_step() + 1, ledger.last_step() + 1):

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,10 +15,12 @@ from starsift.sources.stored_table import StoredTable
 VERSION = ("changed_at", "update_id")
 
 
-def newest_table(spark: SparkSession, folder: str, schema: StructType, key: str) -> StoredTable:
+def newest_table(
+    spark: SparkSession, folder: str, schema: StructType, key: str, partition: Column | None = None
+) -> StoredTable:
     """A table where a key's newest update replaces all its rows, whenever it arrives."""
     combine = partial(newest_per_key, keys=[key], version=VERSION)
-    return StoredTable(spark, folder, schema, [key], combine)
+    return StoredTable(spark, folder, schema, [key], combine, partition)
 
 
 def as_oldest(rows: DataFrame) -> DataFrame:

@@ -2,16 +2,17 @@
 
 Each merge writes only its changes, to a new folder that counts once Spark has marked it finished.
 A stopped merge therefore leaves the table as it was, and a merge costs what the changes cost, not
-what the table does. Reading applies the changes to the last snapshot, and a new snapshot is written
-when they have piled up. One writer at a time is assumed.
+what the table does. Reading applies the changes to the last snapshot. A table may be divided into
+partitions, each of which is read on its own and gets a new snapshot only when its own changes have
+piled up. One writer at a time is assumed.
 """
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starsift.operators.merge import Combine, merge_changes
@@ -21,12 +22,16 @@ from starsift.sources.tables import write_table
 MAX_PENDING_MERGES = 50
 MAX_PENDING_SHARE = 0.5
 
-_PART_NAME = re.compile(r"(?P<step>\d+)_.+_(?P<kind>snapshot|changes)")
+_WRITE_NAME = re.compile(r"(?P<step>\d+)_.+_(?P<kind>snapshot|changes)")
+_PARTITION = "partition"
 
 
 class _Part(NamedTuple):
+    """What one finished write holds of one partition. In a step, changes sort before a snapshot."""
+
     step: int
     kind: str
+    partition: str
     path: str
 
 
@@ -34,7 +39,8 @@ class _Part(NamedTuple):
 class StoredTable:
     """``combine`` turns the old and new rows of the changed ``keys`` into the rows to keep.
 
-    It must give the same result however the changes are divided into merges.
+    It must give the same result however the changes are divided into merges. ``partition`` must
+    depend on the keys alone, and stay the same for the life of the folder.
     """
 
     spark: SparkSession
@@ -42,61 +48,85 @@ class StoredTable:
     schema: StructType | str
     keys: Sequence[str]
     combine: Combine
+    partition: Column | None = None
+    _finished: dict[str, list[_Part]] = field(default_factory=dict, init=False, repr=False)
 
     def last_step(self) -> int:
         """The number of the last finished write, counting from 0; -1 if there is none."""
-        return max((part.step for part in self._parts()), default=-1)
+        return max((int(_WRITE_NAME.match(name)["step"]) for name in self._writes()), default=-1)
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the rows, as they are, as step 0, unless the table already exists."""
-        if not self._parts():
+        if self.last_step() < 0:
             self._write(rows, 0, "snapshot")
 
     def merge(self, changes: DataFrame) -> None:
         """Merge the changes in as the next step."""
         step = self.last_step() + 1
         self._write(self.combine(changes), step, "changes" if step else "snapshot")
-        snapshot, *pending = (files.size_in_bytes(self.spark, part.path) for part in self._parts())
-        if len(pending) >= MAX_PENDING_MERGES or sum(pending) > MAX_PENDING_SHARE * snapshot:
-            self._write(self.read(), step, "snapshot")
-
-    def read(self, step: int | None = None) -> DataFrame:
-        """The table now, or as it was after a step."""
-        paths = [part.path for part in self._parts(step)]
-        snapshot = self._scan(paths[:1])
-        if len(paths) <= 1:
-            return snapshot
-        return merge_changes(snapshot, self._scan(paths[1:]), self.keys, self.combine)
+        current = self._current()
+        if piled_up := [name for name in self.touched(step) if self._has_piled_up(current[name])]:
+            self._write(self.read(step, piled_up), step, "snapshot")
+
+    def read(self, step: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table now or as it was after a step; all of it or some ``touched`` partitions."""
+        current = self._current(step)
+        names = current if partitions is None else partitions
+        parts = [part for name in names for part in current.get(name, [])]
+        snapshot = self._scan([part for part in parts if part.kind == "snapshot"])
+        if pending := [part for part in parts if part.kind == "changes"]:
+            return merge_changes(snapshot, self._scan(pending), self.keys, self.combine)
+        return snapshot
 
     def changes(self, step: int) -> DataFrame:
         """The rows that a step after the first merged in."""
-        tries = [part.path for part in self._all_parts() if part[:2] == (step, "changes")]
-        return self._scan([path for path in tries if files.is_finished(self.spark, path)])
+        return self._scan([part for part in self._parts() if part[:2] == (step, "changes")])
+
+    def touched(self, step: int) -> list[str]:
+        """The partitions that hold the ``changes`` of a step."""
+        return [part.partition for part in self._parts() if part[:2] == (step, "changes")]
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current table no longer needs. Clearing them is left to its owner."""
-        oldest_needed = min((part.step for part in self._parts()), default=0)
-        return [part.path for part in self._all_parts() if part.step < oldest_needed]
-
-    def _all_parts(self) -> list[_Part]:
-        return [
-            _Part(int(match["step"]), match["kind"], files.join(self.folder, name))
-            for name in files.children(self.spark, self.folder)
-            if (match := _PART_NAME.fullmatch(name))
-        ]
-
-    def _parts(self, step: int | None = None) -> list[_Part]:
-        """The newest finished snapshot up to a step, followed by the finished changes after it."""
-        later = []
-        for part in reversed(self._all_parts()):
-            if (step is None or part.step <= step) and files.is_finished(self.spark, part.path):
-                if part.kind == "snapshot":
-                    return [part, *(change for change in later if change.step > part.step)]
-                later.insert(0, part)
-        return []
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        current = self._current()
+        return [part.path for part in self._parts() if part.step < current[part.partition][0].step]
+
+    def _writes(self) -> dict[str, list[_Part]]:
+        """The finished writes by name. Each is listed only once, as it never changes."""
+        names = [n for n in files.children(self.spark, self.folder) if _WRITE_NAME.fullmatch(n)]
+        for name in set(names) - self._finished.keys():
+            path, (step, kind) = files.join(self.folder, name), _WRITE_NAME.match(name).groups()
+            if files.is_finished(self.spark, path):
+                inside = [n for n in files.children(self.spark, path) if n.startswith(_PARTITION)]
+                self._finished[name] = [
+                    _Part(int(step), kind, partition, files.join(path, partition))
+                    for partition in ([""] if self.partition is None else inside)
+                ]
+        return {name: self._finished[name] for name in names if name in self._finished}
+
+    def _parts(self) -> list[_Part]:
+        return sorted(part for parts in self._writes().values() for part in parts)
+
+    def _current(self, step: int | None = None) -> dict[str, list[_Part]]:
+        """Per partition, any newest snapshot up to a step, followed by the changes after it."""
+        current = {}
+        for part in self._parts():
+            if step is None or part.step <= step:
+                earlier = [] if part.kind == "snapshot" else current.get(part.partition, [])
+                current[part.partition] = [*earlier, part]
+        return current
+
+    def _has_piled_up(self, parts: list[_Part]) -> bool:
+        base, *pending = (files.size_in_bytes(self.spark, part.path) for part in parts)
+        return len(pending) >= MAX_PENDING_MERGES or sum(pending) > MAX_PENDING_SHARE * base
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
 
     def _write(self, rows: DataFrame, step: int, kind: str) -> None:
-        write_table(rows, files.join(self.folder, f"{step:010d}_{files.unique_name()}_{kind}"))
+        path = files.join(self.folder, f"{step:010d}_{files.unique_name()}_{kind}")
+        if self.partition is None:
+            write_table(rows, path)
+        else:
+            divided = rows.withColumn(_PARTITION, self.partition)
+            write_table(divided.hint("rebalance", _PARTITION), path, _PARTITION)

@@ -35,10 +35,10 @@ def store_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_once(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def store_once(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """The table ``name`` in the folder, first written from the rows unless it is finished."""
     spark, path = rows.sparkSession, files.join(folder, name)
     if not files.is_finished(spark, path):
         with files.writing(spark, folder, name) as target:
-            write_table(rows, target)
+            write_table(rows, target, *partition_by)
     return spark.read.schema(rows.schema).parquet(path)

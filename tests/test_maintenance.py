@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.definitions import definition
 from starsift.maintenance import queries
 from starsift.maintenance.publishing import publish_reviews
-from starsift.maintenance.review_report import refresh_review_report
+from starsift.maintenance.review_report import LEDGER_BUCKETS, refresh_review_report
 from starsift.maintenance.upserts import upsert_businesses
 from starsift.operators.merge import add_up
 from starsift.sources import stored_table
@@ -94,6 +94,41 @@ def test_refreshing_in_batches_equals_a_rebuild(spark, tmp_path, awkward_tables,
     assert stored_before.items() < file_times(tmp_path).items()
 
 
+def test_a_refresh_touches_only_the_partitions_of_its_updates(spark, tmp_path):
+    days = [f"{year}-{month:02}-15" for year in range(2018, 2023) for month in (1, 7)]
+    reviews = [{"review_id": day, "business_id": "b", "date": day, "stars": 1.0} for day in days]
+    datasets = (
+        table(spark, "checkins", [{"business_id": "b", "date": ",".join(days)}]),
+        table(spark, "reviews", reviews),
+        table(spark, "businesses", [{"business_id": "b"}]),
+    )
+
+    def refresh(*edited: dict):
+        edits = [review | {"stars": 5.0, "update_id": 1} for review in edited]
+        updates = table(spark, "review_updates", edits)
+        return refresh_review_report(*datasets, updates, str(tmp_path))
+
+    refresh()
+    edited = frame(spark, "id string", [(days[0],), (days[-1],)])
+    buckets = edited.select(F.pmod(F.xxhash64("id"), LEDGER_BUCKETS)).collect()
+    touched = {2018 * 12 + 1, 2022 * 12 + 7, *(bucket for (bucket,) in buckets)}
+
+    def other_files() -> set[Path]:
+        stored = tmp_path.glob("**/*=*/*.parquet")
+        return {file for file in stored if int(file.parent.name.split("=")[1]) not in touched}
+
+    # The other partitions are made unreadable for the time of the refresh.
+    contents = {file: file.read_bytes() for file in other_files()}
+    for file in contents:
+        file.write_bytes(b"not to be read")
+    refresh(reviews[0], reviews[-1])
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert other_files() == contents.keys() and len(contents) > 2 * (len(days) - 2)
+    expected = [(day, 5.0 if day in (days[0], days[-1]) else 1.0) for day in days]
+    assert_rows(refresh().selectExpr("string(CheckinDate)", "ReviewStars"), expected)
+
+
 def test_publishing_twice_gives_the_same_table(spark, tmp_path, awkward_tables):
     for _ in range(2):
         months = queries.publish_reviews_by_month(spark, awkward_tables, str(tmp_path / "table"))
