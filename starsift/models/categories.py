@@ -4,7 +4,7 @@ Every word votes for the one category that it points to most clearly. The model
 word, not per word and category, and stays a distributed table however many there are of either.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import list_labels, words
@@ -78,6 +78,23 @@ def _votes(evidence: DataFrame) -> DataFrame:
     )
 
 
+def _commonest_of_others(labels: DataFrame) -> DataFrame:
+    """Per labelled business, the commonest category of all other businesses, if they have any."""
+    own = labels.groupBy("business_id").agg(F.collect_set("category").alias("own"))
+    # Only a business's own categories lose a count, so one more than those is enough to look at.
+    enough = (own.agg(F.max(F.size("own"))).first()[0] or 0) + 1
+    leading = labels.groupBy("category").count().sort(F.desc("count"), F.desc("category"))
+    choices = leading.limit(enough).agg(F.collect_list(F.struct("count", "category"))).scalar()
+
+    def without_own(choice: Column) -> Column:
+        is_own = F.array_contains("own", choice["category"])
+        return choice.withField("count", choice["count"] - is_own.cast("int"))
+
+    best = F.array_max(F.transform("choices", without_own)).alias("best")
+    chosen = own.withColumn("choices", choices).select("business_id", best)
+    return chosen.where("best.count > 0").select("business_id", "best.category")
+
+
 def impute_categories(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per listed business, whether it has categories and the one that its words point to."""
     listed = identified(businesses, "business_id").select(
@@ -88,7 +105,8 @@ def impute_categories(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     fold = F.when(F.col("has_categories"), fold_of("business_id")).otherwise(FOLDS)
     counts = materialize(_word_counts(businesses, reviews), "word_counts")
     terms = _terms(counts, known.withColumn("fold", fold))
-    evidence = materialize(_evidence(terms, listed.dropna().distinct()), "evidence")
+    labels = listed.dropna().distinct()
+    evidence = materialize(_evidence(terms, labels), "evidence")
     winners = (
         lookup_join(terms, _votes(evidence), ["fold", *_TERM])
         .groupBy("business_id", "category")
@@ -96,4 +114,8 @@ def impute_categories(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
         .groupBy("business_id")
         .agg(F.max_by("category", F.struct("votes", "category")).alias("predicted_category"))
     )
-    return known.join(winners, "business_id", "left")
+    # Where all labelled businesses share one fold, no word has a vote.
+    guesses = known.join(winners, "business_id", "left")
+    guesses = guesses.join(_commonest_of_others(labels), "business_id", "left")
+    predicted = F.coalesce("predicted_category", "category")
+    return guesses.withColumn("predicted_category", predicted).drop("category")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.analytics.businesses import KIND_COUNTS, scorecard
 from starsift.functions.ratings import NEUTRAL_STARS
-from starsift.models.holdout import FOLDS, fold_of
+from starsift.models.holdout import FOLDS, UNTIL_CONVERGED, fold_of
 from starsift.operators.reshape import union_all
 from starsift.parallel import run_each
 from starsift.plans.activity import identified
@@ -18,7 +18,6 @@ from starsift.sources.workspace import materialize
 PRESENT_QUANTILE = 0.99
 # Added to a business's active span, so that a single burst does not look like a high rate.
 SETTLING_DAYS = 90
-MAX_ITERATIONS = 15
 
 
 def _with_features(cards: DataFrame) -> DataFrame:
@@ -38,9 +37,16 @@ def _with_features(cards: DataFrame) -> DataFrame:
 
 
 def closure_scores(
-    businesses: DataFrame, checkins: DataFrame, tips: DataFrame, reviews: DataFrame
+    businesses: DataFrame,
+    checkins: DataFrame,
+    tips: DataFrame,
+    reviews: DataFrame,
+    tolerance: float = 1e-4,
 ) -> DataFrame:
-    """Per listed business, what its open flags say and a score from 0 to 1 for being closed."""
+    """Per listed business, what its open flags say and a score from 0 to 1 for being closed.
+
+    Each fit runs until it converges within ``tolerance``.
+    """
     says_closed = F.when(F.col("is_open").isin(*OPEN_FLAGS), F.col("is_open") == 0)
     listed = identified(businesses, "business_id").groupBy("business_id")
     labels = listed.agg(F.max(says_closed).alias("is_closed"))
@@ -55,7 +61,8 @@ def closure_scores(
         if len({row.label for row in fold_labels if row.fold != fold}) < 2:
             return asked.withColumn("closed_score", F.lit(0.5))
         examples = rows.where((F.col("fold") != fold) & F.isnotnull("label"))
-        model = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=0.01).fit(examples)
+        regression = LogisticRegression(maxIter=UNTIL_CONVERGED, tol=tolerance, regParam=0.01)
+        model = regression.fit(examples)
         return model.transform(asked).withColumn("closed_score", vector_to_array("probability")[1])
 
     scored = run_each(rows.sparkSession, range(FOLDS), score).values()

@@ -10,6 +10,9 @@ CUTOFF = date(2022, 1, 1)
 
 FOLDS = 5
 
+# As the limit on iterations, this leaves it to the tolerance to end a fit.
+UNTIL_CONVERGED = 2**31 - 1
+
 
 def fold_of(key: str) -> Column:
     """The fold of a key. Every fold is scored, each by a model that learns from all the others."""

@@ -10,28 +10,32 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import day_of
 from starsift.functions.ratings import NEUTRAL_STARS, clip_to_scale, is_rating
 from starsift.functions.text import words
-from starsift.models.holdout import CUTOFF
+from starsift.models.holdout import CUTOFF, UNTIL_CONVERGED
 from starsift.plans.activity import dated_posts, distinct_posts
 from starsift.sources.workspace import materialize
 
 # Hashing needs no vocabulary and fixes the size of the model, whatever the size of the data.
 FEATURES = 2**16
 RIDGE_PENALTY = 0.1
-MAX_ITERATIONS = 10
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
+def _with_features(rows: DataFrame, features: int) -> DataFrame:
     split = rows.withColumn("words", words(F.coalesce("text", F.lit(""))))
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(split)
     terms = paired.withColumn("terms", F.concat("words", "pairs"))
-    counted = HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="counts").transform(terms)
+    counted = HashingTF(numFeatures=features, inputCol="terms", outputCol="counts").transform(terms)
     return Normalizer(inputCol="counts", outputCol="features").transform(counted)
 
 
-def predict_stars(reviews: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
-    """Learn from the rated reviews before ``cutoff``, and estimate the stars of all others."""
+def predict_stars(
+    reviews: DataFrame, cutoff: date = CUTOFF, features: int = FEATURES, tolerance: float = 1e-2
+) -> DataFrame:
+    """Learn from the rated reviews before ``cutoff``, and estimate the stars of all others.
+
+    Terms are hashed into ``features``, and the fit runs until it converges within ``tolerance``.
+    """
     is_training = F.coalesce(is_rating() & (day_of("date") < cutoff), F.lit(False))
-    examples = _with_features(distinct_posts(reviews.where(is_training), "stars", "text"))
+    examples = _with_features(distinct_posts(reviews.where(is_training), "stars", "text"), features)
     examples = materialize(examples.select("features", "stars"), "examples")
     others = dated_posts(reviews.where(~is_training), "review_id", "stars", "text")
     if size := examples.count():
@@ -39,9 +43,10 @@ def predict_stars(reviews: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
             labelCol="stars",
             regParam=RIDGE_PENALTY / size,
             standardization=False,
-            maxIter=MAX_ITERATIONS,
+            maxIter=UNTIL_CONVERGED,
+            tol=tolerance,
         )
-        scored = regression.fit(examples).transform(_with_features(others))
+        scored = regression.fit(examples).transform(_with_features(others, features))
     else:
         scored = others.withColumn("prediction", F.lit(NEUTRAL_STARS))
     predicted = clip_to_scale(F.col("prediction")).alias("predicted_stars")

@@ -1,6 +1,8 @@
 """The topics of review and tip texts, by latent Dirichlet allocation over businesses."""
 
-from pyspark.ml.clustering import LDA
+import math
+
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -8,22 +10,21 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import words
 from starsift.operators.reshape import union_all
+from starsift.operators.skew import lookup_join, with_group_totals
 from starsift.plans.activity import distinct_posts
 from starsift.schemas import NO_VALUE
 from starsift.session import shuffle_partitions
 from starsift.sources.workspace import materialize
 
-# Words are hashed into terms, which bounds the vocabulary, the model and each business's document.
+# Telling words are hashed into terms, which bounds the model and each business's document.
 MAX_TERMS = 2**17
 # A word tells of a topic if it reaches less than this share of the businesses that chance would
 # give it. That leaves out filler words in any language.
 TELLING_REACH = 0.75
-MAX_ITERATIONS = 15
+FIRST_PASSES = 8
 TOP_WORDS = 8
 SEED = 1
 
-RESULT_SCHEMA = "business_id string, topic int, share double, top_words string"
-
 
 def _word_uses(reviews: DataFrame, tips: DataFrame) -> DataFrame:
     posts = union_all(
@@ -31,8 +32,7 @@ def _word_uses(reviews: DataFrame, tips: DataFrame) -> DataFrame:
         for rows in (reviews, tips)
     )
     uses = posts.select("business_id", F.explode(words("text")).alias("word"))
-    counts = uses.groupBy("business_id", "word").agg(F.count("*").alias("uses"))
-    return counts.withColumn("term", F.pmod(F.hash("word"), MAX_TERMS))
+    return uses.groupBy("business_id", "word").agg(F.count("*").alias("uses"))
 
 
 def _reach_by_chance(uses: DataFrame, count: Column) -> Column:
@@ -46,22 +46,23 @@ def _reach_by_chance(uses: DataFrame, count: Column) -> Column:
     return sum(reached, F.lit(0.0))
 
 
-def _vocabulary(uses: DataFrame) -> DataFrame:
-    """The terms that tell businesses apart, each named after the most used of its words."""
-    return (
-        uses.groupBy("term", "word")
+def _vocabulary(uses: DataFrame, max_terms: int) -> DataFrame:
+    """Each word that tells businesses apart, with the most used such word of its term as name."""
+    telling = (
+        uses.groupBy("word")
         .agg(F.sum("uses").alias("uses"), F.count("*").alias("reach"))
         .where(F.col("reach") < TELLING_REACH * _reach_by_chance(uses, F.col("uses")))
-        .groupBy("term")
-        .agg(F.max_by("word", F.struct("uses", "word")).alias("name"))
+        .withColumn("term", F.pmod(F.hash("word"), max_terms))
     )
+    named = with_group_totals(telling, ["term"], name=F.max_by("word", F.struct("uses", "word")))
+    return named.select("word", "name")
 
 
 def _documents(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each business's terms, repeated by the logarithm of their uses so no business dominates."""
     repeated = F.array_repeat("name", F.ceil(F.log1p(F.sum("uses"))).cast("int"))
     return (
-        uses.join(F.broadcast(vocabulary), "term")
+        lookup_join(uses, vocabulary, "word")
         .groupBy("business_id", "name")
         .agg(repeated.alias("terms"))
         # Inference is slow per byte, so it gets all partitions even where the bytes are few.
@@ -71,21 +72,48 @@ def _documents(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def business_topics(reviews: DataFrame, tips: DataFrame, topics: int = 12) -> DataFrame:
-    """Per business with a telling word and per topic, the topic's share and its leading words."""
+def _fit(documents: DataFrame, topics: int, tolerance: float) -> LDAModel:
+    """Spark's LDA has no test of convergence, so its passes are doubled until that gains little."""
+    lda = LDA(k=topics, seed=SEED, subsamplingRate=1.0, learningOffset=1.0)
+    passes, reached = FIRST_PASSES, math.inf
+    while True:
+        model = lda.setMaxIter(passes).fit(documents)
+        loss = model.logPerplexity(documents)
+        if not reached - loss > tolerance:
+            return model
+        passes, reached = 2 * passes, loss
+
+
+def business_topics(
+    reviews: DataFrame,
+    tips: DataFrame,
+    topics: int = 12,
+    max_terms: int = MAX_TERMS,
+    tolerance: float = 0.05,
+) -> DataFrame:
+    """Per business with any word and per topic, the topic's share and its leading words.
+
+    A business without a telling word gets the mean mix of the others. Training ends when twice the
+    passes lower the logarithm of the perplexity by no more than ``tolerance``.
+    """
     uses = materialize(_word_uses(reviews, tips), "uses")
-    vocabulary = materialize(_vocabulary(uses), "vocabulary")
-    # At most MAX_TERMS rows, here and where the vocabulary is broadcast.
-    names = sorted(row.name for row in vocabulary.collect())
-    if not names:
-        return uses.sparkSession.createDataFrame([], RESULT_SCHEMA)
-    counter = CountVectorizerModel.from_vocabulary(names, "terms", "features")
-    documents = materialize(counter.transform(_documents(uses, vocabulary)).drop("terms"), "texts")
-    model = LDA(
-        k=topics, maxIter=MAX_ITERATIONS, seed=SEED, subsamplingRate=1.0, learningOffset=1.0
-    ).fit(documents)
-    described = sorted(model.describeTopics(TOP_WORDS).collect())
-    top_words = F.lit([" ".join(names[index] for index in row.termIndices) for row in described])
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    mixes = model.transform(documents).select("business_id", shares)
-    return mixes.withColumn("top_words", top_words[F.col("topic")])
+    vocabulary = materialize(_vocabulary(uses, max_terms), "vocabulary")
+    # At most max_terms rows.
+    names = sorted(name for (name,) in vocabulary.select("name").distinct().collect())
+    businesses = uses.select("business_id").distinct()
+    mix, top_words = F.lit([1 / topics] * topics), [""] * topics
+    if names:
+        counter = CountVectorizerModel.from_vocabulary(names, "terms", "features")
+        counted = counter.transform(_documents(uses, vocabulary))
+        documents = materialize(counted.drop("terms"), "texts")
+        model = _fit(documents, topics, tolerance)
+        described = sorted(model.describeTopics(TOP_WORDS).collect())
+        top_words = [" ".join(names[index] for index in row.termIndices) for row in described]
+        own = vector_to_array("topicDistribution").alias("mix")
+        mixes = materialize(model.transform(documents).select("business_id", own), "mixes")
+        mean = mixes.agg(F.array(*(F.avg(F.col("mix")[topic]) for topic in range(topics))))
+        businesses = businesses.join(mixes, "business_id", "left")
+        mix = F.coalesce("mix", F.lit(mean.first()[0]))
+    shares = F.posexplode("mix").alias("topic", "share")
+    listed = businesses.withColumn("mix", mix).select("business_id", shares)
+    return listed.withColumn("top_words", F.lit(top_words)[F.col("topic")])

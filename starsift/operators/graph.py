@@ -5,6 +5,7 @@ never gathered into lists: a hub's edges are aggregated where they lie, and adap
 splits its side of a join. Every iteration ends in a table in the shared folder.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -142,24 +143,29 @@ def _move_nodes(edges: DataFrame, members: DataFrame, total_weight: int, seed: i
     return lookup_join(options, volumes, "group").groupBy("node", "degree").agg(best)
 
 
-def communities(graph: Graph, levels: int = 3, sweeps: int = 3) -> DataFrame:
+def communities(graph: Graph, tolerance: float = 1e-3, sweeps: int = 3) -> DataFrame:
     """The nodes, with one ``group`` number per densely linked community; edges count undirected.
 
-    At each level nodes move between groups for some sweeps, and the groups then become the nodes of
-    the next (Blondel and others, "Fast unfolding of communities in large networks", 2008). Nodes
-    only move along edges, and all chance is hashed, so the same graph gives the same division.
+    Nodes move between groups, and after some ``sweeps`` the groups become the nodes of the next
+    level (Blondel and others, "Fast unfolding of communities in large networks", 2008). Levels
+    follow until one raises modularity by no more than ``tolerance``. Nodes only move along edges,
+    and all chance is hashed, so the same graph gives the same division.
     """
     edges = materialize(_undirected(graph.edges), "edges").withColumn("weight", F.lit(1))
-    total_weight, merges = edges.count(), []
-    for level in range(levels):
-        if merges:
-            merged = _rename_ends(edges, merges[-1]).groupBy("src", "dst")
-            edges = merged.agg(F.sum("weight").alias("weight"))
-        degrees = materialize(edges.groupBy("src").agg(F.sum("weight").alias("degree")), "degrees")
-        edges = materialize(edges.join(degrees, "src"), "edges")
+    total_weight, merges, reached = max(edges.count(), 1), [], -math.inf
+    inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
+    own_modularity = F.col("inside") / total_weight - (F.col("degree") / total_weight) ** 2
+    while True:
+        degrees = edges.groupBy("src").agg(F.sum("weight").alias("degree"), inside.alias("inside"))
+        degrees = materialize(degrees, "degrees")
+        modularity = degrees.agg(F.sum(own_modularity)).first()[0] or 0.0
+        if modularity <= reached + tolerance:
+            return _follow(graph.nodes, merges[:-1] if modularity < reached - 1e-12 else merges)
+        reached, edges = modularity, materialize(edges.join(degrees.drop("inside"), "src"), "edges")
         members = degrees.select(F.col("src").alias("node"), "degree", F.col("src").alias("group"))
         for sweep in range(sweeps):
-            moved = _move_nodes(edges, members, total_weight, seed=level * sweeps + sweep)
+            moved = _move_nodes(edges, members, total_weight, seed=len(merges) * sweeps + sweep)
             members = materialize(moved, "members")
         merges.append(members.select("node", "group"))
-    return _follow(graph.nodes, merges)
+        merged = _rename_ends(edges, merges[-1]).groupBy("src", "dst")
+        edges = merged.agg(F.sum("weight").alias("weight"))

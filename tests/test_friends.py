@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from starsift.analytics import friends, queries
+from starsift.operators import graph
 from starsift.session import session_settings
 from starsift.sources.tables import read_table
 from tests.support import assert_rows, sql_rows, table
@@ -93,3 +94,11 @@ def test_communities_do_not_depend_on_partitioning(spark, spread_out, sample_tab
     expected = friends.communities(users).collect()
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert_rows(friends.communities(users.repartition(5)), expected)
+
+
+def test_communities_grow_for_as_many_levels_as_it_pays(spark):
+    nodes = spark.range(3000).toDF("node")
+    ring = nodes.selectExpr("node AS src", "(node + 1) % 3000 AS dst")
+    found = dict(graph.communities(graph.Graph(nodes, ring), sweeps=1).collect())
+    # Three levels of one sweep leave arcs of under ten nodes, with a modularity below 0.9.
+    assert modularity(ring.collect(), found) > 0.94

@@ -230,6 +230,15 @@ def test_a_single_example_fills_every_missing_category(spark):
     assert_rows(imputed, [(False, "cafes")] * 20 + [(True, None)])
 
 
+def test_businesses_of_one_fold_learn_from_each_other(spark):
+    ids = spark.range(50).selectExpr("string(id) AS business_id")
+    one_fold = ids.where(fold_of("business_id") == 0).take(3)
+    labels = ("Pizza", "Pizza", "Pizza, Zoo")
+    listed = [row.asDict() | {"categories": own} for row, own in zip(one_fold, labels)]
+    inputs = table(spark, "businesses", listed), table(spark, "reviews", [])
+    assert_rows(categories.impute_categories(*inputs).drop("business_id"), [(True, "pizza")] * 3)
+
+
 def checked_segments(spark, tables: str) -> list[np.ndarray]:
     coordinates = """
         SELECT
@@ -302,7 +311,8 @@ def test_the_forecast_ignores_the_weeks_it_is_about(spark):
 
 
 def test_topics_separate_trades_and_skip_filler_words(spark):
-    trades = {"garage": "the tyre and the brake", "bakery": "the bread and the scone"}
+    # The made-up word "hahbfc" has the same hashed term as the filler word "the".
+    trades = {"garage": "the tyre and the hahbfc", "bakery": "the bread and the scone"}
     posts = [
         {"business_id": f"{trade} {number}", "user_id": str(author), "text": text}
         for trade, text in trades.items()
@@ -310,15 +320,24 @@ def test_topics_separate_trades_and_skip_filler_words(spark):
         for author in range(8)
     ]
     odd = [{}, {"business_id": "mute", "text": "None"}, {"text": "the tyre"}]
+    posts.append({"business_id": "plain", "text": "the"})
     reviews, tips = table(spark, "reviews", posts + odd), table(spark, "tips", odd)
-    leading = topics.business_topics(reviews, tips, topics=2).where("share > 0.8").collect()
+    mixes = topics.business_topics(reviews, tips, topics=2)
+    assert_rows(mixes.where("business_id = 'plain'").select(F.round("share", 1)), [(0.5,)] * 2)
+    leading = mixes.where("share > 0.8").collect()
     assert len(leading) == 30
     for row in leading:
         own_words = set(trades[row.business_id.split()[0]].split()) - {"the", "and"}
         assert set(row.top_words.split()[:2]) == own_words
 
 
-def test_topic_shares_sum_to_one(spark, sample_tables):
+def test_every_business_with_a_word_has_shares_that_sum_to_one(spark, sample_tables):
     mixes = queries.review_topics(spark, sample_tables)
     totals = mixes.groupBy("business_id").agg(F.count("*"), F.round(F.sum("share"), 6))
     assert_rows(totals.drop("business_id").distinct(), [(12, 1.0)])
+    worded = """
+        SELECT DISTINCT lower(business_id)
+        FROM (FROM reviews UNION ALL BY NAME FROM tips)
+        WHERE business_id IS NOT NULL AND text <> 'None' AND regexp_matches(text, '\\pL')
+    """
+    assert_rows(totals.select("business_id"), sql_rows(worded, sample_tables))
