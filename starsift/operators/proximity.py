@@ -7,8 +7,9 @@ one is small enough to compare point by point (Gray and Moore, "'N-Body' Problem
 Learning", 2000). Only crowded cells are ever split.
 
 An id with several places must still count once. Its place in the largest crowd is its main one and
-is counted like any other. Its extra places are always compared point by point, and add only the
-ids that the main places miss.
+is counted like any other. Its extra places add only the ids that the main places miss. So cells
+also carry the box of their ids' main places, and where those all meet, a pair of cells is settled
+in bulk too. Other extra places are compared point by point.
 """
 
 import math
@@ -26,6 +27,7 @@ from starsift.sources.workspace import materialize
 SMALL_CELL = 32
 
 _AXES = ("x", "y", "z")
+_MAIN_AXES = ("main_x", "main_y", "main_z")
 _PLACE = ("latitude", "longitude", "labels")
 # Metres of doubt in the geometry of cells, far above any rounding error.
 _MARGIN = 1e-4
@@ -67,7 +69,7 @@ def _sites(places: DataFrame, cube_side: float) -> DataFrame:
         .withColumns(dict(zip(_AXES, point_in_space(F.col("latitude"), F.col("longitude")))))
         .withColumn("cube", F.concat_ws(" ", *(F.floor(F.col(axis) / cube_side) for axis in _AXES)))
     )
-    place = F.struct(*_PLACE)
+    place = F.struct(*_PLACE, "cube")
     ids = (
         with_group_totals(sites, ["cube"], crowd=F.count("*"))
         .groupBy("id")
@@ -82,14 +84,22 @@ def _points(sites: DataFrame) -> DataFrame:
     """One point per place of a party and label, weighted by its ``ids`` and put in a ``cell``.
 
     Two points count only under the first label they share, which their ``earlier`` labels tell.
+    The ``anchor`` is a label of the main place, if possible the point's own. Extra places share a
+    cell only if their main places have one anchor and one cube.
     """
+    main = F.col("main")
+    position = point_in_space(main["latitude"], main["longitude"])
+    has_label = F.array_contains(main["labels"], F.col("label"))
+    anchor = F.when(has_label, F.col("label")).otherwise(F.get(main["labels"], 0))
+    origin = F.when(F.col("extra"), F.to_json(F.struct("anchor", "main.cube")))
     return (
         sites.groupBy("party", "main", "extra", "cube", *_PLACE, *_AXES)
         .agg(F.count("*").alias("ids"))
         .select("*", F.posexplode("labels").alias("place", "label"))
         .withColumn("earlier", F.slice("labels", 1, F.col("place")))
         .withColumn("parent", F.concat_ws(" ", "label", "cube"))
-        .withColumn("cell", F.concat_ws(" ", "parent", "extra"))
+        .withColumns({"anchor": anchor, **dict(zip(_MAIN_AXES, position))})
+        .withColumn("cell", F.concat_ws(" ", "parent", origin, "extra"))
         .drop("labels", "place", "cube")
     )
 
@@ -99,11 +109,11 @@ def _length(*parts: Column) -> Column:
 
 
 def _boxes(points: DataFrame) -> DataFrame:
-    boxes = points.groupBy("cell", "parent", "label", "extra").agg(
+    boxes = points.groupBy("cell", "parent", "label", "extra", "anchor").agg(
         F.count("*").alias("size"),
         F.when(F.min("party") == F.max("party"), F.min("party")).alias("sole_party"),
-        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
-        *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
+        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES + _MAIN_AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in _AXES + _MAIN_AXES),
     )
     edges = (F.col(f"high_{axis}") - F.col(f"low_{axis}") for axis in _AXES)
     return boxes.withColumn("diameter", _length(*edges))
@@ -131,11 +141,17 @@ def _adjacent_boxes(boxes: DataFrame, cube_side: float) -> DataFrame:
     return _side(reaching, "parent", "a").join(_side(boxes, "parent", "b"), same_cube)
 
 
-def _judge(pairs: DataFrame, reach: float, small_cell: int) -> DataFrame:
+def _distances(axes: tuple[str, ...]) -> tuple[Column, Column]:
+    """The least and the greatest distance between boxes ``a`` and ``b`` on these axes."""
     a, b = F.col("a"), F.col("b")
-    gaps = [(a[f"low_{x}"] - b[f"high_{x}"], b[f"low_{x}"] - a[f"high_{x}"]) for x in _AXES]
+    gaps = [(a[f"low_{x}"] - b[f"high_{x}"], b[f"low_{x}"] - a[f"high_{x}"]) for x in axes]
     closest = _length(*(F.greatest(*both, F.lit(0.0)) for both in gaps))
-    farthest = _length(*(F.least(*both) for both in gaps))
+    return closest, _length(*(F.least(*both) for both in gaps))
+
+
+def _judge(pairs: DataFrame, reach: float, small_cell: int) -> DataFrame:
+    a, b = F.col("a"), F.col("b")
+    closest, farthest = _distances(_AXES)
     # Nobody needs to look across such a gap for their nearest, as their own cell has one as near.
     is_apart = (a["cell"] != b["cell"]) & (closest >= F.greatest(a["diameter"], b["diameter"]))
     action = (
@@ -144,14 +160,18 @@ def _judge(pairs: DataFrame, reach: float, small_cell: int) -> DataFrame:
         .otherwise("split")
     )
     is_one_id = a["extra"] & F.coalesce(a["sole_party"] == b["sole_party"], F.lit(False))
-    return pairs.where((closest <= reach + _MARGIN) & ~is_one_id).select(
+    has_company = a["sole_party"].isNull() & b["sole_party"].isNull()
+    mains_meet = (a["anchor"] == b["anchor"]) & (_distances(_MAIN_AXES)[1] < reach - _MARGIN)
+    adds_nothing = (a["extra"] | b["extra"]) & is_apart & mains_meet & has_company
+    is_settled = is_one_id | F.coalesce(adds_nothing, F.lit(False))
+    return pairs.where((closest <= reach + _MARGIN) & ~is_settled).select(
         a["cell"].alias("a_key"), b["cell"].alias("b_key"), action.alias("action")
     )
 
 
 def _split_cells(pairs: DataFrame, points: DataFrame, boxes: DataFrame) -> DataFrame:
     """The points of the paired cells, in the eighths of their box; a mere spot is cut by hash."""
-    crowded = boxes.join(pairs, F.col("cell") == F.col("a_key"), "semi").drop("parent")
+    crowded = boxes.join(pairs, F.col("cell") == F.col("a_key"), "semi").drop("parent", "anchor")
     halves = (2 * F.col(axis) > F.col(f"low_{axis}") + F.col(f"high_{axis}") for axis in _AXES)
     eighth = sum(half.cast("int") * 2**bit for bit, half in enumerate(halves))
     part = F.when(F.col("diameter") > _MARGIN, eighth).otherwise(F.pmod(F.hash(*points.columns), 8))
@@ -174,7 +194,7 @@ def _compare_points(pairs: DataFrame, points: DataFrame, metres: float) -> DataF
         _metres_between(a["main"], b["main"]) <= metres
     )
     return (
-        _both_sides(pairs, points.drop("parent", "label", *_AXES), "cell")
+        _both_sides(pairs, points.drop("parent", "label", "anchor", *_AXES, *_MAIN_AXES), "cell")
         .where((other_ids > 0) & ~F.arrays_overlap(a["earlier"], b["earlier"]))
         .select(
             a["party"].alias("party"),

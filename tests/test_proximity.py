@@ -6,7 +6,9 @@ from itertools import permutations
 
 import pytest
 
+from starsift.operators import proximity
 from starsift.operators.proximity import count_neighbours
+from starsift.operators.reshape import union_all
 from tests.support import assert_rows, frame
 
 PLACES = "id string, latitude double, longitude double, labels array<string>"
@@ -66,3 +68,18 @@ def test_the_limit_is_sharp(spark):
     ]
     found = count_neighbours(frame(spark, PLACES, places), 500)
     assert_rows(found, [("centre", 1, 499.99999), ("just in", 1, 499.99999), ("just out", 0, None)])
+
+
+def test_a_crowd_of_ids_with_two_places_is_not_paired_up(spark, monkeypatch):
+    first, second = crowd("shop", 600, 40.0, -75.0, 60), crowd("stall", 600, 41.0, -75.0, 60)
+    places = [(str(n % 600), *place[1:3], ["a"]) for n, place in enumerate(first + second)]
+    compare, compared = proximity._compare_points, []
+
+    def counting(*arguments):
+        compared.append(compare(*arguments))
+        return compared[-1]
+
+    monkeypatch.setattr(proximity, "_compare_points", counting)
+    assert_rows(count_neighbours(frame(spark, PLACES, places), 500, 4), by_all_pairs(places))
+    of_extras, of_all = union_all(compared).selectExpr("count(other)", "count(*)").first()
+    assert of_extras < 1.2 * (of_all - of_extras) and of_all < len(places) * 600 / 3
