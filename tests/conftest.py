@@ -39,14 +39,28 @@ def spread_out(spark):
         yield
 
 
+def given_tables(name: str) -> str:
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(root, name))
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return given_tables("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    """The sample tables with more nulls, repeated rows and repeated keys."""
+    if not Path(tables := given_tables("odd")).is_dir():
+        pytest.skip("TEST_DATA_DIR has no odd tables")
+    return tables
 
 
 @pytest.fixture(scope="session")

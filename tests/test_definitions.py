@@ -10,17 +10,25 @@ from starsift.definitions import definition
 from tests.support import assert_matches_sql
 
 DEFINED = {path.stem for path in Path(starsift.__file__).parent.rglob("*.sql")}
-
-pytestmark = pytest.mark.parametrize("name", sorted(DEFINED & set(QUERIES)))
+NAMES = sorted(DEFINED & set(QUERIES))
+AUDITS_AND_REPORTS = [name for name in NAMES if name.startswith(("audit", "checkin"))]
 
 
+@pytest.mark.parametrize("name", NAMES)
 def test_on_sample_tables(spark, sample_tables, name):
     assert_matches_sql(QUERIES[name](spark, sample_tables), definition(name), sample_tables)
 
 
+@pytest.mark.parametrize("name", NAMES)
 def test_on_awkward_rows(spark, spread_out, awkward_tables, name):
     assert_matches_sql(QUERIES[name](spark, awkward_tables), definition(name), awkward_tables)
 
 
+@pytest.mark.parametrize("name", NAMES)
 def test_on_empty_tables(spark, empty_tables, name):
     assert_matches_sql(QUERIES[name](spark, empty_tables), definition(name), empty_tables)
+
+
+@pytest.mark.parametrize("name", AUDITS_AND_REPORTS)
+def test_on_odd_tables(spark, odd_tables, name):
+    assert_matches_sql(QUERIES[name](spark, odd_tables), definition(name), odd_tables)
