@@ -56,7 +56,8 @@ class SparseRows(NamedTuple):
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """The rows' margins, with one column per row of ``weights``."""
         products = (own[self.features] * self.values for own in weights)
-        return np.column_stack([np.add.reduceat(p, self.offsets[:-1], dtype=float) for p in products])
+        starts = self.offsets[:-1]
+        return np.column_stack([np.add.reduceat(own, starts, dtype=float) for own in products])
 
 
 Featurizer = Callable[[pa.Array], SparseRows]
@@ -69,8 +70,8 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 class Ftrl(NamedTuple):
     """The learning rate with its smoothing, the two penalties, and the passes over the examples."""
 
-    rate: float = 2.0
-    smoothing: float = 0.05
+    rate: float = 20.0
+    smoothing: float = 1.0
     l1: float = 0.001
     l2: float = 0.001
     passes: int = 3
