@@ -139,11 +139,14 @@ def _verify(items: DataFrame, seats: DataFrame, threshold: float, size: int) ->
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in keeping_groups(chunks(batches, "text"), "tile"):
             sets, tally = shingles(rows["text"], size), Tally(rows["item"], rows["copies"])
-            tiles, hosts, slices = (rows[name].to_numpy() for name in ("tile", "host", "slice"))
+            tiles, hosts, sides = (rows[name].to_numpy() for name in ("tile", "host", "side"))
             for first, stop in pairwise(run_offsets(tiles, hosts)):
+                # Sides are -1 and 1, or 0 where a slice meets itself. By chance one may be empty.
+                if sides[first] + sides[stop - 1]:
+                    continue
                 offsets = sets.offsets[first : stop + 1]
                 own = Ragged(sets.values[offsets[0] : offsets[-1]], offsets - offsets[0])
-                split = np.searchsorted(slices[first:stop], slices[stop - 1])
+                split = np.searchsorted(sides[first:stop], 0)
                 for pairs in similar_sets(own, split, threshold):
                     tally.add(*(pairs + first))
             yield tally.rows()
@@ -151,10 +154,9 @@ def _verify(items: DataFrame, seats: DataFrame, threshold: float, size: int) ->
     partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
     corner = F.shiftleft(F.least("slice", "partner"), 32) + F.greatest("slice", "partner")
     seated = items.join(seats, "digest").withColumn("partner", partner)
-    tiled = seated.select(
-        corner.bitwiseXOR(F.col("host")).alias("tile"), "host", "slice", "item", "copies", "text"
-    )
-    gathered = tiled.repartition("tile").sortWithinPartitions("tile", "host", "slice")
+    tile, side = corner.bitwiseXOR(F.col("host")), F.expr("int(sign(slice - partner))")
+    tiled = seated.select(tile.alias("tile"), "host", side.alias("side"), "item", "copies", "text")
+    gathered = tiled.repartition("tile").sortWithinPartitions("tile", "host", "side")
     return gathered.mapInArrow(compare, tally_schema(items))
 
 

@@ -50,6 +50,12 @@ def test_a_large_group_a_chain_and_boilerplate_in_small_slices(spark, spread_out
     assert_rows(found.drop("kept"), brute_force(rows))
 
 
+def test_texts_larger_than_a_slice_are_linked_once(spark):
+    rows = [(number, f"{prose(300, 1)} {number}") for number in range(12)]
+    found = near_duplicate_documents(documents(spark, rows), slice_bytes=2000)
+    assert_rows(found, [(number, 11, 0, number == 0) for number in range(12)])
+
+
 def test_pairs_right_at_the_threshold_meet_as_often_as_promised():
     forest, members = Forest(), np.random.default_rng(1).integers(0, 2**63, (20_000, 50), np.uint64)
     differing = labels_of(members[:, :45]) ^ labels_of(members[:, 5:])
