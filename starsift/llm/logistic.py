@@ -105,7 +105,7 @@ def training_examples(
     """
     number = F.array_position(F.lit(list(classes)), F.col("label")).cast("int") - 1
     known = labels.select("doc_id", number.alias("class")).where("class >= 0").distinct()
-    known = known.join(documents.select("doc_id"), "doc_id", "left_semi")
+    known = known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     # Drawing a few from each of many lots keeps a large class from passing through one task.
     lots, draw = math.ceil(per_class / _LOT_EXAMPLES), F.xxhash64("doc_id")
     drawn = known.withColumn("lot", F.pmod(draw, lots))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starsift.llm.tables import packed_row, settle, unpack_row
 from starsift.llm.words import word_count
 from starsift.operators.ordered import Running, with_running
+from starsift.operators.skew import forget_partitioning
 
 
 def _source_key() -> Column:
@@ -27,7 +28,7 @@ def _source_key() -> Column:
 
 
 def rotating_weights(documents: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """Each ``source`` with the next ``weight`` of a repeating series, by code point and null last."""
+    """Each ``source``, by code point and null last, with the next ``weight`` of a cycle."""
     sources = documents.select("source", F.isnull("source").alias("is_null")).distinct()
     ranked = with_running(sources, [], ["is_null", "source"], place=Running("sum", F.lit(1)))
     weight = F.lit(list(weights))[(F.col("place") % len(weights)).cast("int")]
@@ -57,7 +58,8 @@ def _targets(sized: DataFrame, weights: DataFrame, scale: float, max_copies: int
     sources = settle(sizes.join(slopes, "key", "left").fillna(0, "slope"), "sources")
     size, room = F.col("source_size"), F.col("source_size") * max_copies
     total = sources.agg(F.sum(size)).first()[0] or 0
-    vessels = sources.withColumns({"name": F.col("key"), "room": room, "budget": F.lit(total * scale)})
+    budget = F.lit(total * scale)
+    vessels = sources.withColumns({"name": F.col("key"), "room": room, "budget": budget})
     level = _fill_level(vessels, []).first()[0] or 0.0
     target = F.least(room, F.col("slope") * level)
     certain = F.coalesce(F.floor(F.try_divide(target, size)), F.lit(0))
@@ -89,7 +91,8 @@ def _plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
     )
     levelled = settle(targets.join(_fill_level(vessels, ["key"]), "key", "left"), "levels")
 
-    ranked = sized.join(levelled, "key").withColumn("rank", _rank()).where("rank IS NOT NULL")
+    ranked = forget_partitioning(sized.join(levelled, "key")).withColumn("rank", _rank())
+    ranked = ranked.where("rank IS NOT NULL")
     steps = ranked.groupBy("key", "budget", "rank").agg(F.sum("size").alias("size"))
     steps = with_running(steps, ["key"], ["rank"], before=Running("sum", F.col("size")))
     taken = steps.where("before + size / 2 <= budget")
