@@ -65,12 +65,12 @@ _OR_LATER = r"(?:\+| .{0,50}?later )"
 _CLAUSES = {
     "Copyright": r" copyright (?:c )?\d{4} ",
     "AllRightsReserved": " all rights reserved ",
-    "MitGrant": " permission is hereby granted free of charge to any person obtaining a copy of this",
-    "MitNotice": " above copyright notice and this permission notice .{0,40}shall be included in all",
+    "MitGrant": " permission is hereby granted free of charge to any person obtaining a copy ",
+    "MitNotice": " above copyright notice and this permission notice .{0,40}shall be included ",
     "BoostGrant": " permission is hereby granted free of charge to any person or organization ",
     "BoostNotice": " the copyright notices in the software and this entire statement ",
-    "IscGrant": " permission to use copy modify and (?:or )?distribute this software for any purpose",
-    "IscNotice": " provided that the above copyright notice and this permission notice appear in all",
+    "IscGrant": " permission to use copy modify and (?:or )?distribute this software for any ",
+    "IscNotice": " provided that the above copyright notice and this permission notice appear ",
     "BsdGrant": " redistribution and use in source and binary forms with or without modification ",
     "BsdSource": " redistributions of source code must retain the above copyright notice ",
     "BsdBinary": " redistributions in binary form must reproduce the above copyright notice ",
@@ -87,7 +87,9 @@ _CLAUSES = {
 
 # Longer sequences come before their own beginnings.
 _FULL_TEXTS = [
-    Rule("BSD-4-Clause", "permissive", "BsdGrant BsdSource BsdBinary BsdAdvertising BsdEndorsement"),
+    Rule(
+        "BSD-4-Clause", "permissive", "BsdGrant BsdSource BsdBinary BsdAdvertising BsdEndorsement"
+    ),
     Rule("BSD-3-Clause", "permissive", "BsdGrant BsdSource BsdBinary BsdEndorsement"),
     Rule("BSD-2-Clause", "permissive", "BsdGrant BsdSource BsdBinary AsIs"),
     Rule("MIT", "permissive", "MitGrant MitNotice"),

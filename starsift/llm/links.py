@@ -96,7 +96,7 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
 
 
 def item_classes(rows: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Per ``digest`` of the rows: the other rows that each of its rows ``links`` to, and ``leader``."""
+    """Per ``digest``: the number of ``links`` of each of its rows, and its class's ``leader``."""
     tallies = settle(tallies, "tallies")
     own = distinct_items(rows).selectExpr("item", "copies - 1 AS links", "item AS leader")
     facts = union_all([own, tallies.drop("leader"), smallest_connected(tallies)])
@@ -106,7 +106,7 @@ def item_classes(rows: DataFrame, tallies: DataFrame) -> DataFrame:
 
 
 def row_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """Per row: ``id``, ``n_links``, ``class_id`` and ``kept``. One without a digest stands alone."""
+    """Per row: ``id``, ``n_links``, ``class_id`` and ``kept``. Without a digest it is alone."""
     leads = F.col("leader.id").eqNullSafe(F.col("id")) & (F.col("leader.digest") == F.col("digest"))
     return lookup_join(rows, classes, "digest", "left").select(
         "id",

@@ -60,7 +60,7 @@ def _pieces(ordered: DataFrame, shards: int) -> DataFrame:
 def assign_shards(
     rows: DataFrame, shards: int, size: Column, order: Sequence[Column | str]
 ) -> DataFrame:
-    """The rows with a ``shard`` from 0 and a gapless ``slot`` from 0 in it, both following ``order``.
+    """The rows with a ``shard`` from 0 and a gapless ``slot`` from 0 in it, following ``order``.
 
     The total of ``size`` is cut at equal targets, and a row goes where its middle byte falls. So a
     shard misses its target by at most the largest row, and may be empty if a row is larger than

@@ -11,7 +11,8 @@ WITH worded AS (
         AND doc_id > min(doc_id) OVER (PARTITION BY array_to_string(passage, ' ')) AS starts_repeat
     FROM placed
 ), covered AS (
-    SELECT *, bool_or(starts_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone
+    SELECT *,
+        bool_or(starts_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,

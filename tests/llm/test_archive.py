@@ -58,12 +58,15 @@ def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
     types = archive.heads().select("position", header_field("head", "WARC-Type")).distinct()
     assert_rows(types, enumerate(["warcinfo", "resource", None, None]))
 
-    write_warc(archive.records().sort("file", "position"), str(tmp_path / "out"), records_per_file=3)
+    in_order = archive.records().sort("file", "position")
+    write_warc(in_order, str(tmp_path / "out"), records_per_file=3)
     written = [members(path.read_bytes()) for path in sorted(tmp_path.glob("out/*.warc.gz"))]
     assert sum(written, []) == RECORDS * 2 and max(map(len, written)) <= 3
 
 
-@pytest.mark.parametrize("damage", [lambda p: p.limit(0), lambda p: p.withColumn("payload", F.lit(b"?"))])
+@pytest.mark.parametrize(
+    "damage", [lambda rows: rows.limit(0), lambda rows: rows.withColumn("payload", F.lit(b"?"))]
+)
 def test_a_missing_or_altered_payload_is_noticed(spark, tmp_path, damage):
     archive = ContentArchive(spark, str(tmp_path / "good"))
     archive.store_records(frame(spark, RECORD_COLUMNS, [(b"head", b"payload"), (None, None)]))

@@ -77,7 +77,8 @@ def test_quality_with_odd_rows_and_clashing_columns(spark):
     marks = [(doc_id, int((doc_id or 0) < 100)) for doc_id, _ in rows] + [(1, None), (2, 7)]
     extras = {name: F.lit("own") for name in ("label", "class", "quality", "score")}
     known = documents(spark, rows).withColumns(extras)
-    model = train_quality_model(known, frame(spark, LABEL_COLUMNS, marks).withColumn("text", F.lit(1)))
+    labels = frame(spark, LABEL_COLUMNS, marks).withColumn("text", F.lit(1))
+    model = train_quality_model(known, labels)
     good = [(None, prose(50, "new")), (1, prose(200_000, "long")), (1, prose(200_000, "long"))]
     unseen = documents(spark, [*good, (2, f"{prose(100, 'start')} {'unseen ' * 200_000}")])
     assert_rows(model.keep_good(unseen.withColumns(extras)), [(*r, *["own"] * 4) for r in good])
@@ -125,7 +126,8 @@ def test_many_languages_with_odd_rows_and_clashing_columns(spark):
     cases = [(text(letters, "new"), letters, False) for letters in [*alphabets, "abc"]]
     cases += [(f"{text('abc', 1, 500)} {text('def', 1, 200_000)}", "def", False)]
     cases += [(blank, "und", True) for blank in (None, "", "12 + 3 😀")]
-    found = model.identify(documents(spark, [(None, case[0]) for case in cases]).withColumns(extras))
+    asked = documents(spark, [(None, case[0]) for case in cases])
+    found = model.identify(asked.withColumns(extras))
     assert_rows(found.select("text", "lang_pred", "ambiguous"), cases)
     assert model.languages == sorted(alphabets)
     assert model.identify(documents(spark, [(1, text("xyz", 1))])).first().ambiguous

@@ -40,7 +40,8 @@ def test_the_query_matches_its_definition(spark, sample_tables):
 
 
 @pytest.mark.parametrize(
-    ("limits", "part_bytes"), [(MatchLimits(), 10**6), (MatchLimits(7, 0.6), 10**6), (MatchLimits(), 500)]
+    ("limits", "part_bytes"),
+    [(MatchLimits(), 10**6), (MatchLimits(7, 0.6), 10**6), (MatchLimits(), 500)],
 )
 def test_hits_are_those_of_brute_force(spark, limits, part_bytes):
     chance = random.Random(1)
@@ -53,7 +54,8 @@ def test_hits_are_those_of_brute_force(spark, limits, part_bytes):
     rows = [(n, f"{text(60)}{chance.choice(items)[1]} É {text(9)}") for n in range(60)]
     rows += [(None, "a lone word"), (70, None), (71, ""), rows[0], (72, text(3000))]
     benchmark = Benchmark(frame(spark, ITEM_COLUMNS, items), limits, part_bytes)
-    found = benchmark.find_in(documents(spark, rows)).select("doc_id", "n_words", "n_hit", "item_ids")
+    found = benchmark.find_in(documents(spark, rows))
+    found = found.select("doc_id", "n_words", "n_hit", "item_ids")
     assert_rows(found, [(doc_id, *brute_force(text, items, limits)) for doc_id, text in rows])
 
 

@@ -24,7 +24,8 @@ def test_the_query_matches_its_definition(spark, tmp_path):
 def test_distant_blocks_are_skipped_without_losing_a_link(spark, spread_out, monkeypatch):
     chance = np.random.default_rng(2)
     angles = chance.uniform(0, 2 * math.pi, 400)
-    ring = np.column_stack([np.cos(angles), np.sin(angles)]) @ np.linalg.qr(chance.random((5, 2)))[0].T
+    plane = np.linalg.qr(chance.random((5, 2)))[0].T
+    ring = np.column_stack([np.cos(angles), np.sin(angles)]) @ plane
     close_blocks, compared = grid_join.close_blocks, []
 
     def counting(*arguments):

@@ -28,7 +28,9 @@ def reshared_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
             del weights[source]
 
 
-def test_the_query_meets_reshared_targets_and_reruns_agree(spark, spread_out, sample_tables, tmp_path):
+def test_the_query_meets_reshared_targets_and_reruns_agree(
+    spark, spread_out, sample_tables, tmp_path
+):
     source = F.expr("CASE WHEN doc_id % 3 = 0 THEN 'Hot' WHEN doc_id % 50 > 0 THEN source END")
     skewed = read_corpus_table(spark, sample_tables, "documents").withColumn("source", source)
     words = {row.doc_id: len(row.text.encode().split()) for row in skewed.collect()}
@@ -40,8 +42,8 @@ def test_the_query_meets_reshared_targets_and_reruns_agree(spark, spread_out, sa
     sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
     assert not words and None in sizes
     for source, target in reshared_targets(sizes).items():
-        rows = by_source[source]
-        assert all((r.source_size, r.target) == (sizes[source], pytest.approx(target)) for r in rows)
+        rows, expected = by_source[source], (sizes[source], pytest.approx(target))
+        assert all((row.source_size, row.target) == expected for row in rows)
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
     shuffled = write_corpus(tmp_path / "two", documents=skewed.repartition(5))
     assert sorted(source_mix(spark, shuffled).collect()) == sorted(found.collect())
@@ -60,9 +62,11 @@ def test_documents_are_drawn_with_their_unequal_chances(spark, spread_out):
 
 def test_odd_rows_weights_and_clashing_columns(spark):
     long = "word " * 300_000
-    twice = [(1, None, long), (None, "a", "x y"), (2, "a", None), (3, "a", ""), *[(4, "a", "z")] * 2]
+    twice = [(1, None, long), (None, "a", "x y"), (2, "a", None), (3, "a", "")]
+    twice += [(4, "a", "z")] * 2
     never = [(5, "unlisted", long), (6, "null", "x"), (7, "nan", "x"), (8, "negative", "x")]
-    weights = [(None, 1.0), ("a", 0.0), ("a", 2.0), ("null", None), ("nan", math.nan), ("negative", -1.0)]
+    weights = [(None, 1.0), ("a", 0.0), ("a", 2.0)]
+    weights += [("null", None), ("nan", math.nan), ("negative", -1.0)]
     extras = {name: F.lit("own") for name in ("size", "copies", "row", "key", "document")}
     rows = frame(spark, COLUMNS, twice + never).withColumns(extras)
     mixed = mix_documents(rows, frame(spark, WEIGHT_COLUMNS, weights), scale=5)

@@ -54,5 +54,6 @@ def test_a_pile_of_equal_rows_is_spread_over_tasks_and_shards(spark, spread_out)
 
 def test_empty_tables_and_rows_without_size(spark):
     assert assign_shards(documents(spark, []), 3, text_bytes("text"), ["doc_id"]).isEmpty()
-    weightless = assign_shards(documents(spark, [(2, None), (1, "")]), 3, F.length("text"), ["doc_id"])
+    blank = documents(spark, [(2, None), (1, "")])
+    weightless = assign_shards(blank, 3, F.length("text"), ["doc_id"])
     assert_rows(weightless, [(1, "", 0, 0), (2, None, 0, 1)])
