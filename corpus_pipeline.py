@@ -6,6 +6,8 @@ extra ones included. Nulls, empty texts, repeated rows and empty tables are hand
 operator's docstring says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from starsift.llm.jaccard_join import drop_near_duplicates
 from starsift.llm.mixing import mix_documents, rotating_weights
 from starsift.llm.quality import train_quality_model
 from starsift.llm.queries import MAX_COPIES, MIX_SCALE, SHARDS, SOURCE_WEIGHTS, is_held_out
-from starsift.llm.sharding import assign_shards, text_bytes
+from starsift.llm.sharding import assign_shards, text_bytes, write_shards
 from starsift.llm.tables import read_corpus_table, settle
+from starsift.session import build_session
+from starsift.sources.workspace import clear_work_folders
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +78,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into shards for training.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder, which gets one subfolder per shard")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    try:
+        write_shards(run(spark, options.tables), options.output)
+    finally:
+        clear_work_folders(spark)
+
+
+if __name__ == "__main__":
+    main()
