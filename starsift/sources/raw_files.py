@@ -47,17 +47,21 @@ def _records(lines: DataFrame, schema: StructType) -> DataFrame:
     return lines.where(_is_record()).select(F.inline(F.array(record)))
 
 
-def _survey(lines: DataFrame, sections: list[str]) -> dict[str, dict[str, int]]:
-    """From all lines, how many have each name at the top and in each section, or are broken."""
-    names = [F.lit(_TOP), F.json_object_keys("value")]
+def _survey(
+    lines: DataFrame, declared: StructType, sections: list[str]
+) -> dict[str, dict[str, int]]:
+    """How many of all lines are broken, or have an undeclared name at the top or in a section."""
+    names = {_TOP: F.array_except(F.json_object_keys("value"), F.lit(declared.names))}
+    parsed = read_members("value", StructType(section_maps(sections)), WITH_NAN)
     for section in sections:
-        members = read_members("value", StructType(section_maps([section])), WITH_NAN)[section]
-        names += [F.lit(section), F.map_keys(F.map_filter(members, lambda _, v: v.isNotNull()))]
+        filled = F.map_keys(F.map_filter(parsed[section], lambda _, value: value.isNotNull()))
+        names[section] = F.array_except(filled, F.lit(declared[section].dataType.names))
+    of_record = F.map_from_arrays(F.lit(list(names)), F.array(*names.values()))
     broken = F.create_map(F.lit(_BROKEN), F.lit([_BROKEN]))
-    places = F.when(_is_record(), F.create_map(*names)).otherwise(broken)
-    named = lines.select(F.explode(places)).select("key", F.explode("value"))
-    found = {place: {} for place in (_TOP, _BROKEN, *sections)}
-    for place, name, count in named.groupBy("key", "col").count().collect():
+    places = lines.select(F.explode(F.when(_is_record(), of_record).otherwise(broken)))
+    counts = places.select("key", F.explode("value")).groupBy("key", "col").count()
+    found = {place: {} for place in (*names, _BROKEN)}
+    for place, name, count in counts.collect():
         found[place][name] = count
     return found
 
@@ -80,14 +84,16 @@ def read_dataset(
     instead of kept. The field named ``signup_field`` trades names with the sign-up column.
     """
     lines = spark.read.text(path).where(~is_blank("value"))
-    declared, unkept = DATASET_SCHEMAS[dataset], []
+    traded, unkept, fields = signup_trade(dataset, signup_field), [], []
+    declared = StructType(
+        [StructField(traded.get(f.name, f.name), f.dataType) for f in DATASET_SCHEMAS[dataset]]
+    )
     sections = [name for name in NESTED_COLUMNS if name in declared.names]
-    found, fields = _survey(lines, sections), []
-    traded = signup_trade(dataset, signup_field)
+    found = _survey(lines, declared, sections)
     for field in declared:
-        kind = field.dataType
-        kind = _widened(kind, found[field.name], unkept) if field.name in sections else kind
-        fields.append(StructField(traded.get(field.name, field.name), kind))
+        if field.name in sections:
+            field = StructField(field.name, _widened(field.dataType, found[field.name], unkept))
+        fields.append(field)
     schema = _widened(StructType(fields), found[_TOP], unkept)
 
     added = schema.names[len(declared) :]
