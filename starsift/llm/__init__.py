@@ -3,9 +3,9 @@
 Nothing else in the library depends on this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import starsift
+
 # Task code travels with the job, so executors need numpy, pandas and pyarrow but not this library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(starsift)

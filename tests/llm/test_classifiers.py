@@ -1,9 +1,12 @@
 import math
+import subprocess
+import sys
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from starsift.llm.language import LanguageModel, byte_grams, codewords, train_language_model
@@ -138,3 +141,9 @@ def test_many_languages_with_odd_rows_and_clashing_columns(spark):
 def test_fewer_than_two_languages(spark, rows, guess):
     model = train_language_model(frame(spark, LANGUAGE_COLUMNS, rows))
     assert_rows(model.identify(documents(spark, [(1, "b")])).select("lang_pred", "score"), [guess])
+
+
+def test_a_model_travels_to_executors_that_lack_the_library():
+    model = LanguageModel(["en"], codewords(1), np.zeros((1, 1)), np.ones((1, 1)))
+    script = "import pickle, sys; sys.modules['starsift'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(model), check=True)
