@@ -5,6 +5,10 @@ compared exactly. Candidates are never listed pair by pair. Texts with the same
 are compared with each other, and with those of every lighter home that visits one of their nodes.
 Such a meeting is cut into slices of bounded weight, and a task compares two slices, so even a
 group of near copies that holds much of the corpus is shared evenly.
+
+Counting the links of such a group takes quadratic work all the same. Dropping duplicates needs only
+the classes, so there a large home is first connected through one of its slices, in linear work, and
+texts that are known to be connected are not compared any more.
 """
 
 from collections.abc import Iterator
@@ -25,7 +29,14 @@ from starsift.llm.arrays import (
     run_offsets,
     text_function,
 )
-from starsift.llm.links import Tally, distinct_items, item_classes, row_classes, tally_schema
+from starsift.llm.links import (
+    Tally,
+    distinct_items,
+    item_classes,
+    row_classes,
+    smallest_connected,
+    tally_schema,
+)
 from starsift.llm.lsh_forest import Forest, node_visits
 from starsift.llm.tables import packed_row, settle
 from starsift.llm.words import Page, Words, gram_hashes
@@ -101,11 +112,13 @@ def similar_sets(sets: Ragged, split: int, threshold: float) -> Iterator[np.ndar
 
 
 def _seats(visits: DataFrame, slice_bytes: int) -> DataFrame:
-    """For each text and each ``host`` it meets: its ``slice``, and the ``partners`` slices from 0.
+    """For each text and each ``host`` it meets: its ``slice`` and the ``partners`` of that.
 
-    The host's own texts fill the first slices and meet all. Guests follow and meet only those.
+    The host's own texts fill the first slices. They meet the guests, who follow, and each other
+    unless they are ``connected`` already.
     """
-    homes = visits.groupBy("home").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
+    is_open = (F.count_if(~F.col("connected")) > 1).alias("is_open")
+    homes = visits.groupBy("home").agg(F.sum("weight").alias("weight"), is_open)
     present = visits.select("home", F.explode("nodes").alias("node")).distinct()
     present = lookup_join(present, homes, "home").select("node", F.struct("weight", "home"))
     guests = (
@@ -125,11 +138,34 @@ def _seats(visits: DataFrame, slice_bytes: int) -> DataFrame:
     parties = lookup_join(parties, meetings.toDF("host", "own", "foreign"), "host")
     draw = F.xxhash64("digest", "host")
     own, foreign = F.col("own"), F.col("foreign")
-    return lookup_join(visits, parties.where("size > 1 OR foreign > 0"), "home").select(
+    hosted = F.sequence(F.when(F.col("is_open"), 0).otherwise(own), own + foreign - 1)
+    return lookup_join(visits, parties.where("is_open OR foreign > 0"), "home").select(
         "digest",
         "host",
         F.when(at_home, F.pmod(draw, own)).otherwise(own + F.pmod(draw, foreign)).alias("slice"),
-        F.when(at_home, own + foreign).otherwise(own).alias("partners"),
+        F.when(at_home, hosted).otherwise(F.sequence(F.lit(0), own - 1)).alias("partners"),
+    )
+
+
+def _seats_around_first_slice(visits: DataFrame, slice_bytes: int) -> DataFrame:
+    """Like ``_seats``, for the homes of many slices, each of which meets only the first."""
+    slices = F.ceil(F.sum("weight") / slice_bytes).alias("slices")
+    large = visits.groupBy("home").agg(slices).where("slices > 2")
+    return lookup_join(visits, large, "home").selectExpr(
+        "digest",
+        "home AS host",
+        "pmod(xxhash64(digest, home), slices) AS slice",
+        "sequence(0, if(slice = 0, slices - 1, 0)) AS partners",
+    )
+
+
+def _regrouped(visits: DataFrame, classes: DataFrame) -> DataFrame:
+    """The visits, with each of the classes as a ``connected`` home of its own."""
+    members = classes.selectExpr(
+        "explode(array(item.digest, leader.digest)) AS digest", "xxhash64(leader) AS class"
+    )
+    return visits.join(members.distinct(), "digest", "left").withColumns(
+        {"home": F.coalesce("class", "home"), "connected": F.isnotnull("class")}
     )
 
 
@@ -151,9 +187,8 @@ def _verify(items: DataFrame, seats: DataFrame, threshold: float, size: int) ->
                     tally.add(*(pairs + first))
             yield tally.rows()
 
-    partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
     corner = F.shiftleft(F.least("slice", "partner"), 32) + F.greatest("slice", "partner")
-    seated = items.join(seats, "digest").withColumn("partner", partner)
+    seated = items.join(seats, "digest").withColumn("partner", F.explode("partners"))
     tile, side = corner.bitwiseXOR(F.col("host")), F.expr("int(sign(slice - partner))")
     tiled = seated.select(tile.alias("tile"), "host", side.alias("side"), "item", "copies", "text")
     gathered = tiled.repartition("tile").sortWithinPartitions("tile", "host", "side")
@@ -164,18 +199,15 @@ def _text_digest() -> Column:
     return F.unhex(F.substring(F.sha2("text", 256), 1, 2 * DIGEST_BYTES)).alias("digest")
 
 
-def _classify(
-    documents: DataFrame, forest: Forest, size: int, slice_bytes: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's id and digest, and each digest's class."""
-    rows = documents.select(F.col("doc_id").alias("id"), _text_digest(), "text")
+def _digested(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").alias("id"), _text_digest(), "text")
+
+
+def _signatures(documents: DataFrame, forest: Forest, size: int) -> DataFrame:
     labels = text_function(lambda texts: forest.labels(shingles(texts, size)), "array<long>")
     weight = F.octet_length("text").cast("long") + _TEXT_OVERHEAD
-    signed = rows.withColumns({"weight": weight, "labels": labels("text")})
-    signed = settle(signed.drop("text"), "signatures")
-    seats = _seats(node_visits(signed.drop("id").distinct(), forest), slice_bytes)
-    tallies = _verify(distinct_items(rows, "text"), seats, forest.threshold, size)
-    return signed, item_classes(signed, tallies)
+    signed = _digested(documents).withColumns({"weight": weight, "labels": labels("text")})
+    return settle(signed.drop("text"), "signatures")
 
 
 def near_duplicate_documents(
@@ -195,8 +227,12 @@ def near_duplicate_documents(
     other and get the same result, and a null id ranks last. Other columns are ignored, and an
     empty table gives no rows.
     """
-    classes = row_classes(*_classify(documents, forest, shingle_words, slice_bytes))
-    return classes.withColumnRenamed("id", "doc_id")
+    signed = _signatures(documents, forest, shingle_words)
+    visits = node_visits(signed.drop("id").distinct(), forest)
+    seats = _seats(visits.withColumn("connected", F.lit(False)), slice_bytes)
+    items = distinct_items(_digested(documents), "text")
+    classes = item_classes(signed, _verify(items, seats, forest.threshold, shingle_words))
+    return row_classes(signed, classes).withColumnRenamed("id", "doc_id")
 
 
 def drop_near_duplicates(
@@ -209,9 +245,20 @@ def drop_near_duplicates(
 
     Of the rows with a null text, one stays per id.
     """
-    _, classes = _classify(documents, forest, shingle_words, slice_bytes)
-    identity = F.coalesce(_text_digest(), F.sha2(F.col("doc_id").cast("string"), 256).cast("binary"))
+    signed = _signatures(documents, forest, shingle_words)
+    visits = node_visits(signed.drop("id").distinct(), forest)
+    items = distinct_items(_digested(documents), "text").join(visits, "digest", "left_semi")
+    items = settle(items, "candidates")
+
+    def edges(seats: DataFrame) -> DataFrame:
+        return settle(_verify(items, seats, forest.threshold, shingle_words).drop("links"), "edges")
+
+    early = smallest_connected(edges(_seats_around_first_slice(visits, slice_bytes)))
+    late = edges(_seats(settle(_regrouped(visits, early), "visits"), slice_bytes))
+    followers = smallest_connected(early.union(late)).select("item.digest")
+
+    # Equal texts are narrowed down to one row before the shuffle too, however many there are.
+    identity = F.coalesce(_text_digest(), F.unhex(F.sha2(F.col("doc_id").cast("string"), 256)))
     rows = documents.select(packed_row(), identity.alias("digest"))
     distinct = top_per_group(rows, ["digest"], [F.asc_nulls_last("row.doc_id")], 1)
-    followers = classes.where("leader.digest != digest")
     return distinct.join(followers, "digest", "left_anti").select("row.*")

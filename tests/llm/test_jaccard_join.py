@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.llm import jaccard_join
 from starsift.llm.arrays import Ragged
 from starsift.llm.jaccard_join import drop_near_duplicates, near_duplicate_documents
 from starsift.llm.lsh_forest import Forest, node_visits
@@ -46,8 +47,23 @@ def test_a_large_group_a_chain_and_boilerplate_in_small_slices(spark, spread_out
     texts += [f"{prose(60, 'footer')} {prose(chance.randint(2, 90), n)}" for n in range(300)]
     chance.shuffle(texts)
     rows = list(enumerate(texts))
-    found = near_duplicate_documents(documents(spark, rows), Forest(crowd=8), slice_bytes=80_000)
-    assert_rows(found.drop("kept"), brute_force(rows))
+    expected, settings = brute_force(rows), {"forest": Forest(crowd=8), "slice_bytes": 80_000}
+    assert_rows(near_duplicate_documents(documents(spark, rows), **settings).drop("kept"), expected)
+    kept = drop_near_duplicates(documents(spark, rows), **settings)
+    assert_rows(kept, [rows[doc_id] for doc_id, _, first in expected if doc_id == first])
+
+
+def test_dropping_a_large_group_moves_each_text_only_a_few_times(spark, monkeypatch):
+    rows = [(number, f"{prose(40, 1)} {number}") for number in range(3000)]
+    verify, moved = jaccard_join._verify, []
+
+    def counting(items, seats, *settings):
+        moved.append(seats.select(F.explode("partners")).count())
+        return verify(items, seats, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    assert_rows(drop_near_duplicates(documents(spark, rows), slice_bytes=50_000), rows[:1])
+    assert sum(moved) < 4 * len(rows)
 
 
 def test_texts_larger_than_a_slice_are_linked_once(spark):
@@ -59,8 +75,8 @@ def test_texts_larger_than_a_slice_are_linked_once(spark):
 def test_pairs_right_at_the_threshold_meet_as_often_as_promised():
     forest, members = Forest(), np.random.default_rng(1).integers(0, 2**63, (20_000, 50), np.uint64)
     differing = labels_of(members[:, :45]) ^ labels_of(members[:, 5:])
-    met = [((differing >> 8 * up) == 0).sum(axis=1) >= sure for up, sure in enumerate(forest.meetings)]
-    assert forest.depths == [6, 5, 4] and np.all(met, axis=0).mean() >= 0.999
+    met = np.column_stack([(differing >> 8 * level == 0).sum(axis=1) for level in range(3)])
+    assert forest.depths == [6, 5, 4] and (met >= forest.meetings).all(axis=1).mean() >= 0.999
 
 
 def test_shorter_prefixes_get_texts_out_of_a_crowd(spark):
