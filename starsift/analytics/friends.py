@@ -17,14 +17,15 @@ def _user_ids(users: DataFrame) -> DataFrame:
     return identified(users, "user_id").select("user_id")
 
 
-def _namings(users: DataFrame) -> DataFrame:
+def namings(users: DataFrame) -> DataFrame:
+    """Each ``user_id`` with every other ``friend_id`` in their lists; pairs may repeat."""
     lists = distinct_lists(identified(users, "user_id").select("user_id", "friends"), "friends")
-    namings = lists.select("user_id", F.explode(list_labels("friends")).alias("friend_id"))
-    return namings.where(F.col("user_id") != F.col("friend_id"))
+    pairs = lists.select("user_id", F.explode(list_labels("friends")).alias("friend_id"))
+    return pairs.where(F.col("user_id") != F.col("friend_id"))
 
 
 def _network(users: DataFrame) -> graph.Graph:
-    return graph.numbered_graph(_user_ids(users).toDF("id"), _namings(users).toDF("src", "dst"))
+    return graph.numbered_graph(_user_ids(users).toDF("id"), namings(users).toDF("src", "dst"))
 
 
 def _name_groups(members: DataFrame, kind: str) -> DataFrame:
@@ -39,7 +40,7 @@ def links(users: DataFrame) -> DataFrame:
     # Grouping by the unordered pair removes repeats and finds both directions in one shuffle.
     directions = F.stack(F.lit(2), "a", "b", "by_a", "by_b", "b", "a", "by_b", "by_a")
     stated = (
-        _namings(users)
+        namings(users)
         .groupBy(F.least(user, friend).alias("a"), F.greatest(user, friend).alias("b"))
         .agg(F.max(user < friend).alias("by_a"), F.max(user > friend).alias("by_b"))
         .select(directions.alias("user_id", "friend_id", "is_stated", "is_mutual"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.analytics import businesses, friends, markets, members, visits, wording
+from starsift.analytics import audiences, businesses, friends, markets, members, visits, wording
 from starsift.sources.tables import read_table, read_tables, store_table
 from starsift.sources.workspace import work_folder
 
@@ -109,3 +109,13 @@ def friend_communities(spark: SparkSession, tables: str) -> DataFrame:
 def friend_influence_rank(spark: SparkSession, tables: str) -> DataFrame:
     """Score the influence of every user from who lists whom as a friend."""
     return friends.influence(read_table(spark, tables, "user_profiles"))
+
+
+def similar_businesses(spark: SparkSession, tables: str) -> DataFrame:
+    """List for every business the ten whose review and tip authors overlap most with its own."""
+    return audiences.similar_businesses(*read_tables(spark, tables, "reviews", "tips"))
+
+
+def ratings_after_friends(spark: SparkSession, tables: str) -> DataFrame:
+    """Compare each first rating of a business with the earlier ones of friends and of others."""
+    return audiences.ratings_after_friends(*read_tables(spark, tables, "reviews", "user_profiles"))
