@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.maintenance import history, publishing, review_report, upserts
-from starsift.sources.tables import read_table, read_tables
+from starsift.maintenance import extracts, history, publishing, review_report, upserts, warehouse
+from starsift.sources.tables import read_raw_tables, read_table, read_tables
 from starsift.sources.workspace import work_folder
 
 
@@ -16,6 +16,18 @@ def publish_reviews_by_month(
     return publishing.describe_months(published)
 
 
+def publish_star_schema(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Build a warehouse of two dimensions and three facts, and count them by state and year."""
+    raw, folder = read_raw_tables(spark, tables), store or work_folder(spark, "warehouse")
+    return warehouse.describe_facts(warehouse.publish_warehouse(raw, folder))
+
+
+def export_state_extracts(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Split the raw datasets into one self-contained extract per state, and count their rows."""
+    raw, folder = read_raw_tables(spark, tables), store or work_folder(spark, "extracts")
+    return extracts.export_extracts(raw, folder).drop("extract")
+
+
 def upsert_businesses(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Merge business updates into the stored business table, and list its main columns."""
     inputs = read_tables(spark, tables, "businesses", "business_updates")
