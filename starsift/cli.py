@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from starsift.catalog import QUERIES
 from starsift.jobs.clean import run_clean_job
+from starsift.jobs.delivery import clean_delivery
 from starsift.jobs.report import run_report_job
 from starsift.parallel import StepsFailed
 from starsift.schemas import DATASET_SCHEMAS, SIGNUP_COLUMN
@@ -39,7 +40,9 @@ def _parser() -> argparse.ArgumentParser:
 
     clean = commands.add_parser("clean", help="audit and clean the five raw datasets")
     _add_job_arguments(clean)
-    clean.add_argument("--compatible", action="store_true", help="write the older outputs")
+    modes = clean.add_mutually_exclusive_group()
+    modes.add_argument("--compatible", action="store_true", help="write the older outputs")
+    modes.add_argument("--infer", action="store_true", help="take all types from the files")
     _add_job_arguments(commands.add_parser("report", help="write the three check-in reports"))
 
     query = commands.add_parser("query", help="run a named query on a folder of Parquet tables")
@@ -57,10 +60,12 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = (getattr(options, dataset) for dataset in DATASET_SCHEMAS)
     inputs = RawFiles(*paths, signup_field=options.signup_field)
     output = OutputFolder(options.output, options.overwrite, options.single_file)
-    if options.command == "clean":
-        run_clean_job(spark, inputs, output, options.compatible)
-    else:
+    if options.command == "report":
         run_report_job(spark, inputs, output)
+    elif options.infer:
+        clean_delivery(spark, inputs, output)
+    else:
+        run_clean_job(spark, inputs, output, options.compatible)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:

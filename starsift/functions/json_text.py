@@ -6,7 +6,16 @@ from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 MISTYPED = "_mistyped"
 
@@ -68,9 +77,21 @@ def _may_be_respelled(value: Column, kind: DataType) -> Column:
         return reduce(or_, (_may_be_respelled(value[f.name], f.dataType) for f in kind))
     if isinstance(kind, MapType):
         return F.exists(F.map_values(value), lambda own: _may_be_respelled(own, kind.valueType))
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda own: _may_be_respelled(own, kind.elementType))
     return value.rlike(_RESPELLED) if isinstance(kind, StringType) else F.lit(False)
 
 
+def _with_texts_in_arrays(kind: DataType, in_array: bool = False) -> DataType:
+    """The type that reads quoted numbers in arrays, where one wrong item would void all items."""
+    if isinstance(kind, StructType):
+        members = (StructField(f.name, _with_texts_in_arrays(f.dataType, in_array)) for f in kind)
+        return StructType(list(members))
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_texts_in_arrays(kind.elementType, in_array=True))
+    return StringType() if in_array and isinstance(kind, NumericType) else kind
+
+
 def read_verbatim(
     text: Column | str, schema: StructType, dialect: dict[str, str] = STRICT
 ) -> Column:
@@ -82,13 +103,16 @@ def read_verbatim(
     mark = F.concat(F.lit("<"), F.hex(F.xxhash64(text)), F.lit(">"))
     quoting = F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"'))
     traces = (F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"')), mark)
-    second = read_members(F.regexp_replace(text, _UP_TO_NUMBER, quoting), schema, dialect)
+    all_quoted = F.regexp_replace(text, _UP_TO_NUMBER, quoting)
+    second = read_members(all_quoted, _with_texts_in_arrays(schema), dialect)
 
     def merge(value: Column, quoted: Column, kind: DataType) -> Column:
         if isinstance(kind, StructType):
             return _rebuilt(value, kind, lambda f: merge(value[f.name], quoted[f.name], f.dataType))
         if isinstance(kind, MapType):
             return F.map_zip_with(value, quoted, lambda _, a, b: merge(a, b, kind.valueType))
+        if isinstance(kind, ArrayType):
+            return F.zip_with(value, quoted, lambda a, b: merge(a, b, kind.elementType))
         if isinstance(kind, StringType):
             return F.when(value.isNotNull(), reduce(F.replace, traces, quoted))
         return value

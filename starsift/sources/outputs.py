@@ -54,6 +54,11 @@ class OutputFolder:
             files.write_text(rows.sparkSession, files.join(target, _MANIFEST), manifest)
             json_writer(rows, self.single_file).save(target, mode="append")
 
+    def write_lines(self, name: str, lines: DataFrame) -> None:
+        """Like ``write``, for one column of texts that become lines just as they are."""
+        with files.writing(lines.sparkSession, self.root, name) as target:
+            lines.write.options(**files.WRITE_OPTIONS).text(target)
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """An output with the schema that it was written with or, lacking that, an inferred one."""
         schema = self._manifest(spark, name).get("schema")
