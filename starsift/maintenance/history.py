@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.merge import newest_per_key
-from starsift.operators.ordered import Running, with_running
+from starsift.operators.ordered import Running, in_slices, run_over_slices
 from starsift.plans.activity import identified
 
 TRACKED = ("name", "stars", "is_open")
@@ -22,9 +22,10 @@ def business_history(updates: DataFrame, tracked: Sequence[str] = TRACKED) -> Da
     states = newest_per_key(narrow, [*keys, *order], ["update_id"]).select(
         *keys, *order, F.struct(*tracked).alias("state")
     )
-    compared = with_running(states, keys, order, previous=Running("max", F.struct(*order, "state")))
+    previous = Running("max", F.struct(*order, "state"))
+    compared = run_over_slices(in_slices(states, keys, order), keys, order, previous=previous)
     starts = compared.where(~F.col("state").eqNullSafe(F.col("previous.state"))).drop("previous")
-    versions = with_running(
+    versions = run_over_slices(
         starts,
         keys,
         order,

@@ -36,14 +36,24 @@ class Running(NamedTuple):
     later: bool = False
 
 
+def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows, each marked with its slice of the sort order."""
+    ranged = rows.repartitionByRange(*keys, *order, F.xxhash64(*rows.columns))
+    # Slices come from a sample, so they are written down before two branches rely on them.
+    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running
 ) -> DataFrame:
     """Add running aggregates within each group of non-null ``keys``, in ascending ``order``."""
-    ranged = rows.repartitionByRange(*keys, *order, F.xxhash64(*rows.columns))
-    # Slices come from a sample, so they are written down before two branches rely on them.
-    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
+    return run_over_slices(in_slices(rows, keys, order), keys, order, **aggregates).drop(_SLICE)
 
+
+def run_over_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running
+) -> DataFrame:
+    """``with_running`` for rows from ``in_slices``. The marks stay, so passes share one sort."""
     totals, carries, results = {}, {}, {}
     for name, (function, value, later) in aggregates.items():
         aggregate, combine = _FUNCTIONS[function]
@@ -64,4 +74,4 @@ def with_running(
         .dropna(how="all", subset=list(carries))
     )
     joined = sliced.join(F.broadcast(carried), [*keys, _SLICE], "left")
-    return joined.select(*rows.columns, *named(results))
+    return joined.select(*sliced.columns, *named(results))
