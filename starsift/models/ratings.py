@@ -19,6 +19,7 @@ from starsift.functions.ratings import (
     rating_totals,
 )
 from starsift.models.holdout import CUTOFF
+from starsift.operators.iteration import repeated_join
 from starsift.operators.skew import lookup_join
 from starsift.plans.activity import distinct_posts
 from starsift.sources.workspace import materialize
@@ -52,10 +53,14 @@ def fit_offsets(reviews: DataFrame, iterations: int) -> OffsetModel:
         overall.alias("mean_stars"),
     ]
     given_users = pairs.withColumn("offset", F.lit(0.0))
-    for _ in range(iterations):
-        businesses = materialize(given_users.groupBy("business_id").agg(*fitted), "offsets")
-        users = pairs.join(businesses, "business_id").groupBy("user_id").agg(*fitted)
-        given_users = lookup_join(pairs, users, "user_id")
+    with (
+        repeated_join(pairs, "business_id") as with_businesses,
+        repeated_join(pairs, "user_id") as with_users,
+    ):
+        for _ in range(iterations):
+            businesses = materialize(given_users.groupBy("business_id").agg(*fitted), "offsets")
+            users = with_businesses(businesses).groupBy("user_id").agg(*fitted)
+            given_users = with_users(users)
     return OffsetModel(mean, businesses, users)
 
 

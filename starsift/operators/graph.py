@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.operators.iteration import repeated_join
 from starsift.operators.reshape import union_all
 from starsift.operators.skew import lookup_join
 from starsift.sources.workspace import materialize
@@ -105,21 +106,21 @@ def page_rank(graph: Graph, iterations: int, damping: float = 0.85) -> DataFrame
     scores = degrees.groupBy("node").agg(
         F.count("out").alias("out_degree"), F.count("in").alias("in_degree")
     )
-    scores = scores.withColumn("score", F.lit(share))
-    for _ in range(iterations):
-        scores = materialize(scores, "scores")
-        unlinked = scores.where(F.col("out_degree") == 0).agg(F.sum("score")).scalar()
-        passed = edges.join(scores.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), (F.col("score") / F.col("out_degree")).alias("passed")
-        )
-        received = F.coalesce("passed", F.lit(0.0)) + F.coalesce(unlinked, F.lit(0.0)) * share
-        scores = (
-            union_all([scores, passed])
-            .groupBy("node")
-            .agg(*(F.sum(name).alias(name) for name in ("out_degree", "in_degree", "passed")))
-            .withColumn("score", (1 - damping) * share + damping * received)
-            .drop("passed")
-        )
+    scores = materialize(scores.withColumn("score", F.lit(share)), "scores")
+    with repeated_join(edges, "src") as along_edges:
+        for _ in range(iterations):
+            unlinked = scores.where(F.col("out_degree") == 0).agg(F.sum("score")).scalar()
+            passed = along_edges(scores.withColumnRenamed("node", "src")).select(
+                F.col("dst").alias("node"), (F.col("score") / F.col("out_degree")).alias("passed")
+            )
+            received = F.zeroifnull("passed") + F.coalesce(unlinked, F.lit(0.0)) * share
+            updated = (
+                union_all([scores, passed])
+                .groupBy("node")
+                .agg(*(F.sum(name).alias(name) for name in ("out_degree", "in_degree", "passed")))
+                .withColumn("score", (1 - damping) * share + damping * received)
+            )
+            scores = materialize(updated.drop("passed"), "scores")
     return graph.nodes.join(scores.drop("out_degree"), "node")
 
 
