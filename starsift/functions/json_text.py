@@ -32,6 +32,10 @@ _UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-(?!\d))*+)([\d.eE+-]++)'
 # How the parser prints numbers that it may have respelled, and values that may hold such numbers.
 _RESPELLED = r'^(?:\[|\{"|(?:0|-?\d+\.[\dE-]+|"-?Infinity")\z)'
 
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SHORT_NUMBER = r"-?(?:0|[1-9]\d{0,99})(?:\.\d{1,99})?(?:[eE][+-]?\d{1,3})?"
+_SCALAR = f"(?:{_STRING}|{_SHORT_NUMBER}|true|false|null)"
+
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is empty or only spaces."""
@@ -52,6 +56,25 @@ def is_json_object(text: Column | str, dialect: dict[str, str] = STRICT) -> Colu
     return is_mark.eqNullSafe(F.array(F.lit(False), F.lit(True)))
 
 
+def _plain_object(schema: StructType) -> str:
+    def member(names: list[str], value: str) -> str:
+        return '"(?:' + "|".join(rf"\Q{name}\E" for name in names) + ')": ?' + value
+
+    nested = (f for f in schema if isinstance(f.dataType, StructType))
+    members = [member(schema.names, _SCALAR)]
+    members += [member([f.name], _plain_object(f.dataType)) for f in nested]
+    return r"\{(?:(?:" + "|".join(members) + r')(?:, ?(?=")|(?=\})))*+\}'
+
+
+def is_plain_record(text: Column | str, schema: StructType) -> Column:
+    """Whether the text is surely a valid object that names only members of the schema.
+
+    A quick test without the parser, for objects of single values as JSON writers space them. False
+    proves nothing. The schema's names must be such that JSON needs no escapes for them.
+    """
+    return F.rlike(text, F.lit(rf"^{_plain_object(schema)}\z"))
+
+
 def read_members(
     text: Column | str, schema: StructType | str, dialect: dict[str, str] = STRICT
 ) -> Column:

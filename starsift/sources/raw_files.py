@@ -18,6 +18,7 @@ from starsift.functions.json_text import (
     WITH_NAN,
     is_blank,
     is_json_object,
+    is_plain_record,
     read_members,
     read_verbatim,
 )
@@ -58,7 +59,8 @@ def _survey(
         names[section] = F.array_except(filled, F.lit(declared[section].dataType.names))
     of_record = F.map_from_arrays(F.lit(list(names)), F.array(*names.values()))
     broken = F.create_map(F.lit(_BROKEN), F.lit([_BROKEN]))
-    places = lines.select(F.explode(F.when(_is_record(), of_record).otherwise(broken)))
+    unusual = lines.where(~is_plain_record("value", declared))
+    places = unusual.select(F.explode(F.when(_is_record(), of_record).otherwise(broken)))
     counts = places.select("key", F.explode("value")).groupBy("key", "col").count()
     found = {place: {} for place in (*names, _BROKEN)}
     for place, name, count in counts.collect():

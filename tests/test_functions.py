@@ -1,11 +1,13 @@
 """Column expressions on hand-picked, made-up texts."""
 
+import json
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.functions.dates import day_of, epoch_seconds, iso_year, time_of
-from starsift.functions.json_text import is_json_object, json_type, parse_object
+from starsift.functions.json_text import is_json_object, is_plain_record, json_type, parse_object
 from starsift.functions.places import normalize_city, title_case_city
 from starsift.functions.text import list_labels, or_missing, words
 from tests.support import frame
@@ -90,6 +92,24 @@ def test_is_json_object(spark):
     check(spark, is_json_object, dict.fromkeys(objects, True) | dict.fromkeys(others, False))
 
 
+def test_no_damaged_line_passes_for_a_plain_record(spark):
+    schema = StructType.fromDDL("a string, b double, c struct<d: string>")
+    line = r'{"a": "é\"\u00e9\n","b":-10.5e3, "c":{"d":null}}'
+    # Made-up damage: at every place, one character is put in, replaced or taken out.
+    damaged = {
+        line[:place] + character + line[place + cut :]
+        for place in range(len(line) + 1)
+        for character in ("", *'{}[]",:\\ \t0-.ad')
+        for cut in (0, 1)
+    }
+    long_line = json.dumps({"a": "é\n" * 100_000})
+    lines = frame(spark, "text string", zip([long_line, *damaged]))
+    passed = [text for (text,) in lines.where(is_plain_record("text", schema)).collect()]
+    assert line in passed and long_line in passed
+    for record in map(json.loads, passed):
+        assert set(record) <= set(schema.names) and set(record.get("c") or ()) <= {"d"}
+
+
 def test_json_type(spark):
     def type_of(text):
         return json_type(parse_object(F.format_string('{"v":%s}', text), "v variant")["v"])
