@@ -59,7 +59,7 @@ def _infer_schema(lines: DataFrame, dataset: str) -> tuple[StructType, list[str]
 
 
 def _clean_businesses(records: DataFrame, schema: StructType) -> DataFrame:
-    """Undeclared fields and sections that are no objects tell records apart, and are then dropped."""
+    """Undeclared fields, and sections that are no objects, serve only to tell records apart."""
     sections = [name for name in NESTED_COLUMNS if name in schema.names]
     strays = [F.when(F.isnull(name), F.col(_STRAYS)[name]) for name in sections]
     distinct = records.withColumn(_STRAYS, F.array(*strays)).distinct().select(*BUSINESS.names)

@@ -1,7 +1,7 @@
 """The schema of JSON lines, inferred from all of them in one aggregation.
 
-A mix of whole and other numbers is a double. Any other mix, or nothing but nulls, is a string, which
-holds any value as its JSON text. The same holds inside objects and arrays.
+A mix of whole and other numbers is a double. Any other mix, or nothing but nulls, is a string,
+which holds any value as its JSON text. The same holds inside objects and arrays.
 """
 
 import re
@@ -51,8 +51,9 @@ def infer_types(
     members = lines.select(F.explode(parse_object(column, "map<string,variant>")))
     is_stray = F.col("key").isin(*objects) & ~F.schema_of_variant("value").startswith("OBJECT")
     value = F.when(is_stray, F.parse_json(F.lit("{}"))).otherwise(F.col("value"))
+    merged_types = members.groupBy("key").agg(F.schema_of_variant_agg(value))
     types = {}
-    for name, merged in sorted(members.groupBy("key").agg(F.schema_of_variant_agg(value)).collect()):
+    for name, merged in sorted(merged_types.collect()):
         declaration = _OBJECT_OR_QUOTED_NAME.sub(lambda found: found[1] or "STRUCT<", merged)
         types[name] = _column_type(DataType.fromDDL(declaration))
     return types

@@ -12,6 +12,12 @@ from tests.support import assert_matches_sql
 DEFINED = {path.stem for path in Path(starsift.__file__).parent.rglob("*.sql")}
 NAMES = sorted(DEFINED & set(QUERIES))
 AUDITS_AND_REPORTS = [name for name in NAMES if name.startswith(("audit", "checkin"))]
+MULTIWAY_JOINS = [
+    "export_state_extracts",
+    "publish_star_schema",
+    "ratings_after_friends",
+    "similar_businesses",
+]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -29,6 +35,6 @@ def test_on_empty_tables(spark, empty_tables, name):
     assert_matches_sql(QUERIES[name](spark, empty_tables), definition(name), empty_tables)
 
 
-@pytest.mark.parametrize("name", AUDITS_AND_REPORTS)
+@pytest.mark.parametrize("name", AUDITS_AND_REPORTS + MULTIWAY_JOINS)
 def test_on_odd_tables(spark, odd_tables, name):
     assert_matches_sql(QUERIES[name](spark, odd_tables), definition(name), odd_tables)

@@ -40,7 +40,8 @@ def test_every_fact_finds_exactly_one_member(raw, tmp_path):
     businesses = warehouse["business"]
     winner = businesses.where("business_key = 'ab'").select("name", "state")
     assert_rows(winner, [("winner", "XX")])
-    assert_rows(warehouse["checkin"].select("day", "year"), [(date(2021, 6, 1), 2021), (None, None)])
+    visits = warehouse["checkin"].select("day", "year")
+    assert_rows(visits, [(date(2021, 6, 1), 2021), (None, None)])
     assert_rows(
         warehouse["tip"].select("business_id", "business_key", "user_key"),
         [("unknown", "unknown", UNKNOWN_KEY), ("gone", UNKNOWN_KEY, UNKNOWN_KEY)],
