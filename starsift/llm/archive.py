@@ -2,7 +2,8 @@
 
 The exact headers are kept in a table of their own, each with the address of its payload, so the
 archive can be searched without reading any page. A join gives the original records back byte for
-byte, and checks every payload against its address on the way.
+byte, and checks every payload against its address on the way. Payloads lie in buckets by address,
+so that join moves the headers to them, and the bulk of the archive is shuffled only when stored.
 """
 
 from datetime import datetime, timezone
@@ -11,16 +12,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.llm.buckets import read_buckets, write_buckets
 from starsift.llm.tables import RELEASE_SHUFFLES, packed_row, settle, unpack_row
 from starsift.llm.warc import header_field
-from starsift.operators.dedupe import COPIES, count_copies, duplicate_groups
-from starsift.operators.skew import COPY_NUMBER, lookup_join, repeat_rows
+from starsift.operators.dedupe import COPIES, count_copies
+from starsift.operators.reshape import union_all
+from starsift.operators.skew import COPY_NUMBER, forget_partitioning, lookup_join, repeat_rows
 from starsift.session import session_settings
 from starsift.sources import files
 
 # Below this size, a revisit record would save little more than its longer header costs.
 MIN_REVISIT_BYTES = 1000
 PAGE_ID_FIELD = "Page-ID"
+# The records of a payload with more than this many would swell the task that reads its bucket.
+POPULAR_RECORDS = 16
 
 # The standard's name for revisits whose payload equals that of an earlier record.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -103,24 +108,41 @@ def _page_heads(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int)
     )
 
 
+def _once_per_address(payloads: DataFrame) -> DataFrame:
+    """Each ``payload`` under its ``address``. An unrelated checksum confirms that copies agree."""
+    checksum = F.xxhash64("payload")
+    clash = F.raise_error(F.concat(F.lit("different payloads have the address "), F.hex("address")))
+    payload = F.when(F.min(checksum) == F.max(checksum), F.first("payload")).otherwise(clash)
+    addressed = payloads.select(_address(F.col("payload")), "payload")
+    return addressed.groupBy("address").agg(payload.alias("payload"))
+
+
+def _with_payloads(heads: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Heads go to their payload's bucket. A popular payload goes to its heads, in many tasks."""
+    counts = heads.groupBy("address").count()
+    popular = settle(counts.where(F.col("count") > POPULAR_RECORDS).drop("count"), "popular")
+
+    def part(rows: DataFrame, how: str) -> DataFrame:
+        return forget_partitioning(rows.join(popular, "address", how))
+
+    sides = [(part(heads, "anti"), payloads), (part(heads, "semi"), part(payloads, "semi"))]
+    # Compressed pages can look small enough to broadcast when they are not.
+    return union_all(own.join(stored.hint("merge"), "address", "left") for own, stored in sides)
+
+
 class ContentArchive(NamedTuple):
     """The tables ``heads`` and ``payloads`` in a folder. An archive is written once."""
 
     spark: SparkSession
     folder: str
 
-    def _write(self, rows: DataFrame, table: str) -> None:
-        with session_settings(self.spark, RELEASE_SHUFFLES):
-            writer = rows.write.options(**files.WRITE_OPTIONS)
-            writer.parquet(files.join(self.folder, table), compression="zstd")
-
     def _store(self, heads: DataFrame, payloads: DataFrame) -> None:
-        # Copies are told by their bytes, so not even a collision of digests could swap a page.
-        self._write(payloads.distinct().select(_address(F.col("payload")), "payload"), "payloads")
-        if collision := duplicate_groups(self.payloads(), ["address"]).first():
-            raise ValueError(f"different payloads share the address {collision.address.hex()}")
-        # Heads come last, so that none is ever without its payload.
-        self._write(heads, "heads")
+        options = files.WRITE_OPTIONS | {"compression": "zstd"}
+        with session_settings(self.spark, RELEASE_SHUFFLES):
+            distinct = _once_per_address(payloads)
+            write_buckets(distinct, files.join(self.folder, "payloads"), "address", **options)
+            # Heads come last, so that none is ever without its payload.
+            heads.write.options(**options).parquet(files.join(self.folder, "heads"))
 
     def store_records(self, records: DataFrame) -> None:
         """Archive rows of ``head`` and ``payload``, such as those of ``read_warc``.
@@ -152,13 +174,11 @@ class ContentArchive(NamedTuple):
         return self.spark.read.parquet(files.join(self.folder, "heads"))
 
     def payloads(self) -> DataFrame:
-        return self.spark.read.parquet(files.join(self.folder, "payloads"))
+        return read_buckets(self.spark, files.join(self.folder, "payloads"))
 
     def records(self) -> DataFrame:
         """The heads with their ``payload``. Reading a missing or altered payload is an error."""
-        heads = self.heads().select(packed_row(), "address")
-        # Compressed pages can look small enough to broadcast when they are not.
-        joined = heads.join(self.payloads().hint("merge"), "address", "left")
+        joined = _with_payloads(self.heads().select(packed_row(), "address"), self.payloads())
         damage = F.raise_error(F.concat(F.lit("missing or altered payload "), F.hex("address")))
         is_intact = _address(F.col("payload")) == F.col("address")
         verified = F.when(is_intact, F.col("payload")).otherwise(damage)

@@ -5,6 +5,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.llm import archive as archive_module
 from starsift.llm.archive import ContentArchive, index_captures
 from starsift.llm.queries import archived_pages
 from starsift.llm.tables import read_corpus_table
@@ -77,6 +78,23 @@ def test_a_missing_or_altered_payload_is_noticed(spark, tmp_path, damage):
         ContentArchive(spark, str(tmp_path / "bad")).records().collect()
 
 
+def test_different_payloads_with_one_address_are_refused(spark, tmp_path, monkeypatch):
+    # A made-up digest under which payloads of one length collide.
+    weak = F.length("payload").cast("string").cast("binary").alias("address")
+    monkeypatch.setattr(archive_module, "_address", lambda payload: weak)
+    records = frame(spark, RECORD_COLUMNS, [(b"head", b"one"), (b"head", b"two")])
+    with pytest.raises(Exception, match="different payloads have the address"):
+        ContentArchive(spark, str(tmp_path)).store_records(records)
+
+
+def test_rare_and_popular_payloads_come_back_once_per_record(spark, spread_out, tmp_path):
+    records = [(b"head %d" % n, b"payload %d" % (n if n % 3 else 0)) for n in range(600)]
+    archive = ContentArchive(spark, str(tmp_path))
+    archive.store_records(frame(spark, RECORD_COLUMNS, records))
+    assert archive.payloads().count() == 401
+    assert_rows(archive.records(), records)
+
+
 # Files damaged on purpose, each after one good record.
 @pytest.mark.parametrize(
     "content",
