@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.llm.sharding import assign_shards
 from starsift.llm.tables import packed_row, settle, unpack_row
 from starsift.llm.words import word_count
 from starsift.operators.ordered import Running, with_running
@@ -79,10 +80,18 @@ def _chance() -> Column:
 
 def _rank() -> Column:
     """Random odds by inclusion odds: 0 for a certain document, null for one without a chance."""
-    draw, chance = F.col("draw"), _chance()
+    draw, chance = (F.shiftrightunsigned("ticket", 12) + 0.5) / 2**52, _chance()
     return F.try_divide(draw * (1 - chance), (1 - draw) * chance)
 
 
+def _with_own_tickets(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """Give each holder of a ``shared`` ticket a new one, by its place in the order of them all."""
+    order = ["ticket", "priority", F.xxhash64(F.col("row").cast("string"))]
+    numbered = assign_shards(rows.join(shared, "ticket", "semi"), 1, F.lit(1), order)
+    renewed = numbered.withColumn("ticket", F.xxhash64("ticket", "slot")).drop("shard", "slot")
+    return rows.join(shared, "ticket", "anti").unionByName(renewed)
+
+
 def _plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """The targets with the ``level`` that turns priorities into chances, and the ``last_rank``."""
     classes = sized.groupBy("key", "priority").agg(F.sum("size").alias("room"))
@@ -120,21 +129,24 @@ def allot_copies(
     Also adds ``size``, ``source_size``, ``target`` and ``expected_copies``. Columns of these names
     are replaced, and all others stay. Null is a source like any other. A size, weight or priority
     that is missing, null or not a positive number counts as 0, and of several weights the largest
-    holds. Rows that tie in rank, such as repeated ones, are drawn together, as one larger document.
-    An empty table stays empty.
+    holds. Rows with the same id and size, such as repeated ones or those without an id, are
+    numbered by their content and drawn one by one. An empty table stays empty.
     """
     size = F.greatest(size.cast("long"), F.lit(0))
     rows = documents.select(
         packed_row(), _source_key(), size.alias("size"), F.lit(priority).alias("priority")
     )
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "size"), 12)
     rows = rows.withColumns(
         {
             "priority": _usable(F.log1p("size") if priority is None else F.col("priority")),
-            "draw": (bits + 0.5) / 2**52,
+            "ticket": F.xxhash64(F.lit(seed), "row.doc_id", "size"),
         }
     )
     sized = settle(rows.drop("row"), "sizes")
+    shared = settle(sized.groupBy("ticket").count().where("count > 1").drop("count"), "tickets")
+    if not shared.isEmpty():
+        rows = _with_own_tickets(rows, shared)
+        sized = settle(rows.drop("row"), "sizes")
     plan = _plan(sized, _targets(sized, weights, scale, max_copies))
     drawn = F.when(_rank() <= F.col("last_rank"), 1).otherwise(0)
     results = {name: F.col(name) for name in ("size", "source_size", "target")} | {

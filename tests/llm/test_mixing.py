@@ -60,6 +60,23 @@ def test_documents_are_drawn_with_their_unequal_chances(spark, spread_out):
         assert (expected, drawn) == pytest.approx((wanted, wanted), abs=0.02)
 
 
+def test_repeated_rows_and_rows_without_an_id_are_drawn_one_by_one(spark, spread_out):
+    rows = [(7, "repeated", "a b c")] * 900 + [(None, "unnamed", f"text {n}") for n in range(1350)]
+    rows += [(n, "plain", "d e f") for n in range(900)]
+    docs = frame(spark, COLUMNS, rows).withColumn("tags", F.create_map("source", "text"))
+    weights = docs.select("source", F.lit(1.0).alias("weight"))
+
+    def drawn(given) -> Counter:
+        found = allot_copies(given, weights, F.size(F.split("text", " ")), scale=1.5)
+        return Counter(found.select("source", "text", "size", "copies").collect())
+
+    first, taken = drawn(docs), Counter()
+    for row in first.elements():
+        taken[row.source] += row.size * row.copies
+    assert first.total() == len(rows) and set(taken.values()) == {4050}
+    assert drawn(docs.repartition(5)) == first
+
+
 def test_odd_rows_weights_and_clashing_columns(spark):
     long = "word " * 300_000
     twice = [(1, None, long), (None, "a", "x y"), (2, "a", None), (3, "a", "")]
