@@ -6,9 +6,11 @@ are compared with each other, and with those of every lighter home that visits o
 Such a meeting is cut into slices of bounded weight, and a task compares two slices, so even a
 group of near copies that holds much of the corpus is shared evenly.
 
-Counting the links of such a group takes quadratic work all the same. Dropping duplicates needs only
-the classes, so there a large home is first connected through one of its slices, in linear work, and
-texts that are known to be connected are not compared any more.
+Comparing such a group with itself would still be quadratic, so a large home first meets just one of
+its slices, in linear work. Jaccard distance obeys the triangle inequality: the texts within half
+the allowed distance of that slice's consensus are a *core* in which all pairs are linked, and these
+links are counted without a comparison. Dropping duplicates needs only the classes, so there it is
+enough that texts are connected through the slice.
 """
 
 from collections.abc import Iterator
@@ -41,7 +43,7 @@ from starsift.llm.lsh_forest import Forest, node_visits
 from starsift.llm.tables import packed_row, settle
 from starsift.llm.words import Page, Words, gram_hashes
 from starsift.operators.dedupe import DIGEST_BYTES
-from starsift.operators.skew import lookup_join, top_per_group
+from starsift.operators.skew import lookup_join, top_per_group, with_group_totals
 
 SHINGLE_WORDS = 5
 SLICE_BYTES = 2**21
@@ -51,6 +53,8 @@ _TEXT_OVERHEAD = 2**10
 _COMMON = 8
 _MATRIX_COLUMNS = 2**10
 _STRIP_ROWS = 2**8
+# Taken off a core's radius, so that rounding cannot link a pair below the threshold.
+_SLACK = 1e-9
 
 
 def shingles(texts: pa.Array, size: int) -> Ragged:
@@ -89,17 +93,36 @@ def _overlaps(left: Ragged, right: Ragged, shape: tuple[int, int]) -> np.ndarray
     return overlaps
 
 
+def _memberships(sets: Ragged) -> tuple[np.ndarray, np.ndarray, int]:
+    """Each numbered member with each set that holds it, once, and how many members there are."""
+    codes, different = pd.factorize(sets.values)
+    cells = np.sort(codes << 32 | sets.owners)
+    return *np.divmod(cells[run_offsets(cells)[:-1]], 2**32), len(different)
+
+
+def core_sets(sets: Ragged, split: int, threshold: float) -> np.ndarray:
+    """The numbers of the sets from ``split`` on that are so near a consensus as to be all similar.
+
+    The consensus is what most sets before ``split`` hold or, if it is 0, most of all.
+    """
+    count = len(sets.counts)
+    members, holders, different = _memberships(sets)
+    voters = split or count
+    consensus = np.bincount(members[holders < voters], minlength=different) > voters / 2
+    shared = np.bincount(holders[consensus[members]], minlength=count)
+    distances = 1 - shared / (np.bincount(holders, minlength=count) + consensus.sum() - shared)
+    return split + np.flatnonzero(distances[split:] <= max((1 - threshold) / 2 - _SLACK, 0))
+
+
 def similar_sets(sets: Ragged, split: int, threshold: float) -> Iterator[np.ndarray]:
     """Rows of left and right numbers of similar sets across ``split`` or, if it is 0, among all."""
     count = len(sets.counts)
-    codes, different = pd.factorize(sets.values)
-    cells = np.sort(codes << 32 | sets.owners)
-    members, holders = np.divmod(cells[run_offsets(cells)[:-1]], 2**32)
+    members, holders, different = _memberships(sets)
     sizes = np.bincount(holders, minlength=count)
 
     def side(first: int, stop: int) -> Ragged:
         own = (holders >= first) & (holders < stop)
-        counts = np.bincount(members[own], minlength=len(different))
+        counts = np.bincount(members[own], minlength=different)
         return Ragged(holders[own] - first, offsets_of(counts))
 
     rows, right = split or count, side(split, count)
@@ -169,30 +192,53 @@ def _regrouped(visits: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def _tiles(items: DataFrame, seats: DataFrame) -> DataFrame:
+    """The texts of each pair of slices that meet, next to each other in one partition."""
+    corner = F.shiftleft(F.least("slice", "partner"), 32) + F.greatest("slice", "partner")
+    seated = items.join(seats, "digest").withColumn("partner", F.explode("partners"))
+    tile, side = corner.bitwiseXOR(F.col("host")), F.expr("int(sign(slice - partner))")
+    tiled = seated.select(tile.alias("tile"), "host", side.alias("side"), "item", "copies", "text")
+    return tiled.repartition("tile").sortWithinPartitions("tile", "host", "side")
+
+
+def _meetings(rows: pa.RecordBatch, size: int) -> Iterator[tuple[int, Ragged, int]]:
+    """Per whole tile: its first row, its shingle sets, and where its second slice starts, or 0."""
+    sets = shingles(rows["text"], size)
+    tiles, hosts, sides = (rows[name].to_numpy() for name in ("tile", "host", "side"))
+    for first, stop in pairwise(run_offsets(tiles, hosts)):
+        # Sides are -1 and 1, or 0 where a slice meets itself. By chance one may be empty.
+        if sides[first] + sides[stop - 1] == 0:
+            offsets = sets.offsets[first : stop + 1]
+            own = Ragged(sets.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+            yield first, own, np.searchsorted(sides[first:stop], 0)
+
+
+def _cores(items: DataFrame, seats: DataFrame, threshold: float, size: int) -> DataFrame:
+    """The tallies of the links within each core, from the seats around the first slices."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in keeping_groups(chunks(batches, "text"), "tile"):
+            for first, sets, split in _meetings(rows, size):
+                yield rows.select(columns).take(first + core_sets(sets, split, threshold))
+
+    tiles, columns = _tiles(items, seats), ["host", "item", "copies"]
+    members = settle(tiles.mapInArrow(find, tiles.select(columns).schema.simpleString()), "cores")
+    cores = with_group_totals(members, ["host"], total=F.sum("copies"), leader=F.min("item"))
+    return cores.selectExpr("item", "total - copies AS links", "leader")
+
+
 def _verify(items: DataFrame, seats: DataFrame, threshold: float, size: int) -> DataFrame:
     """The tallies of all pairs of slices that meet."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in keeping_groups(chunks(batches, "text"), "tile"):
-            sets, tally = shingles(rows["text"], size), Tally(rows["item"], rows["copies"])
-            tiles, hosts, sides = (rows[name].to_numpy() for name in ("tile", "host", "side"))
-            for first, stop in pairwise(run_offsets(tiles, hosts)):
-                # Sides are -1 and 1, or 0 where a slice meets itself. By chance one may be empty.
-                if sides[first] + sides[stop - 1]:
-                    continue
-                offsets = sets.offsets[first : stop + 1]
-                own = Ragged(sets.values[offsets[0] : offsets[-1]], offsets - offsets[0])
-                split = np.searchsorted(sides[first:stop], 0)
-                for pairs in similar_sets(own, split, threshold):
+            tally = Tally(rows["item"], rows["copies"])
+            for first, sets, split in _meetings(rows, size):
+                for pairs in similar_sets(sets, split, threshold):
                     tally.add(*(pairs + first))
             yield tally.rows()
 
-    corner = F.shiftleft(F.least("slice", "partner"), 32) + F.greatest("slice", "partner")
-    seated = items.join(seats, "digest").withColumn("partner", F.explode("partners"))
-    tile, side = corner.bitwiseXOR(F.col("host")), F.expr("int(sign(slice - partner))")
-    tiled = seated.select(tile.alias("tile"), "host", side.alias("side"), "item", "copies", "text")
-    gathered = tiled.repartition("tile").sortWithinPartitions("tile", "host", "side")
-    return gathered.mapInArrow(compare, tally_schema(items))
+    return _tiles(items, seats).mapInArrow(compare, tally_schema(items))
 
 
 def _text_digest() -> Column:
@@ -210,6 +256,11 @@ def _signatures(documents: DataFrame, forest: Forest, size: int) -> DataFrame:
     return settle(signed.drop("text"), "signatures")
 
 
+def _candidates(documents: DataFrame, visits: DataFrame) -> DataFrame:
+    items = distinct_items(_digested(documents), "text")
+    return settle(items.join(visits, "digest", "left_semi"), "candidates")
+
+
 def near_duplicate_documents(
     documents: DataFrame,
     forest: Forest = Forest(),
@@ -229,10 +280,12 @@ def near_duplicate_documents(
     """
     signed = _signatures(documents, forest, shingle_words)
     visits = node_visits(signed.drop("id").distinct(), forest)
-    seats = _seats(visits.withColumn("connected", F.lit(False)), slice_bytes)
-    items = distinct_items(_digested(documents), "text")
-    classes = item_classes(signed, _verify(items, seats, forest.threshold, shingle_words))
-    return row_classes(signed, classes).withColumnRenamed("id", "doc_id")
+    items = _candidates(documents, visits)
+    around_first = _seats_around_first_slice(visits, slice_bytes)
+    cores = _cores(items, around_first, forest.threshold, shingle_words)
+    seats = _seats(settle(_regrouped(visits, cores), "visits"), slice_bytes)
+    tallies = cores.union(_verify(items, seats, forest.threshold, shingle_words))
+    return row_classes(signed, item_classes(signed, tallies)).withColumnRenamed("id", "doc_id")
 
 
 def drop_near_duplicates(
@@ -247,8 +300,7 @@ def drop_near_duplicates(
     """
     signed = _signatures(documents, forest, shingle_words)
     visits = node_visits(signed.drop("id").distinct(), forest)
-    items = distinct_items(_digested(documents), "text").join(visits, "digest", "left_semi")
-    items = settle(items, "candidates")
+    items = _candidates(documents, visits)
 
     def edges(seats: DataFrame) -> DataFrame:
         return settle(_verify(items, seats, forest.threshold, shingle_words).drop("links"), "edges")

@@ -1,11 +1,14 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starsift.llm import jaccard_join
-from starsift.llm.arrays import Ragged
+from starsift.llm.arrays import Ragged, offsets_of
 from starsift.llm.jaccard_join import drop_near_duplicates, near_duplicate_documents
 from starsift.llm.lsh_forest import Forest, node_visits
 from starsift.llm.queries import text_duplicates
@@ -66,6 +69,35 @@ def test_dropping_a_large_group_moves_each_text_only_a_few_times(spark, monkeypa
     assert sum(moved) < 4 * len(rows)
 
 
+def test_the_links_of_a_large_group_are_counted_in_linear_work(spark, monkeypatch):
+    rows = [(number, f"{prose(40, 1)} {number % 2900}") for number in range(3000)]
+    tiles, moved = jaccard_join._tiles, []
+
+    def counting(items, seats):
+        moved.append(seats.select(F.explode("partners")).count())
+        return tiles(items, seats)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counting)
+    found = near_duplicate_documents(documents(spark, rows), slice_bytes=50_000)
+    assert_rows(found, [(number, 2999, 0, number == 0) for number in range(3000)])
+    assert sum(moved) < 4 * len(rows)
+
+
+@given(
+    edits=st.lists(st.sets(st.integers(0, 60), max_size=12), min_size=4, max_size=12),
+    split=st.integers(0, 3),
+    threshold=st.sampled_from([0.5, 0.8, 1.0]),
+)
+def test_all_pairs_of_a_core_are_similar(edits, split, threshold):
+    sets = [set(range(40)) ^ edit for edit in edits]
+    values = np.array([member for own in sets for member in [*own, *own]], np.uint64)
+    offsets = offsets_of([2 * len(own) for own in sets])
+    core = jaccard_join.core_sets(Ragged(values, offsets), split, threshold)
+    assert all(number >= split for number in core)
+    for a, b in combinations(core, 2):
+        assert len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
+
+
 def test_texts_larger_than_a_slice_are_linked_once(spark):
     rows = [(number, f"{prose(300, 1)} {number}") for number in range(12)]
     found = near_duplicate_documents(documents(spark, rows), slice_bytes=2000)
