@@ -9,7 +9,8 @@ Learning", 2000). Only crowded cells are ever split.
 An id with several places must still count once. Its place in the largest crowd is its main one and
 is counted like any other. Its extra places add only the ids that the main places miss. So cells
 also carry the box of their ids' main places, and where those all meet, a pair of cells is settled
-in bulk too. Other extra places are compared point by point.
+in bulk too. So is a pair whose ids cannot meet anywhere else, which the boxes of their other places
+show. Only ids that may be reached more than once are compared point by point.
 """
 
 import math
@@ -28,6 +29,8 @@ SMALL_CELL = 32
 
 _AXES = ("x", "y", "z")
 _MAIN_AXES = ("main_x", "main_y", "main_z")
+_OTHER_AXES = ("other_x", "other_y", "other_z")
+_OTHER_BOUNDS = [f"{end}_{axis}" for axis in _OTHER_AXES for end in ("low", "high")]
 _PLACE = ("latitude", "longitude", "labels")
 # Metres of doubt in the geometry of cells, far above any rounding error.
 _MARGIN = 1e-4
@@ -73,19 +76,36 @@ def _sites(places: DataFrame, cube_side: float) -> DataFrame:
     ids = (
         with_group_totals(sites, ["cube"], crowd=F.count("*"))
         .groupBy("id")
-        .agg(F.count("*").alias("places"), F.max_by(place, F.struct("crowd", place)).alias("main"))
+        .agg(
+            F.count("*").alias("places"),
+            F.max_by(place, F.struct("crowd", place)).alias("main"),
+            *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
+            *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
+        )
     )
     party = F.when(F.col("places") > 1, digest(sites, ["id"])).otherwise(digest(sites, _PLACE))
     is_extra = place != F.col("main")
     return lookup_join(sites, ids, "id").withColumns({"party": party, "extra": is_extra})
 
 
+def _other_places() -> dict[str, Column]:
+    """A box around the other places of a site's id: null for none, and exact for just one."""
+    places, box = F.col("places"), {}
+    for axis in _AXES:
+        low, high = F.col(f"low_{axis}"), F.col(f"high_{axis}")
+        opposite = F.when(places == 2, low + high - F.col(axis))
+        box[f"low_other_{axis}"] = opposite.when(places > 2, low)
+        box[f"high_other_{axis}"] = opposite.when(places > 2, high)
+    return box
+
+
 def _points(sites: DataFrame) -> DataFrame:
     """One point per place of a party and label, weighted by its ``ids`` and put in a ``cell``.
 
     Two points count only under the first label they share, which their ``earlier`` labels tell.
     The ``anchor`` is a label of the main place, if possible the point's own. Extra places share a
-    cell only if their main places have one anchor and one cube.
+    cell only if their main places have one anchor and one cube, and ids with a single place share
+    none with the others.
     """
     main = F.col("main")
     position = point_in_space(main["latitude"], main["longitude"])
@@ -93,13 +113,14 @@ def _points(sites: DataFrame) -> DataFrame:
     anchor = F.when(has_label, F.col("label")).otherwise(F.get(main["labels"], 0))
     origin = F.when(F.col("extra"), F.to_json(F.struct("anchor", "main.cube")))
     return (
-        sites.groupBy("party", "main", "extra", "cube", *_PLACE, *_AXES)
+        sites.withColumns(_other_places())
+        .groupBy("party", "main", "extra", "cube", *_PLACE, *_AXES, *_OTHER_BOUNDS)
         .agg(F.count("*").alias("ids"))
         .select("*", F.posexplode("labels").alias("place", "label"))
         .withColumn("earlier", F.slice("labels", 1, F.col("place")))
         .withColumn("parent", F.concat_ws(" ", "label", "cube"))
         .withColumns({"anchor": anchor, **dict(zip(_MAIN_AXES, position))})
-        .withColumn("cell", F.concat_ws(" ", "parent", origin, "extra"))
+        .withColumn("cell", F.concat_ws(" ", "parent", origin, "extra", F.isnull("low_other_x")))
         .drop("labels", "place", "cube")
     )
 
@@ -114,6 +135,8 @@ def _boxes(points: DataFrame) -> DataFrame:
         F.when(F.min("party") == F.max("party"), F.min("party")).alias("sole_party"),
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES + _MAIN_AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in _AXES + _MAIN_AXES),
+        *(F.min(f"low_{axis}").alias(f"low_{axis}") for axis in _OTHER_AXES),
+        *(F.max(f"high_{axis}").alias(f"high_{axis}") for axis in _OTHER_AXES),
     )
     edges = (F.col(f"high_{axis}") - F.col(f"low_{axis}") for axis in _AXES)
     return boxes.withColumn("diameter", _length(*edges))
@@ -141,27 +164,40 @@ def _adjacent_boxes(boxes: DataFrame, cube_side: float) -> DataFrame:
     return _side(reaching, "parent", "a").join(_side(boxes, "parent", "b"), same_cube)
 
 
-def _distances(axes: tuple[str, ...]) -> tuple[Column, Column]:
-    """The least and the greatest distance between boxes ``a`` and ``b`` on these axes."""
-    a, b = F.col("a"), F.col("b")
-    gaps = [(a[f"low_{x}"] - b[f"high_{x}"], b[f"low_{x}"] - a[f"high_{x}"]) for x in axes]
+def _distances(of_a: tuple[str, ...], of_b: tuple[str, ...]) -> tuple[Column, Column]:
+    """The least and the greatest distance between the boxes of ``a`` and ``b`` on these axes."""
+    a, b, axes = F.col("a"), F.col("b"), zip(of_a, of_b)
+    gaps = [(a[f"low_{x}"] - b[f"high_{y}"], b[f"low_{y}"] - a[f"high_{x}"]) for x, y in axes]
     closest = _length(*(F.greatest(*both, F.lit(0.0)) for both in gaps))
     return closest, _length(*(F.least(*both) for both in gaps))
 
 
+def _meet_nowhere_else(reach: float) -> Column:
+    """Whether the other places of the ids in ``a`` and in ``b`` surely bring no two together."""
+    none_in_a, none_in_b = F.isnull("a.low_other_x"), F.isnull("b.low_other_x")
+    limit = reach + _MARGIN
+    return (
+        (none_in_a | (_distances(_OTHER_AXES, _AXES)[0] > limit))
+        & (none_in_b | (_distances(_AXES, _OTHER_AXES)[0] > limit))
+        & (none_in_a | none_in_b | (_distances(_OTHER_AXES, _OTHER_AXES)[0] > limit))
+    )
+
+
 def _judge(pairs: DataFrame, reach: float, small_cell: int) -> DataFrame:
     a, b = F.col("a"), F.col("b")
-    closest, farthest = _distances(_AXES)
+    closest, farthest = _distances(_AXES, _AXES)
     # Nobody needs to look across such a gap for their nearest, as their own cell has one as near.
     is_apart = (a["cell"] != b["cell"]) & (closest >= F.greatest(a["diameter"], b["diameter"]))
+    counts_once = (~a["extra"] & ~b["extra"]) | _meet_nowhere_else(reach)
     action = (
         F.when(F.least(a["size"], b["size"]) <= small_cell, "compare")
-        .when((farthest < reach - _MARGIN) & is_apart & ~a["extra"] & ~b["extra"], "bulk")
+        .when((farthest < reach - _MARGIN) & is_apart & counts_once, "bulk")
         .otherwise("split")
     )
     is_one_id = a["extra"] & F.coalesce(a["sole_party"] == b["sole_party"], F.lit(False))
     has_company = a["sole_party"].isNull() & b["sole_party"].isNull()
-    mains_meet = (a["anchor"] == b["anchor"]) & (_distances(_MAIN_AXES)[1] < reach - _MARGIN)
+    _, farthest_mains = _distances(_MAIN_AXES, _MAIN_AXES)
+    mains_meet = (a["anchor"] == b["anchor"]) & (farthest_mains < reach - _MARGIN)
     adds_nothing = (a["extra"] | b["extra"]) & is_apart & mains_meet & has_company
     is_settled = is_one_id | F.coalesce(adds_nothing, F.lit(False))
     return pairs.where((closest <= reach + _MARGIN) & ~is_settled).select(
@@ -171,7 +207,8 @@ def _judge(pairs: DataFrame, reach: float, small_cell: int) -> DataFrame:
 
 def _split_cells(pairs: DataFrame, points: DataFrame, boxes: DataFrame) -> DataFrame:
     """The points of the paired cells, in the eighths of their box; a mere spot is cut by hash."""
-    crowded = boxes.join(pairs, F.col("cell") == F.col("a_key"), "semi").drop("parent", "anchor")
+    crowded = boxes.join(pairs, F.col("cell") == F.col("a_key"), "semi")
+    crowded = crowded.drop("parent", "anchor", *_OTHER_BOUNDS)
     halves = (2 * F.col(axis) > F.col(f"low_{axis}") + F.col(f"high_{axis}") for axis in _AXES)
     eighth = sum(half.cast("int") * 2**bit for bit, half in enumerate(halves))
     part = F.when(F.col("diameter") > _MARGIN, eighth).otherwise(F.pmod(F.hash(*points.columns), 8))
@@ -193,8 +230,9 @@ def _compare_points(pairs: DataFrame, points: DataFrame, metres: float) -> DataF
     mains_meet = F.arrays_overlap(a["main"]["labels"], b["main"]["labels"]) & (
         _metres_between(a["main"], b["main"]) <= metres
     )
+    points = points.drop("parent", "label", "anchor", *_AXES, *_MAIN_AXES, *_OTHER_BOUNDS)
     return (
-        _both_sides(pairs, points.drop("parent", "label", "anchor", *_AXES, *_MAIN_AXES), "cell")
+        _both_sides(pairs, points, "cell")
         .where((other_ids > 0) & ~F.arrays_overlap(a["earlier"], b["earlier"]))
         .select(
             a["party"].alias("party"),

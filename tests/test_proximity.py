@@ -70,16 +70,33 @@ def test_the_limit_is_sharp(spark):
     assert_rows(found, [("centre", 1, 499.99999), ("just in", 1, 499.99999), ("just out", 0, None)])
 
 
-def test_a_crowd_of_ids_with_two_places_is_not_paired_up(spark, monkeypatch):
-    first, second = crowd("shop", 600, 40.0, -75.0, 60), crowd("stall", 600, 41.0, -75.0, 60)
-    places = [(str(n % 600), *place[1:3], ["a"]) for n, place in enumerate(first + second)]
-    compare, compared = proximity._compare_points, []
+@pytest.fixture
+def compared(monkeypatch) -> list:
+    """Gets the pairs that are compared point by point, as one frame per level of cells."""
+    compare, levels = proximity._compare_points, []
 
     def counting(*arguments):
-        compared.append(compare(*arguments))
-        return compared[-1]
+        levels.append(compare(*arguments))
+        return levels[-1]
 
     monkeypatch.setattr(proximity, "_compare_points", counting)
+    return levels
+
+
+def test_second_places_of_ids_from_different_towns_are_not_paired_up(spark, compared):
+    towns = crowd("north", 850, 42.0, -75.0, 0) + crowd("south", 850, 38.0, -75.0, 0)
+    traders = [f"{origin}{n}" for n in range(280) for origin in ("north", "south", "local")]
+    stalls = zip(traders, crowd("stall", len(traders), 40.0, -75.0, 60))
+    market = [(trader, *place[1:]) for trader, place in stalls]
+    places = [(*place[:3], ["a"]) for place in towns + market]
+    assert_rows(count_neighbours(frame(spark, PLACES, places), 500, 2), by_all_pairs(places))
+    at_the_market = union_all(compared).where("other IS NOT NULL AND found > 0").count()
+    assert at_the_market < len(market) * 560 / 2
+
+
+def test_a_crowd_of_ids_with_two_places_is_not_paired_up(spark, compared):
+    first, second = crowd("shop", 600, 40.0, -75.0, 60), crowd("stall", 600, 41.0, -75.0, 60)
+    places = [(str(n % 600), *place[1:3], ["a"]) for n, place in enumerate(first + second)]
     assert_rows(count_neighbours(frame(spark, PLACES, places), 500, 4), by_all_pairs(places))
     of_extras, of_all = union_all(compared).selectExpr("count(other)", "count(*)").first()
     assert of_extras < 1.2 * (of_all - of_extras) and of_all < len(places) * 600 / 3
