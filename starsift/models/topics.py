@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.functions.text import words
 from starsift.operators.reshape import union_all
 from starsift.operators.skew import lookup_join, with_group_totals
-from starsift.plans.activity import distinct_posts
+from starsift.plans.activity import distinct_posts, identified
 from starsift.schemas import NO_VALUE
 from starsift.session import shuffle_partitions
 from starsift.sources.workspace import materialize
@@ -21,18 +21,58 @@ MAX_TERMS = 2**17
 # A word tells of a topic if it reaches less than this share of the businesses that chance would
 # give it. That leaves out filler words in any language.
 TELLING_REACH = 0.75
+TEXT_BYTES_PER_TASK = 2**24
+# A busy business's parts are smaller than a task's share, since several may meet in one task.
+PARTS_PER_TASK = 8
 FIRST_PASSES = 8
 TOP_WORDS = 8
 SEED = 1
 
 
+def _posts(sources: list[DataFrame], *columns: str) -> DataFrame:
+    posts = union_all(distinct_posts(rows, "business_id", "text", *columns) for rows in sources)
+    return posts.dropna(subset=["business_id"])
+
+
+def _text_sizes(sources: list[DataFrame]) -> DataFrame:
+    """Each business's bytes of text. Repeats are counted too, so that no text has to travel."""
+    texts = union_all(rows.select("business_id", "text") for rows in sources)
+    size = F.sum(F.octet_length("text")).alias("size")
+    return identified(texts, "business_id").groupBy("business_id").agg(size)
+
+
+def _count_words(posts: DataFrame, *keys: str) -> DataFrame:
+    uses = posts.select(*keys, F.explode(words("text")).alias("word"))
+    return uses.groupBy(*keys, "word").agg(F.count("*").alias("uses"))
+
+
 def _word_uses(reviews: DataFrame, tips: DataFrame) -> DataFrame:
-    posts = union_all(
-        distinct_posts(rows.where(F.col("text") != NO_VALUE), "business_id", "text").dropna()
-        for rows in (reviews, tips)
+    """How often each business's distinct posts use each word.
+
+    Spark sizes a task by its compressed input, but the counts take many times that in memory. So
+    the number of tasks follows the bytes of text, and a business's texts are counted together, or
+    in parts if they are many.
+    """
+    sources = [rows.where(F.col("text") != NO_VALUE) for rows in (reviews, tips)]
+    sizes = materialize(_text_sizes(sources), "text_sizes")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    if total <= TEXT_BYTES_PER_TASK:
+        return _count_words(_posts(sources), "business_id")
+
+    tasks = max(shuffle_partitions(reviews.sparkSession), math.ceil(total / TEXT_BYTES_PER_TASK))
+    parts = F.ceil(F.col("size") * PARTS_PER_TASK / TEXT_BYTES_PER_TASK).alias("parts")
+    busy = materialize(sizes.select("business_id", parts).where("parts > 1"), "busy_businesses")
+    dealt = (
+        lookup_join(_posts(sources, "date"), busy, "business_id", "left")
+        .withColumn("part", F.pmod(F.xxhash64("date", "text"), F.coalesce("parts", F.lit(1))))
+        .repartition(tasks, "business_id", "part")
+    )
+    return (
+        _count_words(dealt, "business_id", "part")
+        .repartition(tasks, "business_id", "word")
+        .groupBy("business_id", "word")
+        .agg(F.sum("uses").alias("uses"))
     )
-    uses = posts.select("business_id", F.explode(words("text")).alias("word"))
-    return uses.groupBy("business_id", "word").agg(F.count("*").alias("uses"))
 
 
 def _reach_by_chance(uses: DataFrame, count: Column) -> Column:

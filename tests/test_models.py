@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from starsift.models import categories, closure, forecast, queries, ratings, sen
 from starsift.models.holdout import fold_of
 from starsift.models.segments import segment_users
 from starsift.sources.tables import read_tables
-from tests.support import assert_rows, sql_rows, table
+from tests.support import assert_rows, largest_task_share, sql_rows, table
 
 RATINGS = """
     -- uses: dated_reviews
@@ -331,6 +332,29 @@ def test_topics_separate_trades_and_skip_filler_words(spark):
         assert set(row.top_words.split()[:2]) == own_words
 
 
+@pytest.mark.parametrize("count", [600, 2400])
+def test_more_texts_are_counted_by_more_tasks_not_larger_ones(spark, monkeypatch, count):
+    # Made-up posts, half of them about one business and with the same text.
+    posts = [
+        {"business_id": f"B{n % 500}" if n % 2 else "Busy", "date": str(n), "text": "Tea, tea, jam"}
+        for n in range(count)
+    ]
+    odd = [{}, {"business_id": "mute", "text": "None"}, {"business_id": "mute"}, {"text": "tea"}]
+    reviews = table(spark, "reviews", posts + posts[:20] + odd)
+    tips = table(spark, "tips", [{"business_id": "BUSY", "text": "jam"}] * 2 + odd)
+    expected = Counter({("busy", "jam"): 1})
+    for post in posts:
+        expected.update((post["business_id"].lower(), word) for word in ("tea", "tea", "jam"))
+    count_words = Mock(wraps=topics._count_words)
+    monkeypatch.setattr(topics, "_count_words", count_words)
+    monkeypatch.setattr(topics, "TEXT_BYTES_PER_TASK", 50 * len(posts[0]["text"]))
+
+    uses = topics._word_uses(reviews, tips)
+    assert_rows(uses, [(*pair, times) for pair, times in expected.items()])
+    assert uses.rdd.getNumPartitions() >= count / 50
+    assert largest_task_share(count_words.call_args.args[0]) * count <= 150
+
+
 def test_every_business_with_a_word_has_shares_that_sum_to_one(spark, sample_tables):
     mixes = queries.review_topics(spark, sample_tables)
     totals = mixes.groupBy("business_id").agg(F.count("*"), F.round(F.sum("share"), 6))
