@@ -3,7 +3,8 @@
 The output folder gets one subfolder per dataset, each dataset's check results under ``audits``, and
 any lines that are no JSON object under ``broken_lines``. Undeclared fields are kept. No check
 removes a row or stops the job. A rerun keeps what is finished without reading its input again,
-which is also how the job is restarted after a stop.
+which is also how the job is restarted after a stop. The finished audit of an unfinished dataset is
+kept too, unless its input files have changed since.
 """
 
 import logging
@@ -56,12 +57,17 @@ def run_clean_job(
     }
 
     def write_audit(dataset: str, raw: RawDataset) -> None:
+        audited = [dataset, "user"] if dataset == "tip" else [dataset]
+        folder, name = replace(output, source=inputs.stamp(spark, *audited)), f"audits/{dataset}"
+        if folder.is_current(spark, name):
+            logger.info("audit of %s: %s", dataset, dict(folder.read(spark, name).collect()))
+            return
         counted = audits.count_rows(dataset, raw.records)
         results = audits.row_counts(counted).union(checks[dataset](counted))
         audit = dict(results.collect()) | raw.findings
         logger.info("audit of %s: %s", dataset, audit)
         stored = literal_rows(spark, audit.items(), results.columns)
-        output.write(f"audits/{dataset}", stored)
+        folder.write(name, stored)
 
     def write_rows(dataset: str, raw: RawDataset) -> None:
         broken = f"broken_lines/{dataset}"

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from starsift.sources import files
 from starsift.sources.json_lines import json_writer, read_json
 
-# Lies in each output, where Spark's readers ignore it, and states the output's schema and mode.
+# Lies in each output, where Spark's readers ignore it, and states its schema, mode and source.
 _MANIFEST = "_manifest"
 
 
@@ -24,13 +24,14 @@ class OutputFolder:
 
     A finished output is kept unless ``overwrite`` is set, so a rerun does only what is missing.
     ``single_file`` writes each output as one file, through one task. A job with several ways of
-    working names the present one in ``mode``.
+    working names the present one in ``mode``, and may name the state of its input in ``source``.
     """
 
     root: str
     overwrite: bool = False
     single_file: bool = False
     mode: str = "default"
+    source: str | None = None
 
     def path(self, name: str) -> str:
         return files.join(self.root, name)
@@ -39,6 +40,12 @@ class OutputFolder:
         """Whether the output is missing, unfinished or to be overwritten."""
         return self.overwrite or not files.is_finished(spark, self.path(name))
 
+    def is_current(self, spark: SparkSession, name: str) -> bool:
+        """Whether the output is to be kept and was written from the present ``source``."""
+        if self.needs(spark, name):
+            return False
+        return self._manifest(spark, name).get("source") == self.source
+
     def require_one_mode(self, spark: SparkSession, names: Iterable[str]) -> None:
         """Refuse to keep any of these outputs if it was written in another mode."""
         for name in names:
@@ -49,7 +56,8 @@ class OutputFolder:
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Write an output. What stood in its place is set aside, and only after a full write."""
-        manifest = json.dumps({"mode": self.mode, "schema": rows.schema.jsonValue()})
+        schema = rows.schema.jsonValue()
+        manifest = json.dumps({"mode": self.mode, "source": self.source, "schema": schema})
         with files.writing(rows.sparkSession, self.root, name) as target:
             files.write_text(rows.sparkSession, files.join(target, _MANIFEST), manifest)
             json_writer(rows, self.single_file).save(target, mode="append")

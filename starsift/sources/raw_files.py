@@ -137,6 +137,16 @@ class RawFiles:
     def read(self, spark: SparkSession, dataset: str) -> RawDataset:
         return read_dataset(spark, dataset, getattr(self, dataset), self.signup_field)
 
+    def stamp(self, spark: SparkSession, *datasets: str) -> str:
+        """A text that changes with ``signup_field`` and the files' names, sizes and times.
+
+        No file is opened.
+        """
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        mark = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38)"))
+        marks = (reader.load(getattr(self, name)).agg(mark).first()[0] for name in datasets)
+        return " ".join([self.signup_field, *map(str, marks)])
+
     def user_ids(self, spark: SparkSession) -> DataFrame:
         """The ``user_id`` of every user record, which needs no knowledge of the other fields."""
         return _records(spark.read.text(self.user), StructType().add("user_id", StringType()))

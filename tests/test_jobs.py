@@ -5,6 +5,7 @@ import logging
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -128,6 +129,29 @@ def test_a_restart_keeps_finished_outputs_and_redoes_the_rest(spark, cafes, out)
     assert again["tip"].audit == cleaned["tip"].audit
 
 
+def test_a_restart_audits_again_only_what_has_changed(spark, cafes, tmp_path, out, caplog):
+    class AuditsOnly(OutputFolder):
+        def write(self, name, rows):
+            if name in DATASET_TABLES:
+                raise OSError("no space left")
+            super().write(name, rows)
+
+    with pytest.raises(StepsFailed):
+        run_clean_job(spark, cafes, AuditsOnly(str(out)))
+    finished = file_times(out / "audits" / "review")
+    write_json_lines(Path(cafes.user), [{"user_id": "newcomer"}])
+    newer = replace(cafes, business=write_json_lines(tmp_path / "newer.json", [{"name": "new"}]))
+
+    with caplog.at_level(logging.INFO, "starsift"):
+        cleaned = run_clean_job(spark, newer, OutputFolder(str(out)))
+    assert all(result.written for result in cleaned.values())
+    assert file_times(out / "audits" / "review") == finished
+    assert cleaned["review"].audit["rows_read"] == len(read_json_lines(out / "review")) == 6
+    assert "audit of review: {'rows_read': 6" in caplog.text
+    assert cleaned["business"].audit["rows_read"] == cleaned["user"].audit["rows_read"] == 1
+    assert cleaned["tip"].audit["known_users"] == 0
+
+
 def test_overwriting_sets_the_old_output_aside(spark, spread_out, cafes, tmp_path, out):
     run_clean_job(spark, cafes, OutputFolder(str(out)))
     newer = replace(cafes, tip=write_json_lines(tmp_path / "newer.json", [{"text": "new"}]))
